@@ -8,7 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revcycle.functions import once_per_key
+from revcycle.operators import claims as claims_ops
+from revcycle.operators import dimensions as dims
+from revcycle.operators import keys, remits
 from revcycle.plans import measures, reports
+from revcycle.plans.common import current
 from revcycle.sources.tables import Tables
 
 
@@ -91,3 +96,112 @@ def measure_days_to_payment(spark: SparkSession, folder: str) -> DataFrame:
 def measure_first_pass_rate(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return measures.measure_first_pass_rate(t.acknowledgments, t.claims, t.payers)
+
+
+# Claim pipeline.
+def enrich_claims(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return claims_ops.enrich_claims(t.claims, t.patients, t.payers, t.providers)
+
+
+def submission_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return claims_ops.submission_dates(current(Tables(spark, folder).claims, "ServiceDateKey"))
+
+
+def classify_claims(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return claims_ops.classify_claims(t.claims, t.payers)
+
+
+def status_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return claims_ops.status_codes(Tables(spark, folder).claims)
+
+
+def expand_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return claims_ops.expand_claim_lines(t.claims, t.providers)
+
+
+def code_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    lines = claims_ops.expand_claim_lines(t.claims, t.providers)
+    return claims_ops.code_claim_lines(lines, dims.specialty_procedures(t.procedure_codes),
+                                       dims.specialty_diagnoses(t.providers, t.diagnosis_codes),
+                                       t.procedure_codes, t.diagnosis_codes)
+
+
+def price_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return claims_ops.price_claim_lines(t.claim_lines, t.procedure_codes)
+
+
+def claim_billed_totals(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return claims_ops.claim_billed_totals(t.claims, t.claim_lines)
+
+
+def adjudicate_claims(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return claims_ops.adjudicate_claims(t.claims, t.payers)
+
+
+def claim_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    return claims_ops.claim_ratios(Tables(spark, folder).claims)
+
+
+def allocate_to_lines(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return claims_ops.allocate_to_lines(t.claim_lines, t.claims)
+
+
+def derive_acknowledgments(spark: SparkSession, folder: str) -> DataFrame:
+    return remits.derive_acknowledgments(Tables(spark, folder).claims)
+
+
+def derive_remittances(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return remits.derive_remittances(t.claims, t.payers)
+
+
+def remittance_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return remits.remittance_reasons(t.payments, t.claims, t.payers)
+
+
+def weighted_assign(spark: SparkSession, folder: str) -> DataFrame:
+    return remits.assign_payment_method(Tables(spark, folder).payments)
+
+
+# Dimensions and keys.
+def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return dims.date_dimension_like(Tables(spark, folder).calendar_days)
+
+
+def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    lines = once_per_key(Tables(spark, folder).claim_lines.select("ClaimLineKey", "ClaimKey", "LineNumber"),
+                         "ClaimLineKey")
+    return keys.dense_keys(lines, ["ClaimKey", "LineNumber", "ClaimLineKey"], "LineSeq").select(
+        "ClaimLineKey", "LineSeq")
+
+
+def provider_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return dims.provider_dimension(t.providers, t.locations)
+
+
+def patient_payer_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return dims.patient_payer_assignment(t.patients, t.payers)
+
+
+def business_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return dims.business_ids(Tables(spark, folder).claims)
+
+
+def specialty_procedures(spark: SparkSession, folder: str) -> DataFrame:
+    return dims.specialty_procedures(Tables(spark, folder).procedure_codes)
+
+
+def specialty_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return dims.specialty_diagnoses(t.providers, t.diagnosis_codes)
