@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from revcycle.functions import once_per_key
 from revcycle.operators import claims as claims_ops
 from revcycle.operators import dimensions as dims
-from revcycle.operators import keys, remits
-from revcycle.plans import measures, reports
+from revcycle.operators import conform, keys, quality, remits
+from revcycle.plans import measures, reports, warehouse
 from revcycle.plans.common import current
+from revcycle.session import work_dir
+from revcycle.sources import csv, jdbc
 from revcycle.sources.tables import Tables
 
 
@@ -205,3 +207,64 @@ def specialty_procedures(spark: SparkSession, folder: str) -> DataFrame:
 def specialty_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return dims.specialty_diagnoses(t.providers, t.diagnosis_codes)
+
+
+# Data quality.
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique(Tables(spark, folder).all())
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(Tables(spark, folder).all())
+
+
+def check_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_columns(Tables(spark, folder).all())
+
+
+def reconcile_claim_totals(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.reconcile_claim_totals(t.claims, t.claim_lines)
+
+
+def quarantine_invalid_claims(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    out = work_dir(spark, "quarantine")
+    return quality.quarantine_invalid_claims(t.claims, t.patients, t.providers, t.payers,
+                                             f"{out}/valid_claims", f"{out}/quarantined_claims")
+
+
+def data_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.data_quality_gate(Tables(spark, folder).all())
+
+
+# Warehouse loading and layout.
+def conform_table(spark: SparkSession, folder: str) -> DataFrame:
+    return conform.conform_table(Tables(spark, folder).claims, "claims")
+
+
+def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.load_warehouse(spark, Tables(spark, folder).all(), work_dir(spark, "warehouse"))
+
+
+def export_warehouse_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return csv.export_tables_csv(spark, Tables(spark, folder).all(), work_dir(spark, "csv"))
+
+
+def clustered_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.clustered_fact_layout(Tables(spark, folder).all(), work_dir(spark, "clustered"))
+
+
+def warehouse_jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Current claims into an embedded Derby database created for this run in the work area (no server is
+    started); pass any JDBC URL to :func:`revcycle.sources.jdbc.write_jdbc` to target a real database."""
+    cur = current(Tables(spark, folder).claims, "ClaimID", "PatientKey", "ProviderKey", "LocationKey", "PayerKey",
+                  "ServiceDateKey", "SubmissionDateKey", "TransactionType", "ClaimStatus", "TotalBilledAmount",
+                  "TotalAllowedAmount", "TotalPaidAmount", "TotalAdjustmentAmount", "PatientResponsibility",
+                  "ClaimStatusCode")
+    folder_path = work_dir(spark, "jdbc").removeprefix("file:")
+    url = f"jdbc:derby:{folder_path}/claims_db;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    jdbc.write_jdbc(cur, url, "CURRENT_CLAIMS", batch_size=5000, num_partitions=4, properties=props)
+    back = jdbc.read_jdbc(spark, url, "CURRENT_CLAIMS", properties=props)
+    return back.select("ClaimKey", "ClaimStatus", "TotalBilledAmount", "TotalPaidAmount")
