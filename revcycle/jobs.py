@@ -12,7 +12,7 @@ from revcycle.functions import once_per_key
 from revcycle.operators import claims as claims_ops
 from revcycle.operators import dimensions as dims
 from revcycle.operators import conform, keys, quality, remits
-from revcycle.plans import measures, reports, warehouse
+from revcycle.plans import analytics, measures, reports, warehouse
 from revcycle.plans.common import current
 from revcycle.session import work_dir
 from revcycle.sources import csv, jdbc
@@ -268,3 +268,118 @@ def warehouse_jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
     jdbc.write_jdbc(cur, url, "CURRENT_CLAIMS", batch_size=5000, num_partitions=4, properties=props)
     back = jdbc.read_jdbc(spark, url, "CURRENT_CLAIMS", properties=props)
     return back.select("ClaimKey", "ClaimStatus", "TotalBilledAmount", "TotalPaidAmount")
+
+
+# Analytics.
+def payer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.payer_scorecard(t.claims, t.payments, t.acknowledgments, t.payers)
+
+
+def monthly_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.monthly_revenue_trend(t.claims, t.payers)
+
+
+def denial_rollup_cube(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.denial_rollup_cube(t.claims, t.payers, t.providers)
+
+
+def top_denial_reasons_per_payer(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.top_denial_reasons_per_payer(t.payments, t.claims)
+
+
+def claim_lifecycle_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.claim_lifecycle_timeline(t.claims, t.acknowledgments, t.payments)
+
+
+def open_claim_aging(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.open_claim_aging(t.claims, t.payments)
+
+
+def provider_rvu_productivity(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.provider_rvu_productivity(t.claim_lines, t.claims, t.procedure_codes, t.providers)
+
+
+def procedure_mix_by_specialty(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.procedure_mix_by_specialty(t.claim_lines, t.claims, t.providers, t.procedure_codes)
+
+
+def payer_mix_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.payer_mix_by_location(t.claims, t.payers, t.locations)
+
+
+def patient_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.patient_utilization(Tables(spark, folder).claims)
+
+
+def acknowledgment_rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.acknowledgment_rejection_summary(Tables(spark, folder).acknowledgments)
+
+
+def submission_lag_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.submission_lag_by_location(t.claims, t.locations)
+
+
+def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.payment_method_mix(t.payments, t.claims)
+
+
+def claim_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.claim_payment_reconciliation(t.claims, t.payments)
+
+
+def duplicate_claim_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.duplicate_claim_detection(Tables(spark, folder).claims)
+
+
+def line_allocation_drift(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.line_allocation_drift(t.claims, t.claim_lines)
+
+
+def days_to_payment_percentiles_by_payer(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.days_to_payment_percentiles_by_payer(t.payments, t.claims)
+
+
+def claim_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.claim_audit_sample(Tables(spark, folder).claims)
+
+
+def patient_payer_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.patient_payer_coverage_gaps(t.claims, t.patients)
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.late_arrival_report(t.acknowledgments, t.payments)
+
+
+def denial_rate_by_procedure(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.denial_rate_by_procedure(t.claims, t.claim_lines, t.procedure_codes)
+
+
+def approx_distinct_patients_by_payer_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_patients_by_payer_month(Tables(spark, folder).claims)
+
+
+def approx_days_to_payment_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.approx_days_to_payment_quantiles(t.payments, t.claims, t.payers)
+
+
+def approx_top_procedures(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_top_procedures(Tables(spark, folder).claim_lines)
