@@ -12,7 +12,7 @@ from revcycle.functions import once_per_key
 from revcycle.operators import claims as claims_ops
 from revcycle.operators import dimensions as dims
 from revcycle.operators import conform, keys, quality, remits
-from revcycle.plans import analytics, measures, reports, warehouse
+from revcycle.plans import analytics, claim_build, measures, models, reports, warehouse
 from revcycle.plans.common import current
 from revcycle.session import work_dir
 from revcycle.sources import csv, jdbc
@@ -383,3 +383,25 @@ def approx_days_to_payment_quantiles(spark: SparkSession, folder: str) -> DataFr
 
 def approx_top_procedures(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_top_procedures(Tables(spark, folder).claim_lines)
+
+
+# Models.
+def denial_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return models.denial_risk_model(t.claims, t.claim_lines, t.providers, t.payers, t.procedure_codes)
+
+
+def days_to_payment_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return models.days_to_payment_model(t.payments, t.claims, t.payers)
+
+
+# Whole-build and refresh runs.
+def build_claim_facts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return claim_build.build_claim_facts(t.claims, t.patients, t.providers, t.payers, t.procedure_codes,
+                                         t.diagnosis_codes, work_dir(spark, "claim-build"))
+
+
+def nightly_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return claim_build.nightly_report_refresh(spark, Tables(spark, folder).all(), work_dir(spark, "reports"))

@@ -82,6 +82,13 @@ def classify_claims(claims: DataFrame, payers: DataFrame, thresholds: dict = rul
     Partial Pay, else Paid. Claims without a payer row or rate are dropped."""
     cur = current(claims, "PayerKey", "SubmissionDateKey")
     rate = bounded_broadcast(payers.select("PayerKey", "DenialRate")).filter(F.col("DenialRate").isNotNull())
+    status = lifecycle_status(thresholds, as_of)
+    return (cur.join(rate, "PayerKey").select("ClaimKey", status.alias("ClaimStatus"))
+            .withColumn("ClaimStatusCode", status_code_expr("ClaimStatus")))
+
+
+def lifecycle_status(thresholds: dict = rules.CLASSIFY_THRESHOLDS, as_of: dt.date = AS_OF) -> Column:
+    """The status rule over ``ClaimKey``, ``SubmissionDateKey`` and the payer's ``DenialRate``."""
     age = F.datediff(_as_of(as_of), key_to_date("SubmissionDateKey"))
     t = thresholds
 
@@ -94,8 +101,7 @@ def classify_claims(claims: DataFrame, payers: DataFrame, thresholds: dict = rul
               .when(u("deny") < F.col("DenialRate").cast("double"), "Denied")
               .when(u("partial") < t["partial"], "Partial Pay")
               .otherwise("Paid"))
-    return (cur.join(rate, "PayerKey").select("ClaimKey", status.alias("ClaimStatus"))
-            .withColumn("ClaimStatusCode", status_code_expr("ClaimStatus")))
+    return status
 
 
 def status_codes(claims: DataFrame) -> DataFrame:
@@ -174,11 +180,18 @@ def price_claim_lines(claim_lines: DataFrame, procedure_codes: DataFrame, factor
     factor = factor if factor is not None else F.lit(lo) + F.lit(round(hi - lo, 10)) * uniform(
         "price", "ClaimLineKey")
     lines = once_per_key(claim_lines.select("ClaimLineKey", "ProcedureCodeKey", "Units"), "ClaimLineKey")
+    return with_charge(lines, procedure_codes, factor, unknown_base, out="PricedCharge").select(
+        "ClaimLineKey", "PricedCharge")
+
+
+def with_charge(lines: DataFrame, procedure_codes: DataFrame, factor: Column, unknown_base: float,
+                out: str = "ChargeAmount") -> DataFrame:
+    """Add the priced charge of each line (base charge of its procedure, times units, times factor)."""
     base = bounded_broadcast(procedure_codes.select("ProcedureCodeKey", "BaseCharge"))
     priced = lines.join(base, "ProcedureCodeKey", "left")
     b = F.coalesce(F.col("BaseCharge").cast("double"), F.lit(float(unknown_base)))
     charge = r2(b * F.col("Units").cast("double") * factor)
-    return priced.select("ClaimLineKey", charge.cast("decimal(10,2)").alias("PricedCharge"))
+    return priced.withColumn(out, charge.cast("decimal(10,2)")).drop("BaseCharge")
 
 
 def claim_billed_totals(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:

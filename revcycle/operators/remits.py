@@ -26,7 +26,11 @@ def derive_acknowledgments(claims: DataFrame, as_of: dt.date = rules.AS_OF) -> D
     AcknowledgmentKey numbers the rows 1..n by claim, 999 first.
 
     Both rows come from one pass: an array of the two candidate structs is filtered and inlined."""
-    cur = current(claims, "SubmissionDateKey", "ClaimStatus")
+    return acknowledgments_for(current(claims, "SubmissionDateKey", "ClaimStatus"), as_of)
+
+
+def acknowledgments_for(cur: DataFrame, as_of: dt.date = rules.AS_OF) -> DataFrame:
+    """Acknowledgment rows for claims that are already one row per ``ClaimKey``."""
     s = key_to_date("SubmissionDateKey")
     st = F.col("ClaimStatus")
     cap = F.lit(as_of)
@@ -71,6 +75,11 @@ def derive_remittances(claims: DataFrame, payers: DataFrame, as_of: dt.date = ru
     rows 1..n by claim."""
     cur = current(claims, "PayerKey", "SubmissionDateKey", "ClaimStatus", "TotalBilledAmount",
                   "TotalAllowedAmount", "TotalPaidAmount", "TotalAdjustmentAmount", "PatientResponsibility")
+    return remittances_for(cur, payers, as_of)
+
+
+def remittances_for(cur: DataFrame, payers: DataFrame, as_of: dt.date = rules.AS_OF) -> DataFrame:
+    """Remittance rows for claims that are already one row per ``ClaimKey``."""
     settled = cur.filter(F.col("ClaimStatus").isin(*rules.SETTLED_STATUSES))
     avg = bounded_broadcast(payers.select("PayerKey", "AvgDaysToPayment"))
     x = settled.join(avg, "PayerKey", "left")
@@ -101,9 +110,14 @@ def remittance_reasons(payments: DataFrame, claims: DataFrame, payers: DataFrame
                        default_type: str = rules.DEFAULT_DENIAL_TYPE) -> DataFrame:
     """Denied remittances get a denial category by their payer type's weights (default Commercial), which
     fixes CARC and RARC; others get a contractual CARC and RARC and no category."""
-    spark = payments.sparkSession
-    pay = by_claim(payments, "PaymentKey")
-    cur = current(claims, "PayerKey", "ClaimStatus")
+    return reasons_for(by_claim(payments, "PaymentKey"), current(claims, "PayerKey", "ClaimStatus"), payers,
+                       default_type)
+
+
+def reasons_for(pay: DataFrame, cur: DataFrame, payers: DataFrame,
+                default_type: str = rules.DEFAULT_DENIAL_TYPE) -> DataFrame:
+    """Reason codes for remittances (``PaymentKey``, ``ClaimKey``) of claims already one row per key."""
+    spark = pay.sparkSession
     types = bounded_broadcast(payers.select("PayerKey", "PayerType"))
     known = list(rules.DENIAL_WEIGHTS)
     x = (pay.join(cur, "ClaimKey", "left").join(types, "PayerKey", "left")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,12 +35,11 @@ def _for_csv(df: DataFrame) -> DataFrame:
 
 
 def write_table_csv(df: DataFrame, folder: str, table: str) -> int:
-    """Write ``df`` as headed CSV into ``folder/table``, overwriting; return the number of data rows written
-    (counted by an observation during the write itself)."""
-    obs = Observation(f"rows_{table}")
-    _for_csv(df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(
-        **_CSV_OPTIONS).csv(os.path.join(folder, table))
-    return int(obs.get["rows"])
+    """Write ``df`` as headed CSV into ``folder/table``, overwriting; return the number of data rows in the
+    written files (counted by reading them back, header lines excluded)."""
+    path = os.path.join(folder, table)
+    _for_csv(df).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    return df.sparkSession.read.options(**_CSV_OPTIONS).csv(path).count()
 
 
 def export_tables_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
