@@ -8,6 +8,7 @@ from revcycle.functions.core import (
     current_claims,
     date_to_key,
     key_to_date,
+    literal_table,
     once_per_key,
     r2,
     ratio,
@@ -22,6 +23,7 @@ __all__ = [
     "current_claims",
     "date_to_key",
     "key_to_date",
+    "literal_table",
     "once_per_key",
     "r2",
     "ratio",

@@ -19,6 +19,7 @@ from revcycle.functions import (
     bounded_broadcast,
     date_to_key,
     key_to_date,
+    literal_table,
     once_per_key,
     r2,
     round6,
@@ -208,7 +209,7 @@ def claim_billed_totals(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
 
 def _terms_table(spark, terms: dict):
     rows = [(k, float(a), float(b), float(c), float(d)) for k, (a, b, c, d) in terms.items()]
-    return spark.createDataFrame(rows, "PayerType string, _alo double, _ahi double, _slo double, _shi double")
+    return literal_table(spark, rows, "PayerType string, _alo double, _ahi double, _slo double, _shi double")
 
 
 def adjudicate(df: DataFrame, billed: str = "TotalBilledAmount", status: str = "ClaimStatus",
@@ -222,40 +223,44 @@ def adjudicate(df: DataFrame, billed: str = "TotalBilledAmount", status: str = "
     allowed; adjustment = max(r2(billed - max(paid, 0) - max(share, 0)), 0). NULL billed gives NULL amounts."""
     spark = df.sparkSession
     t = F.broadcast(_terms_table(spark, terms))
-    x = df.join(t, "PayerType", "left")
     dlo_a, dhi_a, dlo_s, dhi_s = (float(v) for v in default_terms)
-    alo = F.coalesce(F.col("_alo"), F.lit(dlo_a))
-    ahi = F.coalesce(F.col("_ahi"), F.lit(dhi_a))
-    slo = F.coalesce(F.col("_slo"), F.lit(dlo_s))
-    shi = F.coalesce(F.col("_shi"), F.lit(dhi_s))
-    allowed_ratio = alo + uniform("allowed", key) * (ahi - alo)
-    share_ratio = slo + uniform("share", key) * (shi - slo)
     plo, phi = partial
-    partial_ratio = F.lit(plo) + F.lit(round(phi - plo, 10)) * uniform("partial_ratio", key)
     st = F.col(status)
-    b = F.col(billed).cast("double")
-    is_paid, is_partial = st == "Paid", st == "Partial Pay"
-    rejected = st.isin(*rules.REJECTED_STATUSES)
-    a = r2(b * allowed_ratio)
-    s = F.when(is_paid | is_partial, r2(a * share_ratio)).otherwise(F.lit(0.0))
-    p = (F.when(is_paid, r2(a - s)).when(is_partial, r2(r2(a * partial_ratio) - s)).otherwise(F.lit(0.0)))
-    rej = F.coalesce(rejected, F.lit(False))
-    b2 = F.when(rej, F.lit(0.0)).otherwise(b)
-    a2 = F.when(rej, F.lit(0.0)).otherwise(a)
-    s2 = F.coalesce(s, F.lit(0.0))
-    p2 = F.coalesce(p, F.lit(0.0))
-    adj = F.greatest(r2(b2 - F.greatest(p2, F.lit(0.0)) - F.greatest(s2, F.lit(0.0))), F.lit(0.0))
+    zero = F.lit(0.0)
+    # Each step is its own named column so every hash and rounding is computed once per row.
+    x = (df.join(t, "PayerType", "left")
+         .withColumn("_alo", F.coalesce(F.col("_alo"), F.lit(dlo_a)))
+         .withColumn("_ahi", F.coalesce(F.col("_ahi"), F.lit(dhi_a)))
+         .withColumn("_slo", F.coalesce(F.col("_slo"), F.lit(dlo_s)))
+         .withColumn("_shi", F.coalesce(F.col("_shi"), F.lit(dhi_s)))
+         .withColumn("_ar", F.col("_alo") + uniform("allowed", key) * (F.col("_ahi") - F.col("_alo")))
+         .withColumn("_sr", F.col("_slo") + uniform("share", key) * (F.col("_shi") - F.col("_slo")))
+         .withColumn("_pr", F.lit(plo) + F.lit(round(phi - plo, 10)) * uniform("partial_ratio", key))
+         .withColumn("_b", F.col(billed).cast("double"))
+         .withColumn("_paid_st", F.coalesce(st == "Paid", F.lit(False)))
+         .withColumn("_partial_st", F.coalesce(st == "Partial Pay", F.lit(False)))
+         .withColumn("_rej", F.coalesce(st.isin(*rules.REJECTED_STATUSES), F.lit(False)))
+         .withColumn("_a", r2(F.col("_b") * F.col("_ar")))
+         .withColumn("_s", F.when(F.col("_paid_st") | F.col("_partial_st"), r2(F.col("_a") * F.col("_sr")))
+                     .otherwise(zero))
+         .withColumn("_p", F.when(F.col("_paid_st"), r2(F.col("_a") - F.col("_s")))
+                     .when(F.col("_partial_st"), r2(r2(F.col("_a") * F.col("_pr")) - F.col("_s")))
+                     .otherwise(zero))
+         .withColumn("_b2", F.when(F.col("_rej"), zero).otherwise(F.col("_b")))
+         .withColumn("_a2", F.when(F.col("_rej"), zero).otherwise(F.col("_a")))
+         .withColumn("_adj", F.greatest(r2(F.col("_b2") - F.greatest(F.col("_p"), zero)
+                                           - F.greatest(F.col("_s"), zero)), zero)))
+
+    def money(c):
+        return F.when(F.col(billed).isNull(), F.lit(None)).otherwise(F.col(c)).cast("decimal(12,2)")
 
-    def money(e):
-        return F.when(F.col(billed).isNull(), F.lit(None)).otherwise(e).cast("decimal(12,2)")
-
-    return x.withColumn("_a", a2).withColumn("_p", p2).withColumn("_s", s2).withColumn("_adj", adj).select(
+    return x.select(
         *[c for c in df.columns],
-        money(F.col("_a")).alias("TotalAllowedAmount_"),
-        money(F.col("_p")).alias("TotalPaidAmount_"),
-        money(F.col("_s")).alias("PatientResponsibility_"),
-        money(F.col("_adj")).alias("TotalAdjustmentAmount_"),
-        money(F.when(rej, F.lit(0.0)).otherwise(b)).alias("TotalBilledAmount_"),
+        money("_a2").alias("TotalAllowedAmount_"),
+        money("_p").alias("TotalPaidAmount_"),
+        money("_s").alias("PatientResponsibility_"),
+        money("_adj").alias("TotalAdjustmentAmount_"),
+        money("_b2").alias("TotalBilledAmount_"),
     )
 
 

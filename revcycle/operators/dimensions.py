@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revcycle import rules
-from revcycle.functions import bounded_broadcast, date_to_key, uniform
+from revcycle.functions import bounded_broadcast, date_to_key, literal_table, uniform
 from revcycle.functions import sqltext as sql
 from revcycle.operators.keys import weighted_assign
 from revcycle.plans.common import current
@@ -38,7 +38,7 @@ def date_dimension(spark: SparkSession, start: dt.date = rules.CALENDAR_START, e
     """One row per day from ``start`` to ``end`` inclusive: key, calendar parts with full English names, ISO week
     (the year stays the calendar year), Saturday/Sunday flag and holiday flag."""
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("FullDate"))
-    hol = spark.createDataFrame([(h,) for h in holidays], "FullDate date")
+    hol = literal_table(spark, [(h,) for h in holidays], "FullDate date")
     return _calendar_from_days(days, hol)
 
 
@@ -68,7 +68,7 @@ def provider_dimension(providers: DataFrame, locations: DataFrame) -> DataFrame:
 def payer_mix_weights(payers: DataFrame, mix=rules.PAYER_MIX) -> DataFrame:
     """Per-payer weights: each payer-type group's share split evenly among its payers."""
     spark = payers.sparkSession
-    groups = spark.createDataFrame(
+    groups = literal_table(spark, 
         [(t, float(share), i) for i, (types, share) in enumerate(mix) for t in types],
         "PayerType string, _share double, _group int")
     x = payers.select("PayerKey", "PayerType").join(F.broadcast(groups), "PayerType")
@@ -106,7 +106,7 @@ def format_id(prefix: str, key: str, width: int = 8):
 
 def _rule_table(spark: SparkSession, rule: dict[str, list[str]]) -> DataFrame:
     rows = [(s, c) for s, cats in rule.items() for c in cats]
-    return spark.createDataFrame(rows, "Specialty string, Category string")
+    return literal_table(spark, rows, "Specialty string, Category string")
 
 
 def specialty_procedures(procedure_codes: DataFrame,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revcycle import rules
+from revcycle.functions import literal_table
 from revcycle.functions import sqltext as sql
 from revcycle.operators.claims import claim_billed_totals
 from revcycle.plans.common import current
@@ -46,7 +47,7 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
                      .select(F.lit(table).alias("TableName"), F.lit(column).alias("ColumnName"),
                              F.col(column).cast("string").alias("Value"), F.col("n").alias("Occurrences")))
     if not parts:
-        return _spark(tables).createDataFrame([], "TableName string, ColumnName string, Value string, "
+        return literal_table(_spark(tables), [], "TableName string, ColumnName string, Value string, "
                                                   "Occurrences bigint")
     out = parts[0]
     for p in parts[1:]:
@@ -67,7 +68,7 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = _spark(tables)
     fks = [fk for fk in foreign_keys() if fk[0] in tables and fk[2] in tables]
     if not fks:
-        return spark.createDataFrame([], "ChildTable string, ChildColumn string, ParentTable string, "
+        return literal_table(spark, [], "ChildTable string, ChildColumn string, ParentTable string, "
                                          "OrphanRows bigint, OrphanValues bigint")
     child_parts = []
     for child in dict.fromkeys(fk[0] for fk in fks):
@@ -92,7 +93,7 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     orphans = (children.join(parents, ["ParentTable", "Value"], "left_anti")
                .groupBy("ChildTable", "ChildColumn", "ParentTable")
                .agg(F.sum("n").alias("OrphanRows"), F.count(F.lit(1)).alias("OrphanValues")))
-    catalog = spark.createDataFrame([(c, col, p) for c, col, p, _ in fks],
+    catalog = literal_table(spark, [(c, col, p) for c, col, p, _ in fks],
                                     "ChildTable string, ChildColumn string, ParentTable string")
     return F.broadcast(catalog).join(orphans, ["ChildTable", "ChildColumn", "ParentTable"], "left").select(
         "ChildTable", "ChildColumn", "ParentTable",

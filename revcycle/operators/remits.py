@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revcycle import rules
-from revcycle.functions import bounded_broadcast, date_to_key, key_to_date, uniform, weighted_pick
+from revcycle.functions import (
+    bounded_broadcast,
+    date_to_key,
+    key_to_date,
+    literal_table,
+    uniform,
+    weighted_pick,
+)
 from revcycle.functions import sqltext as sql
 from revcycle.operators.keys import dense_keys, weighted_assign
 from revcycle.plans.common import by_claim, current
@@ -103,7 +110,7 @@ def remittances_for(cur: DataFrame, payers: DataFrame, as_of: dt.date = rules.AS
 def denial_weight_table(spark, weights=rules.DENIAL_WEIGHTS, reasons=rules.DENIAL_REASONS) -> DataFrame:
     """Denial category weights by payer type with each category's position in the standard order."""
     rows = [(t, cat, i, int(w[i])) for t, w in weights.items() for i, (cat, _, _) in enumerate(reasons)]
-    return spark.createDataFrame(rows, "PayerType string, DenialCategory string, _pos int, Weight int")
+    return literal_table(spark, rows, "PayerType string, DenialCategory string, _pos int, Weight int")
 
 
 def remittance_reasons(payments: DataFrame, claims: DataFrame, payers: DataFrame,
@@ -128,7 +135,7 @@ def reasons_for(pay: DataFrame, cur: DataFrame, payers: DataFrame,
     picked = weighted_assign(x, weights, uniform("denial", "PaymentKey"), label="DenialCategory", out="_category",
                              weight="Weight",
                              by=["_type"], order="_pos")
-    codes = F.broadcast(spark.createDataFrame(rules.DENIAL_REASONS, "_category string, _carc string, _rarc string"))
+    codes = F.broadcast(literal_table(spark, rules.DENIAL_REASONS, "_category string, _carc string, _rarc string"))
     x = picked.join(codes, "_category", "left")
     return x.select(
         "PaymentKey",
@@ -141,7 +148,7 @@ def assign_payment_method(payments: DataFrame, methods=rules.PAYMENT_METHODS) ->
     """Payment method per distinct remittance from the method weights by ``u('method', PaymentKey)``."""
     spark = payments.sparkSession
     pay = payments.select("PaymentKey").distinct()
-    w = spark.createDataFrame([(m, i, int(wt)) for i, (m, wt) in enumerate(methods)],
+    w = literal_table(spark, [(m, i, int(wt)) for i, (m, wt) in enumerate(methods)],
                               "AssignedMethod string, _pos int, Weight int")
     return weighted_assign(pay, w, uniform("method", "PaymentKey"), label="AssignedMethod", weight="Weight",
                            order="_pos").select("PaymentKey", "AssignedMethod")

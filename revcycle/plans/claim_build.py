@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle import rules
-from revcycle.functions import current_claims, date_to_key, key_to_date, once_per_key, uniform, weighted_pick
+from revcycle.functions import (
+    current_claims,
+    date_to_key,
+    key_to_date,
+    literal_table,
+    once_per_key,
+    uniform,
+    weighted_pick,
+)
 from revcycle.operators import claims as ops
 from revcycle.operators import dimensions as dims
 from revcycle.operators import remits
@@ -101,7 +109,7 @@ def build_claim_facts(claims: DataFrame, patients: DataFrame, providers: DataFra
     for name, df in (("claims", claim_rows), ("claim_lines", line_rows), ("acknowledgments", acks),
                      ("payments", pays)):
         counts.append((name, _write(conform_table(df, name), os.path.join(out, name), name)))
-    return spark.createDataFrame(counts, "TableName string, RowsWritten bigint")
+    return literal_table(spark, counts, "TableName string, RowsWritten bigint")
 
 
 STANDARD_REPORTS = (
@@ -149,5 +157,5 @@ def nightly_report_refresh(spark: SparkSession, tables: Mapping[str, DataFrame],
     rows = []
     for name in STANDARD_REPORTS:
         rows.append((name, _write(_report(name, staged), os.path.join(out, name), name)))
-    return spark.createDataFrame(rows, "ReportName string, Rows bigint").withColumn(
+    return literal_table(spark, rows, "ReportName string, Rows bigint").withColumn(
         "RefreshedAt", F.localtimestamp())

@@ -13,6 +13,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from revcycle.functions import literal_table
 from pyspark.sql import types as T
 
 from revcycle.schema import TABLES
@@ -45,7 +47,7 @@ def write_table_csv(df: DataFrame, folder: str, table: str) -> int:
 def export_tables_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Write every table as a headed CSV folder named after it; one row per table with the rows written."""
     counts = [(name, write_table_csv(df, folder, name)) for name, df in tables.items()]
-    return spark.createDataFrame(counts, "TableName string, RowsWritten bigint")
+    return literal_table(spark, counts, "TableName string, RowsWritten bigint")
 
 
 def _parse(col: F.Column, dtype: T.DataType) -> F.Column:
