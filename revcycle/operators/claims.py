@@ -227,29 +227,31 @@ def adjudicate(df: DataFrame, billed: str = "TotalBilledAmount", status: str = "
     plo, phi = partial
     st = F.col(status)
     zero = F.lit(0.0)
-    # Each step is its own named column so every hash and rounding is computed once per row.
-    x = (df.join(t, "PayerType", "left")
-         .withColumn("_alo", F.coalesce(F.col("_alo"), F.lit(dlo_a)))
-         .withColumn("_ahi", F.coalesce(F.col("_ahi"), F.lit(dhi_a)))
-         .withColumn("_slo", F.coalesce(F.col("_slo"), F.lit(dlo_s)))
-         .withColumn("_shi", F.coalesce(F.col("_shi"), F.lit(dhi_s)))
-         .withColumn("_ar", F.col("_alo") + uniform("allowed", key) * (F.col("_ahi") - F.col("_alo")))
-         .withColumn("_sr", F.col("_slo") + uniform("share", key) * (F.col("_shi") - F.col("_slo")))
-         .withColumn("_pr", F.lit(plo) + F.lit(round(phi - plo, 10)) * uniform("partial_ratio", key))
-         .withColumn("_b", F.col(billed).cast("double"))
-         .withColumn("_paid_st", F.coalesce(st == "Paid", F.lit(False)))
-         .withColumn("_partial_st", F.coalesce(st == "Partial Pay", F.lit(False)))
-         .withColumn("_rej", F.coalesce(st.isin(*rules.REJECTED_STATUSES), F.lit(False)))
-         .withColumn("_a", r2(F.col("_b") * F.col("_ar")))
-         .withColumn("_s", F.when(F.col("_paid_st") | F.col("_partial_st"), r2(F.col("_a") * F.col("_sr")))
-                     .otherwise(zero))
-         .withColumn("_p", F.when(F.col("_paid_st"), r2(F.col("_a") - F.col("_s")))
-                     .when(F.col("_partial_st"), r2(r2(F.col("_a") * F.col("_pr")) - F.col("_s")))
-                     .otherwise(zero))
-         .withColumn("_b2", F.when(F.col("_rej"), zero).otherwise(F.col("_b")))
-         .withColumn("_a2", F.when(F.col("_rej"), zero).otherwise(F.col("_a")))
-         .withColumn("_adj", F.greatest(r2(F.col("_b2") - F.greatest(F.col("_p"), zero)
-                                           - F.greatest(F.col("_s"), zero)), zero)))
+    # Each step is its own named column so every hash and rounding is computed once per row; each stage adds
+    # its columns in one projection.
+    x = df.join(t, "PayerType", "left").withColumns({
+        "_alo": F.coalesce(F.col("_alo"), F.lit(dlo_a)), "_ahi": F.coalesce(F.col("_ahi"), F.lit(dhi_a)),
+        "_slo": F.coalesce(F.col("_slo"), F.lit(dlo_s)), "_shi": F.coalesce(F.col("_shi"), F.lit(dhi_s)),
+        "_b": F.col(billed).cast("double"),
+        "_paid_st": F.coalesce(st == "Paid", F.lit(False)),
+        "_partial_st": F.coalesce(st == "Partial Pay", F.lit(False)),
+        "_rej": F.coalesce(st.isin(*rules.REJECTED_STATUSES), F.lit(False)),
+        "_pr": F.lit(plo) + F.lit(round(phi - plo, 10)) * uniform("partial_ratio", key),
+    })
+    x = x.withColumns({
+        "_ar": F.col("_alo") + uniform("allowed", key) * (F.col("_ahi") - F.col("_alo")),
+        "_sr": F.col("_slo") + uniform("share", key) * (F.col("_shi") - F.col("_slo")),
+    })
+    x = x.withColumn("_a", r2(F.col("_b") * F.col("_ar")))
+    x = x.withColumns({
+        "_s": F.when(F.col("_paid_st") | F.col("_partial_st"), r2(F.col("_a") * F.col("_sr"))).otherwise(zero),
+        "_b2": F.when(F.col("_rej"), zero).otherwise(F.col("_b")),
+        "_a2": F.when(F.col("_rej"), zero).otherwise(F.col("_a")),
+    })
+    x = x.withColumn("_p", F.when(F.col("_paid_st"), r2(F.col("_a") - F.col("_s")))
+                     .when(F.col("_partial_st"), r2(r2(F.col("_a") * F.col("_pr")) - F.col("_s"))).otherwise(zero))
+    x = x.withColumn("_adj", F.greatest(r2(F.col("_b2") - F.greatest(F.col("_p"), zero)
+                                           - F.greatest(F.col("_s"), zero)), zero))
 
     def money(c):
         return F.when(F.col(billed).isNull(), F.lit(None)).otherwise(F.col(c)).cast("decimal(12,2)")
