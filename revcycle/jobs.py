@@ -405,3 +405,18 @@ def build_claim_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def nightly_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return claim_build.nightly_report_refresh(spark, Tables(spark, folder).all(), work_dir(spark, "reports"))
+
+
+def claim_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.claim_status_transitions(t.claims, t.payers)
+
+
+def clean_claim_rate(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.clean_claim_rate(t.claims, t.acknowledgments, t.locations)
+
+
+def payer_contract_variance(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.payer_contract_variance(t.claims, t.payers)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcycle import rules
-from revcycle.functions import aging_bucket, key_to_date, once_per_key, ratio, uniform
+from revcycle.functions import aging_bucket, key_to_date, literal_table, once_per_key, ratio, uniform
 from revcycle.functions import sqltext as sql
 from revcycle.plans.common import by_claim, current, dim
 
@@ -609,3 +609,110 @@ def approx_top_procedures(claim_lines: DataFrame, top: int = 10, rsd: float = 0.
     ranked = g.orderBy(F.desc("ApproxLines"), "ProcedureCodeKey").limit(top)
     w = Window.orderBy(F.desc("ApproxLines"), "ProcedureCodeKey")
     return ranked.select(F.row_number().over(w).alias("Rank"), "ProcedureCodeKey", "ApproxLines")
+
+
+def claim_status_transitions(claims: DataFrame, payers: DataFrame) -> DataFrame:
+    """How claims move between statuses from one exported version to the next, per payer category.
+
+    Versions are the distinct ``CreatedAt`` values of a claim in time order; each consecutive pair is one
+    transition (FromStatus NULL for a claim's first version). The window runs per claim, which holds only a few
+    versions, and the counts aggregate partially."""
+    versions = claims.select("ClaimKey", "CreatedAt", "PayerKey", "ClaimStatus").dropDuplicates(
+        ["ClaimKey", "CreatedAt"])
+    w = Window.partitionBy("ClaimKey").orderBy("CreatedAt")
+    moves = versions.select("PayerKey", F.lag("ClaimStatus").over(w).alias("FromStatus"),
+                            F.col("ClaimStatus").alias("ToStatus"),
+                            (F.row_number().over(w) == 1).alias("_first"))
+    per = moves.groupBy("PayerKey", "FromStatus", "ToStatus", "_first").agg(F.count(F.lit(1)).alias("_n"))
+    x = per.join(dim(payers, "PayerKey", "PayerCategory"), "PayerKey", "left").select(
+        F.coalesce("PayerCategory", F.lit("unknown")).alias("PayerCategory"),
+        F.when(F.col("_first"), F.lit("(new)")).otherwise(F.coalesce("FromStatus", F.lit("(null)")))
+        .alias("FromStatus"),
+        F.coalesce("ToStatus", F.lit("(null)")).alias("ToStatus"), "_n")
+    return x.groupBy("PayerCategory", "FromStatus", "ToStatus").agg(
+        F.sum("_n").cast("bigint").alias("Transitions"))
+
+
+CLAIM_STATUS_TRANSITIONS_SQL = """
+WITH v AS (SELECT * FROM claims QUALIFY row_number() OVER (PARTITION BY ClaimKey, CreatedAt) = 1),
+m AS (SELECT PayerKey, row_number() OVER (PARTITION BY ClaimKey ORDER BY CreatedAt) = 1 AS first,
+             lag(ClaimStatus) OVER (PARTITION BY ClaimKey ORDER BY CreatedAt) AS f, ClaimStatus AS t FROM v)
+SELECT coalesce(p.PayerCategory, 'unknown') AS PayerCategory,
+       CASE WHEN first THEN '(new)' ELSE coalesce(f, '(null)') END AS FromStatus,
+       coalesce(t, '(null)') AS ToStatus, count(*) AS Transitions
+FROM m LEFT JOIN payers p ON m.PayerKey = p.PayerKey GROUP BY 1, 2, 3
+"""
+
+
+def clean_claim_rate(claims: DataFrame, acknowledgments: DataFrame, locations: DataFrame) -> DataFrame:
+    """Share of current claims accepted at both acknowledgment stages, per clinic and service month.
+
+    A claim is clean when it has a 999 and a 277CA acknowledgment and every one of its acknowledgment rows
+    is 'Accepted'. Acknowledgments are reduced to one row per claim on the claims' partitioning first."""
+    acks = by_claim(acknowledgments, "AcknowledgmentKey", "TransactionType", "Status").groupBy("ClaimKey").agg(
+        F.count_if(F.col("TransactionType") == "999").alias("_n999"),
+        F.count_if(F.col("TransactionType") == "277CA").alias("_n277"),
+        F.count_if(~F.coalesce(F.col("Status") == "Accepted", F.lit(False))).alias("_bad"))
+    cur = current(claims, "LocationKey", "ServiceDateKey")
+    clean = (F.coalesce(F.col("_n999"), F.lit(0)) > 0) & (F.coalesce(F.col("_n277"), F.lit(0)) > 0) & (
+        F.coalesce(F.col("_bad"), F.lit(0)) == 0)
+    y, m = _year_month()
+    g = cur.join(acks, "ClaimKey", "left").groupBy("LocationKey", y, m).agg(
+        F.count(F.lit(1)).alias("Claims"), F.count_if(clean).alias("CleanClaims"))
+    return g.join(dim(locations, "LocationKey", "LocationName"), "LocationKey", "left").select(
+        "LocationKey", "LocationName", "Year", "Month", "Claims", "CleanClaims",
+        ratio("CleanClaims", "Claims").alias("CleanClaimRate"))
+
+
+CLEAN_CLAIM_RATE_SQL = f"""
+WITH a AS (SELECT ClaimKey, count(*) FILTER (WHERE TransactionType = '999') AS n999,
+                  count(*) FILTER (WHERE TransactionType = '277CA') AS n277,
+                  count(*) FILTER (WHERE Status IS DISTINCT FROM 'Accepted') AS bad FROM {_ACK} GROUP BY ClaimKey),
+c AS (SELECT c.LocationKey, CAST(c.ServiceDateKey // 10000 AS INTEGER) AS Year,
+             CAST((c.ServiceDateKey // 100) % 100 AS INTEGER) AS Month,
+             coalesce(a.n999, 0) > 0 AND coalesce(a.n277, 0) > 0 AND coalesce(a.bad, 0) = 0 AS clean
+      FROM {_CUR} c LEFT JOIN a ON c.ClaimKey = a.ClaimKey)
+SELECT c.LocationKey, l.LocationName, Year, Month, count(*) AS Claims, count(*) FILTER (WHERE clean) AS CleanClaims,
+       (count(*) FILTER (WHERE clean))::DOUBLE / count(*) AS CleanClaimRate
+FROM c LEFT JOIN locations l ON c.LocationKey = l.LocationKey GROUP BY 1, 2, 3, 4
+"""
+
+
+def payer_contract_variance(claims: DataFrame, payers: DataFrame, terms: dict = rules.CONTRACT_TERMS,
+                            default_terms=rules.DEFAULT_TERMS, tolerance: float = 0.005) -> DataFrame:
+    """Per payer, adjudicated claims whose allowed-to-billed ratio falls outside the contracted range of the
+    payer's type (widened by ``tolerance`` for cents rounding), with the observed ratio range.
+
+    Only current Paid, Partial Pay and Denied claims with a positive billed amount are judged; the terms are a
+    small literal table joined by payer type."""
+    spark = claims.sparkSession
+    t = F.broadcast(literal_table(spark, [(k, float(a), float(b)) for k, (a, b, _, _) in terms.items()],
+                                  "PayerType string, _lo double, _hi double"))
+    cur = current(claims, "PayerKey", "ClaimStatus", "TotalBilledAmount", "TotalAllowedAmount").filter(
+        F.col("ClaimStatus").isin(*rules.SETTLED_STATUSES) & (F.col("TotalBilledAmount") > 0)
+        & F.col("TotalAllowedAmount").isNotNull())
+    x = (cur.join(dim(payers, "PayerKey", "PayerType"), "PayerKey", "left").join(t, "PayerType", "left")
+         .withColumn("_r", ratio("TotalAllowedAmount", "TotalBilledAmount"))
+         .withColumn("_lo", F.coalesce("_lo", F.lit(float(default_terms[0]))))
+         .withColumn("_hi", F.coalesce("_hi", F.lit(float(default_terms[1])))))
+    outside = (F.col("_r") < F.col("_lo") - tolerance) | (F.col("_r") > F.col("_hi") + tolerance)
+    return x.groupBy("PayerKey", "PayerType").agg(
+        F.count(F.lit(1)).alias("Claims"), F.count_if(outside).alias("OutsideContract"),
+        F.min("_r").alias("MinAllowedRatio"), F.max("_r").alias("MaxAllowedRatio"))
+
+
+def _terms_values() -> str:
+    return ", ".join(f"('{k}', {a}, {b})" for k, (a, b, _, _) in rules.CONTRACT_TERMS.items())
+
+
+PAYER_CONTRACT_VARIANCE_SQL = f"""
+WITH t(PayerType, lo, hi) AS (VALUES {_terms_values()}),
+x AS (SELECT c.PayerKey, p.PayerType, c.TotalAllowedAmount::DOUBLE / c.TotalBilledAmount::DOUBLE AS r,
+             coalesce(t.lo, 0.40)::DOUBLE AS lo, coalesce(t.hi, 0.60)::DOUBLE AS hi
+      FROM {_CUR} c LEFT JOIN payers p ON c.PayerKey = p.PayerKey LEFT JOIN t ON p.PayerType = t.PayerType
+      WHERE c.ClaimStatus IN ('Paid', 'Partial Pay', 'Denied') AND c.TotalBilledAmount > 0
+        AND c.TotalAllowedAmount IS NOT NULL)
+SELECT PayerKey, PayerType, count(*) AS Claims, count(*) FILTER (WHERE r < lo - 0.005 OR r > hi + 0.005) AS OutsideContract,
+       min(r) AS MinAllowedRatio, max(r) AS MaxAllowedRatio
+FROM x GROUP BY 1, 2
+"""

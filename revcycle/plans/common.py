@@ -18,14 +18,14 @@ def current(claims: DataFrame, *cols: str) -> DataFrame:
 
 
 def by_claim(df: DataFrame, key: str, *cols: str) -> DataFrame:
-    """A child fact once per ``key``, hash-partitioned on ``ClaimKey``.
+    """A child fact once per ``key`` with ``ClaimKey`` and ``cols``.
 
-    Copies of a row share their ``ClaimKey``, so de-duplicating on ``(ClaimKey, key)`` after one shuffle on
-    ``ClaimKey`` is exact, and the result is already partitioned like the current claims it is joined to:
-    the join on ``ClaimKey`` then needs no further exchange on either side.
+    Copies of a row share every column, so de-duplicating on ``(ClaimKey, key)`` is exact. The de-duplication
+    aggregates partially before its shuffle, so even a row copied a great many times collapses map-side and
+    never lands whole in one task; the join to the claims then shuffles only distinct rows.
     """
     keep = ["ClaimKey", key, *[c for c in cols if c not in ("ClaimKey", key)]]
-    return df.select(*keep).repartition("ClaimKey").dropDuplicates(["ClaimKey", key])
+    return df.select(*keep).dropDuplicates(["ClaimKey", key])
 
 
 def dim(df: DataFrame, *cols: str, max_rows: int = 100_000) -> DataFrame:
