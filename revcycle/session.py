@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 def build_session(master: str | None = None, app_name: str = "revcycle", shuffle_partitions: int | None = None,
                   **extra_conf) -> SparkSession:
     """A session with the settings the jobs are written for: adaptive execution (runtime coalescing, skew-join
-    splitting and broadcast conversion), UTC time and no web UI."""
+    splitting and broadcast conversion, aiming at 128 MB shuffle partitions), input splits of at most 256 MB,
+    RocksDB-backed streaming state (state larger than memory spills to local disk and is checkpointed to the
+    shared folder), UTC time and no web UI. Settings passed in ``extra_conf`` win."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -23,6 +25,10 @@ def build_session(master: str | None = None, app_name: str = "revcycle", shuffle
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.ansi.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
