@@ -100,10 +100,40 @@ def business_ids(claims: DataFrame) -> DataFrame:
 
 
 def format_id(prefix: str, key: str, width: int = 8):
-    """A business identifier: ``prefix`` followed by the key zero-padded to at least ``width`` digits."""
+    """A business identifier: ``prefix`` followed by the key zero-padded to at least ``width`` digits (longer
+    numbers are never truncated)."""
     return F.format_string(f"{prefix}%0{width}d", F.col(key))
 
 
+# Widths of the numeric part of each identifier, by kind.
+ID_FORMATS = {
+    "patient": ("PAT", 8), "claim": ("CLM", 8), "interchange": ("ISA", 9), "group": ("GRP", 9),
+    "prior_auth": ("PA", 10), "remittance": ("ERA", 10),
+}
+
+
+def business_id(kind: str, number: str):
+    """Format ``number`` as a patient, claim, interchange, group, prior-authorization or remittance ID."""
+    prefix, width = ID_FORMATS[kind]
+    return format_id(prefix, number, width)
+
+
+def member_id(payer_key: str, number: str, prefixes: dict[int, str] = rules.MEMBER_ID_PREFIXES,
+              default: str = rules.DEFAULT_MEMBER_PREFIX, width: int = 9):
+    """Insurance member ID: the payer's three-letter prefix (``default`` when unknown) and the number padded to
+    ``width`` digits."""
+    pairs = []
+    for k, v in prefixes.items():
+        pairs += [F.lit(k).cast("bigint"), F.lit(v)]
+    prefix = F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(payer_key).cast("bigint")), F.lit(default))
+    return F.concat(prefix, F.format_string(f"%0{width}d", F.col(number)))
+
+
+def trace_number(method: str, number: str, width: int = 10):
+    """Check or EFT trace number: the payment method followed by the zero-padded number."""
+    return F.concat(F.col(method), F.format_string(f"%0{width}d", F.col(number)))
+
+
 def _rule_table(spark: SparkSession, rule: dict[str, list[str]]) -> DataFrame:
     rows = [(s, c) for s, cats in rule.items() for c in cats]
     return literal_table(spark, rows, "Specialty string, Category string")

@@ -104,8 +104,13 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 _STATE_PATTERN = "^[A-Z]{2}$"
 
 
-def column_problems(table: str, df: DataFrame, kinds=("null", "too_long", "bad_state", "bad_status")) -> DataFrame:
-    """Violations per column and problem for one table in a single aggregate pass."""
+def column_problems(table: str, df: DataFrame,
+                    kinds=("null", "too_long", "bad_state", "bad_status", "bad_type")) -> DataFrame:
+    """Violations per column and problem for one table in a single aggregate pass.
+
+    ``bad_type`` applies to columns that arrive as text (a raw CSV read) but are declared otherwise: a value
+    that is present but does not parse as the declared type. Run this before conforming, because a conforming
+    cast raises on exactly those values."""
     spec = TABLES[table]
     checks = []
     for c in spec.columns:
@@ -120,6 +125,11 @@ def column_problems(table: str, df: DataFrame, kinds=("null", "too_long", "bad_s
             checks.append((c.name, "bad_state", ~col.rlike(_STATE_PATTERN)))
         if "bad_status" in kinds and table == "claims" and c.name == "ClaimStatus":
             checks.append((c.name, "bad_status", ~col.isin(*rules.STATUS_CODES)))
+        if ("bad_type" in kinds and isinstance(df.schema[c.name].dataType, T.StringType)
+                and not isinstance(c.dtype, T.StringType)):
+            parsed = (col.try_cast("tinyint").cast("boolean") if isinstance(c.dtype, T.BooleanType)
+                      else col.try_cast(c.dtype))
+            checks.append((c.name, "bad_type", col.isNotNull() & (col != "") & parsed.isNull()))
     if "null" in kinds:
         for extra in ("ReceivedAt",):
             if extra in df.columns and extra not in spec.names:

@@ -92,3 +92,26 @@ def test_quarantine_reasons(spark, odd):
         "ORDER BY CreatedAt DESC) = 1) WHERE ClaimStatus IS NULL OR ClaimStatus NOT IN "
         "('Paid', 'Partial Pay', 'Denied', 'Pending', '277CA Rejected', '999 Rejected')").fetchone()[0]
     assert sum(1 for r in rows if r.Reason == "bad_status") == bad
+
+
+def test_bad_type_on_raw_text(spark):
+    from revcycle.operators.quality import column_problems
+    # Invented raw text rows: one unparsable key and one unparsable amount.
+    raw = spark.createDataFrame([("1", "PAYER1", "N", "Commercial", "Commercial", "30", "0.1"),
+                                 ("x", "PAYER2", "N", "Commercial", "Commercial", "thirty", "0.2")],
+                                "PayerKey string, PayerID string, PayerName string, PayerType string, "
+                                "PayerCategory string, AvgDaysToPayment string, DenialRate string")
+    rows = {(r.ColumnName, r.Problem): r.Violations for r in column_problems("payers", raw).collect()}
+    assert rows == {("PayerKey", "bad_type"): 1, ("AvgDaysToPayment", "bad_type"): 1}
+
+
+def test_identifier_formats(spark):
+    from revcycle.operators.dimensions import business_id, member_id, trace_number
+    df = spark.createDataFrame([(7, 123456789012, 99, "EFT"), (1, 5, 42, "CHK")],
+                               "k bigint, n bigint, payer bigint, method string")
+    rows = df.select(business_id("patient", "k").alias("p"), business_id("interchange", "k").alias("i"),
+                     business_id("claim", "n").alias("c"), member_id("payer", "k").alias("m"),
+                     trace_number("method", "k").alias("t")).collect()
+    assert rows[0].p == "PAT00000007" and rows[0].i == "ISA000000007" and rows[0].c == "CLM123456789012"
+    assert rows[0].m == "INS000000007" and rows[0].t == "EFT0000000007"
+    assert rows[1].m == "INS000000001"
