@@ -266,3 +266,60 @@ CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS ChildTable, '{col}' AS ChildColumn, '{p}' AS ParentTable, count(*) AS OrphanRows, "
     f"count(DISTINCT x.{col}) AS OrphanValues FROM {c} x WHERE x.{col} IS NOT NULL "
     f"AND x.{col} NOT IN (SELECT {pcol} FROM {p} WHERE {pcol} IS NOT NULL)" for c, col, p, pcol in foreign_keys())
+
+
+def _column_checks_sql() -> list[str]:
+    parts = []
+    for t in LOAD_ORDER:
+        cols = list(t.columns)
+        for c in cols:
+            checks = []
+            if c.required:
+                checks.append(("null", f"{c.name} IS NULL"))
+            if c.max_len:
+                checks.append(("too_long", f"length({c.name}) > {c.max_len}"))
+            if c.name == "State":
+                checks.append(("bad_state", f"NOT regexp_matches({c.name}, '^[A-Z]{{2}}$')"))
+            if t.name == "claims" and c.name == "ClaimStatus":
+                statuses = ", ".join(f"'{s}'" for s in rules.STATUS_CODES)
+                checks.append(("bad_status", f"{c.name} NOT IN ({statuses})"))
+            for problem, cond in checks:
+                parts.append(f"SELECT '{t.name}' AS TableName, '{c.name}' AS ColumnName, '{problem}' AS Problem, "
+                             f"count(*) FILTER (WHERE {cond}) AS Violations FROM {t.name}")
+    return parts
+
+
+# Column problems in DuckDB SQL over the raw tables, as a test.
+CHECK_COLUMNS_SQL = "SELECT * FROM (" + " UNION ALL ".join(_column_checks_sql()) + ") WHERE Violations > 0"
+
+QUARANTINE_INVALID_CLAIMS_SQL = f"""
+WITH c AS {sql.CURRENT_CLAIMS},
+r AS (
+  SELECT ClaimKey, 'bad_status' AS Reason FROM c
+  WHERE ClaimStatus IS NULL OR ClaimStatus NOT IN ('Paid', 'Partial Pay', 'Denied', 'Pending', '277CA Rejected',
+                                                  '999 Rejected')
+  UNION ALL
+  SELECT ClaimKey, 'code_mismatch' FROM c WHERE ClaimStatus IN ('Paid', 'Partial Pay', 'Denied', 'Pending',
+                                                                 '277CA Rejected', '999 Rejected')
+    AND ClaimStatusCode IS DISTINCT FROM CASE ClaimStatus WHEN 'Paid' THEN '1' WHEN 'Partial Pay' THEN '2'
+        WHEN 'Denied' THEN '4' WHEN 'Pending' THEN '19' WHEN '277CA Rejected' THEN 'A7' ELSE 'R' END
+  UNION ALL
+  SELECT ClaimKey, 'missing_patient' FROM c WHERE PatientKey NOT IN (SELECT PatientKey FROM patients)
+  UNION ALL
+  SELECT ClaimKey, 'missing_provider' FROM c WHERE ProviderKey NOT IN (SELECT ProviderKey FROM providers)
+  UNION ALL
+  SELECT ClaimKey, 'missing_payer' FROM c WHERE PayerKey NOT IN (SELECT PayerKey FROM payers)
+  UNION ALL
+  SELECT ClaimKey, 'null_amount' FROM c WHERE TotalBilledAmount IS NULL OR TotalAllowedAmount IS NULL)
+SELECT * FROM r
+"""
+
+DATA_QUALITY_GATE_SQL = f"""
+WITH u AS ({CHECK_UNIQUE_SQL}), f AS ({CHECK_FOREIGN_KEYS_SQL}), c AS ({CHECK_COLUMNS_SQL}),
+t AS ({RECONCILE_CLAIM_TOTALS_SQL}),
+s AS (SELECT 'unique' AS CheckName, TableName, sum(Occurrences) AS Findings FROM u GROUP BY 2
+      UNION ALL SELECT 'foreign_key', ChildTable, sum(OrphanRows) FROM f GROUP BY 2
+      UNION ALL SELECT 'columns', TableName, sum(Violations) FROM c GROUP BY 2
+      UNION ALL SELECT 'claim_totals', 'claims', count(*) FROM t)
+SELECT CheckName, TableName, CAST(Findings AS BIGINT) AS Findings, false AS Passed FROM s WHERE Findings > 0
+"""

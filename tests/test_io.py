@@ -6,6 +6,8 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from revcycle import jobs
@@ -13,6 +15,7 @@ from revcycle.operators.conform import conform_table
 from revcycle.plans import warehouse
 from revcycle.sources import csv, jdbc
 from revcycle.sources.tables import Tables
+from tests.conftest import assert_same, duck
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):
@@ -93,3 +96,13 @@ def test_jdbc_export_is_complete(spark, sf001):
     back = jdbc.read_jdbc(spark, url, "T1", props).collect()
     assert sorted((r.K if hasattr(r, "K") else r.k) for r in back) == [1, 2]
     assert {(r.CODE if hasattr(r, "CODE") else r.code) for r in back} == {"00192"}
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("export_warehouse_csv", warehouse.EXPORT_WAREHOUSE_CSV_SQL),
+    ("clustered_fact_layout", warehouse.CLUSTERED_FACT_LAYOUT_SQL),
+    ("warehouse_jdbc_export", warehouse.WAREHOUSE_JDBC_EXPORT_SQL),
+    ("load_warehouse", warehouse.LOAD_WAREHOUSE_SQL),
+], ids=["export", "clustered", "jdbc", "load"])
+def test_loading_jobs_match_sql(spark, odd, name, sql):
+    assert_same(getattr(jobs, name)(spark, odd), duck(odd), sql)

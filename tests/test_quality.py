@@ -17,6 +17,9 @@ CASES = [
     ("reconcile_claim_totals", quality.RECONCILE_CLAIM_TOTALS_SQL),
     ("check_unique", quality.CHECK_UNIQUE_SQL),
     ("check_foreign_keys", quality.CHECK_FOREIGN_KEYS_SQL),
+    ("check_columns", quality.CHECK_COLUMNS_SQL),
+    ("quarantine_invalid_claims", quality.QUARANTINE_INVALID_CLAIMS_SQL),
+    ("data_quality_gate", quality.DATA_QUALITY_GATE_SQL),
 ]
 
 
