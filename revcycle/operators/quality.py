@@ -36,23 +36,27 @@ def unique_columns() -> list[tuple[str, str]]:
 
 
 def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per checked column and value occurring on more than one row (rows as given); NULLs skipped."""
-    parts = []
+    """One row per checked column and value occurring on more than one row (rows as given); NULLs skipped.
+
+    Each table is read once: its checked columns are unpivoted to (column, value as text) and all tables are
+    counted in one aggregate, which combines repeats map-side before the shuffle."""
+    per_table: dict[str, list[str]] = {}
     for table, column in unique_columns():
-        if table not in tables:
-            continue
-        df = tables[table]
-        parts.append(df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-                     .filter("n > 1")
-                     .select(F.lit(table).alias("TableName"), F.lit(column).alias("ColumnName"),
-                             F.col(column).cast("string").alias("Value"), F.col("n").alias("Occurrences")))
-    if not parts:
+        if table in tables:
+            per_table.setdefault(table, []).append(column)
+    if not per_table:
         return literal_table(_spark(tables), [], "TableName string, ColumnName string, Value string, "
-                                                  "Occurrences bigint")
-    out = parts[0]
+                                                 "Occurrences bigint")
+    parts = []
+    for table, columns in per_table.items():
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("ColumnName"), F.col(c).cast("string").alias("Value"))
+                                    for c in columns])).alias("p")
+        parts.append(tables[table].select(pairs).select(F.lit(table).alias("TableName"), "p.*"))
+    values = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        values = values.unionByName(p)
+    return (values.filter(F.col("Value").isNotNull()).groupBy("TableName", "ColumnName", "Value")
+            .agg(F.count(F.lit(1)).alias("Occurrences")).filter("Occurrences > 1"))
 
 
 def foreign_keys() -> list[tuple[str, str, str, str]]:

@@ -115,3 +115,21 @@ def test_reports_are_ordered(spark, sf001):
     assert counts == sorted(counts, reverse=True)
     months = [(r.Year, r.Month) for r in jobs.monthly_claim_volume(spark, sf001).collect()]
     assert months == sorted(months)
+
+
+def test_measures_slice_by_any_attribute_with_a_filter(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from revcycle.plans import measures
+    from revcycle.sources.tables import Tables
+    t = Tables(spark, sf001)
+    got = {r.PayerType: (r.TotalBilled, r.CollectionRate) for r in measures.measure_collections(
+        t.claims, t.payers, t.calendar_days, by=["PayerType"], where=F.col("Year") == 2025).collect()}
+    exp = dict((k, (b, r)) for k, b, r in duck(sf001).execute(
+        "SELECT p.PayerType, sum(c.TotalBilledAmount), sum(c.TotalPaidAmount)::DOUBLE / sum(c.TotalBilledAmount)::DOUBLE "
+        "FROM (SELECT * FROM claims QUALIFY row_number() OVER (PARTITION BY ClaimKey ORDER BY CreatedAt DESC) = 1) c "
+        "LEFT JOIN payers p ON c.PayerKey = p.PayerKey JOIN calendar_days d ON c.ServiceDateKey = d.DateKey "
+        "WHERE d.Year = 2025 GROUP BY 1").fetchall())
+    assert set(got) == set(exp)
+    for k in got:
+        assert got[k][0] == exp[k][0] and abs(got[k][1] - exp[k][1]) < 1e-9
