@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,21 +140,26 @@ def _report(name: str, t: Mapping[str, DataFrame]) -> DataFrame:
     return calls[name]()
 
 
-def nightly_report_refresh(spark: SparkSession, tables: Mapping[str, DataFrame], out: str) -> DataFrame:
+def nightly_report_refresh(spark: SparkSession, tables: Mapping[str, DataFrame], out: str,
+                           buckets: int | None = None) -> DataFrame:
     """Recompute the thirteen standard reports (the last is the KPI snapshot) and store each under
     ``out/<report>``; return one row per report with its rows and the refresh time.
 
-    The claims and payments columns the reports read are first written once, as tables in the shared folder,
-    so every report scans that compact copy instead of re-reading and re-deduplicating the raw facts."""
+    The claims and payments columns the reports read are first written once, as tables bucketed and sorted by
+    ``ClaimKey`` in the output folder: every report then scans that compact copy, and the per-claim window,
+    the per-payment de-duplication and the claim-payment joins reuse the bucketing instead of shuffling."""
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     claims_cols = ["ClaimKey", "CreatedAt", "PayerKey", "ProviderKey", "ServiceDateKey", "ClaimStatus",
                    "TotalBilledAmount", "TotalAllowedAmount", "TotalPaidAmount", "PatientResponsibility"]
     pay_cols = ["PaymentKey", "ClaimKey", "PaidAmount", "BilledAmount", "DenialCategory", "CARC", "DaysToPayment"]
+    run = uuid.uuid4().hex[:12]
     staged = dict(tables)
-    claims_path, pay_path = os.path.join(out, "_current_claims"), os.path.join(out, "_payments")
-    current_claims(tables["claims"].select(*claims_cols)).write.mode("overwrite").parquet(claims_path)
-    once_per_key(tables["payments"].select(*pay_cols), "PaymentKey").write.mode("overwrite").parquet(pay_path)
-    staged["claims"] = spark.read.parquet(claims_path)
-    staged["payments"] = spark.read.parquet(pay_path)
+    for name, df in (("claims", current_claims(tables["claims"].select(*claims_cols))),
+                     ("payments", once_per_key(tables["payments"].select(*pay_cols), "PaymentKey"))):
+        table = f"refresh_{run}_{name}"
+        (df.write.mode("overwrite").option("path", os.path.join(out, f"_{name}")).bucketBy(n, "ClaimKey")
+         .sortBy("ClaimKey").saveAsTable(table))
+        staged[name] = spark.table(table)
     rows = []
     for name in STANDARD_REPORTS:
         rows.append((name, _write(_report(name, staged), os.path.join(out, name), name)))

@@ -106,3 +106,17 @@ def test_jdbc_export_is_complete(spark, sf001):
 ], ids=["export", "clustered", "jdbc", "load"])
 def test_loading_jobs_match_sql(spark, odd, name, sql):
     assert_same(getattr(jobs, name)(spark, odd), duck(odd), sql)
+
+
+def test_nightly_refresh_stores_the_reports(spark, odd):
+    from revcycle.plans import claim_build, reports
+    t = Tables(spark, odd)
+    out = tempfile.mkdtemp(prefix="revcycle-refresh-")
+    summary = {r.ReportName: r.Rows for r in claim_build.nightly_report_refresh(spark, t.all(), out, buckets=4).collect()}
+    assert set(summary) == set(claim_build.STANDARD_REPORTS)
+    for name, direct in (("claims_by_status", reports.claims_by_status(t.claims)),
+                         ("days_to_payment_by_payer", reports.days_to_payment_by_payer(t.payments, t.claims, t.payers)),
+                         ("kpi_summary", reports.kpi_summary(t.claims, t.payments))):
+        stored = spark.read.parquet(f"{out}/{name}")
+        assert sorted(stored.collect()) == sorted(direct.collect())
+        assert summary[name] == stored.count()
