@@ -15,7 +15,7 @@ from revcycle.operators.conform import conform_table
 from revcycle.plans import warehouse
 from revcycle.sources import csv, jdbc
 from revcycle.sources.tables import Tables
-from tests.conftest import assert_same, duck
+from tests.conftest import assert_same, duck, rowset
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):
@@ -118,5 +118,5 @@ def test_nightly_refresh_stores_the_reports(spark, odd):
                          ("days_to_payment_by_payer", reports.days_to_payment_by_payer(t.payments, t.claims, t.payers)),
                          ("kpi_summary", reports.kpi_summary(t.claims, t.payments))):
         stored = spark.read.parquet(f"{out}/{name}")
-        assert sorted(stored.collect()) == sorted(direct.collect())
+        assert rowset(stored.collect()) == rowset(direct.collect())
         assert summary[name] == stored.count()
