@@ -120,3 +120,31 @@ def test_nightly_refresh_stores_the_reports(spark, odd):
         stored = spark.read.parquet(f"{out}/{name}")
         assert rowset(stored.collect()) == rowset(direct.collect())
         assert summary[name] == stored.count()
+
+
+def test_load_buckets_facts_by_claim(spark, sf001):
+    from pyspark.sql import functions as F
+    t = Tables(spark, sf001)
+    # A clean slice built from the tables: dimensions as they are, claims and payments without dirty rows.
+    tables = {n: t.get(n) for n in ("payers", "locations", "calendar_days", "procedure_codes", "diagnosis_codes")}
+    root = tempfile.mkdtemp(prefix="revcycle-wh-")
+    cur = t.claims.dropDuplicates(["ClaimKey"]).filter(F.col("ClaimStatus").isNotNull())
+    tables["claims"] = cur.filter("PayerKey IS NOT NULL").join(t.payers.select("PayerKey"), "PayerKey", "left_semi") \
+        .join(t.calendar_days.select(F.col("DateKey").alias("ServiceDateKey")), "ServiceDateKey", "left_semi") \
+        .join(t.calendar_days.select(F.col("DateKey").alias("SubmissionDateKey")), "SubmissionDateKey", "left_semi") \
+        .join(t.locations.select("LocationKey"), "LocationKey", "left_semi") \
+        .withColumn("ClaimID", F.format_string("CLM%08d", "ClaimKey"))
+    tables["patients"] = t.patients
+    tables["providers"] = t.providers.dropDuplicates(["ProviderNPI"])
+    tables["claims"] = tables["claims"].join(tables["patients"].select("PatientKey"), "PatientKey", "left_semi") \
+        .join(tables["providers"].select("ProviderKey"), "ProviderKey", "left_semi")
+    out = {r.TableName: (r.RowsWritten, r.Violations) for r in warehouse.load_warehouse(spark, tables, root, 4).collect()}
+    assert all(v == 0 for _, v in out.values()), out
+    assert out["claims"][0] == tables["claims"].count()
+    plan = spark.table("fact.Claims").groupBy("ClaimKey").count()
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        plan.explain()
+    assert "Exchange hashpartitioning" not in buf.getvalue()
