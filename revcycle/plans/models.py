@@ -83,7 +83,7 @@ def denial_risk_model(claims: DataFrame, claim_lines: DataFrame, providers: Data
 
 def payer_denial_share_baseline(claims: DataFrame, payers: DataFrame, train_before: int = TRAIN_BEFORE
                                 ) -> DataFrame:
-    """The reference score: each holdout claim scored by its payer's denial share in training."""
+    """The baseline score: each holdout claim scored by its payer's denial share in training."""
     cur = current(claims, "PayerKey", "ClaimStatus", "SubmissionDateKey").filter(
         F.col("ClaimStatus").isin(*rules.SETTLED_STATUSES))
     share = cur.filter(F.col("SubmissionDateKey") < train_before).groupBy("PayerKey").agg(

@@ -14,7 +14,7 @@ def build_session(master: str | None = None, app_name: str = "revcycle", shuffle
     """A session with the settings the jobs are written for: adaptive execution (runtime coalescing, skew-join
     splitting and broadcast conversion, aiming at 128 MB shuffle partitions), input splits of at most 256 MB,
     RocksDB-backed streaming state (state larger than memory spills to local disk and is checkpointed to the
-    shared folder), UTC time and no web UI. Settings passed in ``extra_conf`` win."""
+    shared folder), cleanup of checkpoint files once nothing references them, UTC time and no web UI. Settings passed in ``extra_conf`` win."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -29,6 +29,7 @@ def build_session(master: str | None = None, app_name: str = "revcycle", shuffle
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
