@@ -98,10 +98,11 @@ def weighted_pick(u: str | Column, labels: Sequence, weights: Sequence[int]) ->
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Hint a broadcast only after checking that the side really is small.
 
-    Counting at most ``max_rows + 1`` rows is a short job that stops early on a large input. Above the bound
-    the frame is returned unhinted and Spark's own planner (and adaptive execution) choose a shuffle join.
+    The check takes at most ``max_rows + 1`` one-column rows: a single-stage job that scans partitions only
+    until it has seen enough, so it stops early on a large input. Above the bound the frame is returned
+    unhinted and Spark's own planner (and adaptive execution) choose a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if len(df.select(F.lit(1).alias("_one")).take(max_rows + 1)) <= max_rows:
         return F.broadcast(df)
     return df
 
