@@ -4,7 +4,6 @@ dimension joins."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from revcycle.functions import bounded_broadcast, current_claims
 
