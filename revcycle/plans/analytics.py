@@ -39,19 +39,21 @@ def payer_scorecard(claims: DataFrame, payments: DataFrame, acknowledgments: Dat
                     payers: DataFrame) -> DataFrame:
     """One row per payer: volume, collections, denial percentage, first-pass rate and payment speed.
 
-    Each fact is aggregated to the payer separately and the three small results are joined to the payer list,
-    so no fact row is ever multiplied by another fact's rows."""
+    Payments and acknowledgments are first reduced to one row per claim, so joining them to the current claims
+    is one-to-one and never multiplies a fact's rows; all three then aggregate to the payer in one pass over a
+    single shuffle of the claims."""
     cur = current(claims, "PayerKey", "ClaimStatus", "TotalBilledAmount", "TotalPaidAmount")
-    c = cur.groupBy("PayerKey").agg(
+    pay = by_claim(payments, "PaymentKey", "DaysToPayment").groupBy("ClaimKey").agg(
+        F.sum("DaysToPayment").alias("_days"), F.count("DaysToPayment").alias("_days_n"))
+    ack = by_claim(acknowledgments, "AcknowledgmentKey", "Status").groupBy("ClaimKey").agg(
+        F.count(F.lit(1)).alias("_acks"), F.count_if(F.col("Status") == "Accepted").alias("_accepted"))
+    per_payer = cur.join(pay, "ClaimKey", "left").join(ack, "ClaimKey", "left").groupBy("PayerKey").agg(
         F.count(F.lit(1)).alias("Claims"), F.sum("TotalBilledAmount").alias("_billed"),
-        F.sum("TotalPaidAmount").alias("_paid"), F.count_if(F.col("ClaimStatus") == DENIED).alias("_denied"))
-    keys = cur.select("ClaimKey", "PayerKey")
-    p = (by_claim(payments, "PaymentKey", "DaysToPayment").join(keys, "ClaimKey").groupBy("PayerKey")
-         .agg(F.avg(F.col("DaysToPayment").cast("double")).alias("AvgDaysToPayment")))
-    a = (by_claim(acknowledgments, "AcknowledgmentKey", "Status").join(keys, "ClaimKey").groupBy("PayerKey")
-         .agg(F.count(F.lit(1)).alias("_acks"), F.count_if(F.col("Status") == "Accepted").alias("_accepted")))
+        F.sum("TotalPaidAmount").alias("_paid"), F.count_if(F.col("ClaimStatus") == DENIED).alias("_denied"),
+        F.sum("_days").alias("_days"), F.sum("_days_n").alias("_days_n"),
+        F.sum("_acks").alias("_acks"), F.sum("_accepted").alias("_accepted"))
     base = payers.select("PayerKey", "PayerName", "PayerCategory")
-    x = base.join(c, "PayerKey", "left").join(p, "PayerKey", "left").join(a, "PayerKey", "left")
+    x = base.join(per_payer, "PayerKey", "left")
     return x.select(
         "PayerKey", "PayerName", "PayerCategory",
         F.coalesce(F.col("Claims"), F.lit(0)).cast("bigint").alias("Claims"),
@@ -59,7 +61,7 @@ def payer_scorecard(claims: DataFrame, payments: DataFrame, acknowledgments: Dat
         ratio("_paid", "_billed").alias("CollectionRate"),
         _pct("_denied", "Claims").alias("DenialPct"),
         ratio("_accepted", "_acks").alias("FirstPassRate"),
-        "AvgDaysToPayment")
+        ratio("_days", "_days_n").alias("AvgDaysToPayment"))
 
 
 PAYER_SCORECARD_SQL = f"""
@@ -396,24 +398,22 @@ def claim_payment_reconciliation(claims: DataFrame, payments: DataFrame) -> Data
     """Every mismatch between remittances and claims: a settled claim without payment, a payment without a
     claim, a payment for a claim in another status, and a paid amount that differs from the claim's.
 
-    Payments are classified in one pass after a co-partitioned left join to the current claims; missing
-    payments come from the anti-join in the other direction."""
-    cur = current(claims, "ClaimStatus", "TotalPaidAmount")
+    One full outer join of the current claims with the payments (both on ``ClaimKey``) is classified in a
+    single pass; each issue then keeps the least payment key per claim."""
+    cur = current(claims, "ClaimStatus", "TotalPaidAmount").withColumn("_claim", F.lit(True))
     pay = by_claim(payments, "PaymentKey", "PaidAmount")
-    x = pay.join(cur.withColumn("_has_claim", F.lit(True)), "ClaimKey", "left")
+    x = cur.join(pay, "ClaimKey", "full_outer")
+    has_claim = F.col("_claim").isNotNull()
+    has_payment = F.col("PaymentKey").isNotNull()
     settled = F.coalesce(F.col("ClaimStatus").isin(*rules.SETTLED_STATUSES), F.lit(False))
     issues = F.array_compact(F.array(
-        F.when(F.col("_has_claim").isNull(), F.lit("payment_without_claim")),
-        F.when(F.col("_has_claim").isNotNull() & ~settled, F.lit("unexpected_payment")),
-        F.when(settled & F.coalesce(F.col("PaidAmount") != F.col("TotalPaidAmount"), F.lit(False)),
-               F.lit("amount_mismatch"))))
-    flagged = x.select("ClaimKey", "PaymentKey", F.explode(issues).alias("Issue")).groupBy("Issue", "ClaimKey").agg(
-        F.min("PaymentKey").alias("PaymentKey"))
-    missing = (cur.filter(F.col("ClaimStatus").isin(*rules.SETTLED_STATUSES))
-               .join(pay.select("ClaimKey"), "ClaimKey", "left_anti")
-               .select(F.lit("missing_payment").alias("Issue"), "ClaimKey",
-                       F.lit(None).cast("bigint").alias("PaymentKey")))
-    return flagged.select("Issue", "ClaimKey", "PaymentKey").unionByName(missing)
+        F.when(has_claim & ~has_payment & settled, F.lit("missing_payment")),
+        F.when(~has_claim & has_payment, F.lit("payment_without_claim")),
+        F.when(has_claim & has_payment & ~settled, F.lit("unexpected_payment")),
+        F.when(has_claim & has_payment & settled
+               & F.coalesce(F.col("PaidAmount") != F.col("TotalPaidAmount"), F.lit(False)), F.lit("amount_mismatch"))))
+    return (x.select("ClaimKey", "PaymentKey", F.explode(issues).alias("Issue"))
+            .groupBy("Issue", "ClaimKey").agg(F.min("PaymentKey").alias("PaymentKey")))
 
 
 CLAIM_PAYMENT_RECONCILIATION_SQL = f"""
