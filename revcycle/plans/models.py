@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from revcycle import rules
 from revcycle.functions import key_to_date
 from revcycle.plans.common import by_claim, current, dim
+from revcycle.session import checkpoint_root
 
 TRAIN_BEFORE = 20250701
 
@@ -64,7 +65,10 @@ def denial_risk_model(claims: DataFrame, claim_lines: DataFrame, providers: Data
     Categorical payer, payer type and specialty are one-hot encoded (unseen values are kept as their own
     slot); numeric features are prior authorization, log billed, line counts by category and submission lag.
     Training is distributed (MLlib aggregates gradients across partitions)."""
-    data = denial_features(claims, claim_lines, providers, payers, procedure_codes)
+    # Fitting makes several passes (indexers, encoder, optimizer iterations); the feature table is
+    # materialized once in the shared checkpoint folder so no pass recomputes the joins.
+    checkpoint_root(claims.sparkSession)
+    data = denial_features(claims, claim_lines, providers, payers, procedure_codes).checkpoint(eager=True)
     train = data.filter(F.col("SubmissionDateKey") < train_before)
     holdout = data.filter(F.col("SubmissionDateKey") >= train_before)
     cats = ["payer", "payer_type", "specialty"]
@@ -104,7 +108,8 @@ def days_to_payment_model(payments: DataFrame, claims: DataFrame, payers: DataFr
     pay = by_claim(payments, "PaymentKey", "DaysToPayment").filter(F.col("DaysToPayment").isNotNull())
     cur = current(claims, "PayerKey", "SubmissionDateKey")
     types = dim(payers, "PayerKey", "PayerType")
-    x = pay.join(cur, "ClaimKey").join(types, "PayerKey", "left")
+    checkpoint_root(payments.sparkSession)
+    x = pay.join(cur, "ClaimKey").join(types, "PayerKey", "left").checkpoint(eager=True)
     train = x.filter(F.col("SubmissionDateKey") < train_before)
     holdout = x.filter(F.col("SubmissionDateKey") >= train_before)
     by_payer = train.groupBy("PayerKey").agg(F.percentile("DaysToPayment", 0.5).alias("_m_payer"))
