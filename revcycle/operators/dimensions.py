@@ -90,6 +90,16 @@ def patient_payer_assignment(patients: DataFrame, payers: DataFrame, mix=rules.P
     return kept.unionByName(filled)
 
 
+def patient_dimension(patients: DataFrame, payers: DataFrame, mix=rules.PAYER_MIX) -> DataFrame:
+    """The patient dimension with every missing primary payer filled from the standard mix (all other columns
+    unchanged). The assignment is keyed by ``PatientKey``, so it joins back one to one."""
+    assigned = patient_payer_assignment(patients, payers, mix).select(
+        "PatientKey", F.col("PrimaryPayerKey").alias("_assigned"))
+    return patients.join(assigned, "PatientKey", "left").withColumn(
+        "PrimaryPayerKey", F.coalesce(F.col("PrimaryPayerKey"), F.col("_assigned"))).drop("_assigned").select(
+        *patients.columns)
+
+
 def business_ids(claims: DataFrame) -> DataFrame:
     """Expected claim ID ('CLM' + key zero-padded to at least 8 digits, never truncated) per current claim and
     whether the stored ID agrees."""

@@ -42,6 +42,12 @@ def dense_keys(df: DataFrame, order_by: Sequence[str | Column], name: str,
     return out.withColumn(name, (F.col("_offset") + position + 1).cast("bigint")).drop("_mid", "_pid", "_offset")
 
 
+def surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str | Column]) -> DataFrame:
+    """Number the rows of ``df`` 1..n as column ``key`` in the order ``order_by`` (which should be unique);
+    used to key dimensions from their catalogs and child facts from their claims."""
+    return dense_keys(df, order_by, key)
+
+
 def weight_intervals(weights: DataFrame, label: str, weight: str, by: Sequence[str] = (),
                      order: str | None = None) -> DataFrame:
     """Lay weights out as consecutive intervals ``[lo, hi)`` from 0, per group ``by``, in ``order``.

@@ -42,3 +42,22 @@ def test_operator_matches_sql(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_operator_matches_sql_on_dirty_tables(spark, odd, name, sql):
     assert_same(getattr(jobs, name)(spark, odd), duck(odd), sql)
+
+
+def test_patient_dimension_fills_only_missing_payers(spark, odd):
+    from revcycle.operators.dimensions import patient_dimension
+    from revcycle.sources.tables import Tables
+    t = Tables(spark, odd)
+    out = patient_dimension(t.patients, t.payers)
+    assert out.columns == t.patients.columns and out.count() == t.patients.count()
+    assert out.filter("PrimaryPayerKey IS NULL").count() == 0
+    kept = t.patients.filter("PrimaryPayerKey IS NOT NULL").join(out.select("PatientKey", "PrimaryPayerKey"),
+                                                                  ["PatientKey", "PrimaryPayerKey"], "left_anti")
+    assert kept.count() == 0
+
+
+def test_surrogate_keys_number_in_order(spark):
+    from revcycle.operators.keys import surrogate_keys
+    df = spark.createDataFrame([(c,) for c in ["Laboratory", "E&M", "Cardiology"]], "Category string")
+    got = sorted((r.Category, r.CategoryKey) for r in surrogate_keys(df, "CategoryKey", ["Category"]).collect())
+    assert got == [("Cardiology", 1), ("E&M", 2), ("Laboratory", 3)]
