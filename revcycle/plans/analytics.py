@@ -398,22 +398,26 @@ def claim_payment_reconciliation(claims: DataFrame, payments: DataFrame) -> Data
     """Every mismatch between remittances and claims: a settled claim without payment, a payment without a
     claim, a payment for a claim in another status, and a paid amount that differs from the claim's.
 
-    One full outer join of the current claims with the payments (both on ``ClaimKey``) is classified in a
-    single pass; each issue then keeps the least payment key per claim."""
-    cur = current(claims, "ClaimStatus", "TotalPaidAmount").withColumn("_claim", F.lit(True))
+    Payments are classified after a left join to the current claims, so if one claim key carried a large share
+    of the payments, adaptive execution could split that side of the join; settled claims without payment come
+    from an anti-join against the distinct claim keys of the payments, which aggregate map-side first."""
+    cur = current(claims, "ClaimStatus", "TotalPaidAmount")
     pay = by_claim(payments, "PaymentKey", "PaidAmount")
-    x = cur.join(pay, "ClaimKey", "full_outer")
+    x = pay.join(cur.withColumn("_claim", F.lit(True)), "ClaimKey", "left")
     has_claim = F.col("_claim").isNotNull()
-    has_payment = F.col("PaymentKey").isNotNull()
     settled = F.coalesce(F.col("ClaimStatus").isin(*rules.SETTLED_STATUSES), F.lit(False))
     issues = F.array_compact(F.array(
-        F.when(has_claim & ~has_payment & settled, F.lit("missing_payment")),
-        F.when(~has_claim & has_payment, F.lit("payment_without_claim")),
-        F.when(has_claim & has_payment & ~settled, F.lit("unexpected_payment")),
-        F.when(has_claim & has_payment & settled
-               & F.coalesce(F.col("PaidAmount") != F.col("TotalPaidAmount"), F.lit(False)), F.lit("amount_mismatch"))))
-    return (x.select("ClaimKey", "PaymentKey", F.explode(issues).alias("Issue"))
-            .groupBy("Issue", "ClaimKey").agg(F.min("PaymentKey").alias("PaymentKey")))
+        F.when(~has_claim, F.lit("payment_without_claim")),
+        F.when(has_claim & ~settled, F.lit("unexpected_payment")),
+        F.when(settled & F.coalesce(F.col("PaidAmount") != F.col("TotalPaidAmount"), F.lit(False)),
+               F.lit("amount_mismatch"))))
+    flagged = x.select("ClaimKey", "PaymentKey", F.explode(issues).alias("Issue")).groupBy("Issue", "ClaimKey").agg(
+        F.min("PaymentKey").alias("PaymentKey"))
+    paid_keys = payments.select("ClaimKey").distinct()
+    missing = (cur.filter(F.col("ClaimStatus").isin(*rules.SETTLED_STATUSES)).join(paid_keys, "ClaimKey", "left_anti")
+               .select(F.lit("missing_payment").alias("Issue"), "ClaimKey",
+                       F.lit(None).cast("bigint").alias("PaymentKey")))
+    return flagged.select("Issue", "ClaimKey", "PaymentKey").unionByName(missing)
 
 
 CLAIM_PAYMENT_RECONCILIATION_SQL = f"""
