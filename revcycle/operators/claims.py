@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcycle import rules
@@ -130,32 +130,48 @@ def expand_claim_lines(claims: DataFrame, providers: DataFrame, line_count: Colu
         "ClaimKey", F.col("LineNumber").cast("tinyint").alias("LineNumber"), "ServiceDateKey", "Specialty")
 
 
+_ALL = "(all)"
+
+
+def _ranked_choices(bridge: DataFrame, catalog: DataFrame, code: str) -> tuple[DataFrame, DataFrame]:
+    """Codes numbered 1..n within each specialty's list, plus the whole catalog numbered under the key
+    ``(all)``; and the list size per key. Both are bounded by the code catalogs and broadcast."""
+    spec = bridge.select(F.col("Specialty").alias("_list"), code)
+    every = catalog.select(F.lit(_ALL).alias("_list"), code)
+    lists = spec.unionByName(every).distinct()
+    ranked = lists.withColumn("_rank", F.row_number().over(Window.partitionBy("_list").orderBy(code)))
+    sizes = lists.groupBy("_list").agg(F.count(F.lit(1)).alias("_size"))
+    return bounded_broadcast(ranked), bounded_broadcast(sizes)
+
+
+def _pick_code(lines: DataFrame, bridge: DataFrame, catalog: DataFrame, code: str, salt: str,
+               key: Column) -> DataFrame:
+    """Add ``code``: the entry of the line's specialty list (the whole catalog when the specialty has none)
+    at position 1 + floor(u * size), found by equi-joins on (list, position)."""
+    ranked, sizes = _ranked_choices(bridge, catalog, code)
+    has_list = bridge.select(F.col("Specialty").alias("_s")).distinct()
+    x = (lines.join(bounded_broadcast(has_list), lines["Specialty"] == F.col("_s"), "left")
+         .withColumn("_list", F.when(F.col("_s").isNotNull(), F.col("Specialty")).otherwise(F.lit(_ALL)))
+         .drop("_s")
+         .join(sizes, "_list")
+         .withColumn("_rank", (F.floor(uniform(salt, key) * F.col("_size")) + 1).cast("int")))
+    return x.join(ranked, ["_list", "_rank"]).drop("_list", "_rank", "_size")
+
+
 def code_claim_lines(lines: DataFrame, proc_bridge: DataFrame, dx_bridge: DataFrame,
                      procedure_codes: DataFrame, diagnosis_codes: DataFrame) -> DataFrame:
     """Pick a procedure and a diagnosis for each line from its specialty's lists (all codes when the specialty
     has none), units (1-3 for laboratory procedures, else 1) and two optional modifiers.
 
-    Each specialty's code list is small (bounded by the code catalogs), so lists are built once per specialty
-    and broadcast; the pick is ``element_at(list, 1 + floor(u * size))`` with a per-line uniform."""
+    Each list is numbered once (bounded by the code catalogs and broadcast); a line's pick is the position
+    1 + floor(u * size) with a per-line uniform, joined on (list, position), so no list is ever materialized
+    per line."""
     key = F.concat_ws("-", F.col("ClaimKey").cast("string"), F.col("LineNumber").cast("string"))
-    proc_lists = bounded_broadcast(proc_bridge.groupBy("Specialty").agg(
-        F.sort_array(F.collect_list("ProcedureCodeKey")).alias("_procs")))
-    dx_lists = bounded_broadcast(dx_bridge.groupBy("Specialty").agg(
-        F.sort_array(F.collect_list("DiagnosisCodeKey")).alias("_dxs")))
-    all_procs = bounded_broadcast(procedure_codes.agg(
-        F.sort_array(F.collect_list("ProcedureCodeKey")).alias("_all_procs")))
-    all_dxs = bounded_broadcast(diagnosis_codes.agg(
-        F.sort_array(F.collect_list("DiagnosisCodeKey")).alias("_all_dxs")))
+    x = _pick_code(lines, proc_bridge.select("Specialty", "ProcedureCodeKey"),
+                   procedure_codes.select("ProcedureCodeKey"), "ProcedureCodeKey", "proc", key)
+    x = _pick_code(x, dx_bridge.select("Specialty", "DiagnosisCodeKey"),
+                   diagnosis_codes.select("DiagnosisCodeKey"), "DiagnosisCodeKey", "dx", key)
     cats = bounded_broadcast(procedure_codes.select("ProcedureCodeKey", "Category"))
-    x = (lines.join(proc_lists, "Specialty", "left").join(dx_lists, "Specialty", "left")
-         .crossJoin(all_procs).crossJoin(all_dxs))
-    procs = F.coalesce(F.col("_procs"), F.col("_all_procs"))
-    dxs = F.coalesce(F.col("_dxs"), F.col("_all_dxs"))
-
-    def pick(arr, salt):
-        return F.element_at(arr, (F.floor(uniform(salt, key) * F.size(arr)) + 1).cast("int"))
-
-    x = x.withColumn("ProcedureCodeKey", pick(procs, "proc")).withColumn("DiagnosisCodeKey", pick(dxs, "dx"))
     x = x.join(cats, "ProcedureCodeKey", "left")
     lab_units = weighted_pick(uniform("units", key), [1, 2, 3], rules.LAB_UNIT_WEIGHTS)
     m1, m2 = rules.MODIFIER_SHARES

@@ -160,18 +160,19 @@ def specialty_procedures(procedure_codes: DataFrame,
 def specialty_diagnoses(providers: DataFrame, diagnosis_codes: DataFrame,
                         rule: dict[str, list[str]] = rules.SPECIALTY_DIAGNOSIS_CATEGORIES) -> DataFrame:
     """Specialty to the diagnosis codes of its categories. A specialty with no matching diagnosis, including one
-    absent from the rules, may use every diagnosis: it is given every diagnosis category, and the bridge is
-    then one equi-join on the category."""
+    absent from the rules, may use every diagnosis: it is pointed at a list holding the whole catalog, and the
+    bridge is one equi-join from specialties to lists."""
     spark = providers.sparkSession
     specs = providers.select("Specialty").distinct()
     dx = diagnosis_codes.select("DiagnosisCodeKey", "Category")
-    dx_cats = bounded_broadcast(dx.select("Category").distinct())
-    ruled = specs.join(F.broadcast(_rule_table(spark, rule)), "Specialty")
-    matched = ruled.join(dx_cats, "Category", "left_semi")
-    unmatched = specs.join(matched.select("Specialty").distinct(), "Specialty", "left_anti")
-    fallback = unmatched.join(dx_cats, how="cross")
-    spec_cats = matched.select("Specialty", "Category").unionByName(fallback.select("Specialty", "Category"))
-    return spec_cats.join(bounded_broadcast(dx), "Category").select("Specialty", "DiagnosisCodeKey")
+    matched = (specs.join(F.broadcast(_rule_table(spark, rule)), "Specialty")
+               .join(bounded_broadcast(dx), "Category").select(F.col("Specialty").alias("_list"), "DiagnosisCodeKey"))
+    everything = dx.select(F.lit("(all)").alias("_list"), "DiagnosisCodeKey")
+    lists = matched.unionByName(everything)
+    has_list = matched.select(F.col("_list").alias("_s")).distinct()
+    pointed = specs.join(has_list, specs["Specialty"] == F.col("_s"), "left").select(
+        "Specialty", F.when(F.col("_s").isNotNull(), F.col("Specialty")).otherwise(F.lit("(all)")).alias("_list"))
+    return pointed.join(lists, "_list").select("Specialty", "DiagnosisCodeKey")
 
 
 # The operators above stated in DuckDB SQL over the raw tables, as their tests.

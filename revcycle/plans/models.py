@@ -114,10 +114,9 @@ def days_to_payment_model(payments: DataFrame, claims: DataFrame, payers: DataFr
     holdout = x.filter(F.col("SubmissionDateKey") >= train_before)
     by_payer = train.groupBy("PayerKey").agg(F.percentile("DaysToPayment", 0.5).alias("_m_payer"))
     by_type = train.groupBy("PayerType").agg(F.percentile("DaysToPayment", 0.5).alias("_m_type"))
-    overall = train.agg(F.percentile("DaysToPayment", 0.5).alias("_m_all"))
-    # One row per payer or type (sized by the dimension, so adaptive execution broadcasts it at run time);
-    # the overall median is a single row by construction.
-    scored = (holdout.join(by_payer, "PayerKey", "left").join(by_type, "PayerType", "left")
-              .join(F.broadcast(overall), how="cross"))
-    return scored.select("PaymentKey", F.coalesce("_m_payer", "_m_type", "_m_all").cast("double")
-                         .alias("PredictedDays"))
+    # The overall median is one number; medians by payer and type have one row per payer or type (sized by
+    # the dimension, so adaptive execution broadcasts them at run time).
+    overall = train.agg(F.percentile("DaysToPayment", 0.5).alias("_m_all")).first()[0]
+    scored = holdout.join(by_payer, "PayerKey", "left").join(by_type, "PayerType", "left")
+    return scored.select("PaymentKey", F.coalesce("_m_payer", "_m_type", F.lit(overall).cast("double"))
+                         .cast("double").alias("PredictedDays"))

@@ -302,18 +302,23 @@ GROUP BY 1
 def kpi_summary(claims: DataFrame, payments: DataFrame) -> DataFrame:
     """One-row snapshot: claims, billed, paid, unpaid, collection rate, denials and mean days to payment.
 
-    One conditional aggregate over current claims and one over payments; the two single rows are then
-    combined, so neither fact is scanned twice."""
-    cur = current(claims, "ClaimStatus", "TotalBilledAmount", "TotalPaidAmount")
-    c = cur.agg(
-        F.count(F.lit(1)).alias("TotalClaims"),
+    Current claims and de-duplicated payments are stacked into one stream (each row tagged by its fact) and
+    summarized by a single conditional aggregate, so each fact is scanned once and no join is needed."""
+    cur = current(claims, "ClaimStatus", "TotalBilledAmount", "TotalPaidAmount").select(
+        F.lit(True).alias("_is_claim"), "ClaimStatus", "TotalBilledAmount", "TotalPaidAmount",
+        F.lit(None).cast("double").alias("_days"))
+    pay = once_per_key(payments.select("PaymentKey", "DaysToPayment"), "PaymentKey").select(
+        F.lit(False).alias("_is_claim"), F.lit(None).cast("string").alias("ClaimStatus"),
+        F.lit(None).cast("decimal(12,2)").alias("TotalBilledAmount"),
+        F.lit(None).cast("decimal(12,2)").alias("TotalPaidAmount"),
+        F.col("DaysToPayment").cast("double").alias("_days"))
+    both = cur.unionByName(pay).agg(
+        F.count_if(F.col("_is_claim")).alias("TotalClaims"),
         F.sum("TotalBilledAmount").alias("TotalBilled"),
         F.sum("TotalPaidAmount").alias("TotalPaid"),
-        F.count_if(F.col("ClaimStatus") == DENIED).alias("DeniedClaims"),
-    )
-    pay = once_per_key(payments.select("PaymentKey", "DaysToPayment"), "PaymentKey")
-    p = pay.agg(F.avg(F.col("DaysToPayment").cast("double")).alias("AvgDaysToPayment"))
-    return c.crossJoin(p).select(
+        F.count_if(F.col("_is_claim") & (F.col("ClaimStatus") == DENIED)).alias("DeniedClaims"),
+        F.avg("_days").alias("AvgDaysToPayment"))
+    return both.select(
         "TotalClaims", "TotalBilled", "TotalPaid",
         (F.col("TotalBilled") - F.col("TotalPaid")).alias("TotalUnpaid"),
         ratio("TotalPaid", "TotalBilled").alias("CollectionRate"),
