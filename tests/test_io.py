@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
@@ -148,3 +149,16 @@ def test_load_buckets_facts_by_claim(spark, sf001):
     with contextlib.redirect_stdout(buf):
         plan.explain()
     assert "Exchange hashpartitioning" not in buf.getvalue()
+
+
+def test_csv_markers_become_null_and_flags_booleans(spark):
+    folder = tempfile.mkdtemp(prefix="revcycle-csv-")
+    os.makedirs(f"{folder}/calendar_days")
+    # Invented rows in the CSV dialect the importer accepts, with NULL markers and 0/1 flags.
+    with open(f"{folder}/calendar_days/part-0.csv", "w") as fh:
+        fh.write("IsHoliday,DateKey,FullDate,Year,Quarter,Month,MonthName,Day,DayName,WeekOfYear,IsWeekend\n")
+        fh.write("1,20240101,2024-01-01,2024,1,1,January,1,Monday,1,0\n")
+        fh.write("0,NA,NaT,NaN,1,1,January,2,Tuesday,1,1\n")
+    rows = sorted(csv.read_table_csv(spark, folder, "calendar_days").collect(), key=lambda r: r.Day)
+    assert rows[0].DateKey == 20240101 and rows[0].IsHoliday is True and rows[0].IsWeekend is False
+    assert rows[1].DateKey is None and rows[1].FullDate is None and rows[1].Year is None and rows[1].IsWeekend is True
