@@ -1,4 +1,9 @@
-"""Run one job from the command line: ``python -m revcycle <job> <tables-folder> [--show N] [--out PATH]``."""
+"""Run one job from the command line.
+
+Batch jobs: ``python -m revcycle <job> <tables-folder> [--show N] [--out PATH]``.
+Streaming jobs: ``python -m revcycle <stream> <landing-folder> --target PATH --checkpoint PATH``; each run
+processes every file that has landed since the last run and stops.
+"""
 
 from __future__ import annotations
 
@@ -7,20 +12,38 @@ import sys
 
 from revcycle import jobs
 from revcycle.session import build_session
+from revcycle.streaming import incremental, monitors, versions
+
+STREAMS = {
+    "remittance_load": incremental.load_remittances,
+    "acknowledgment_load": incremental.load_acknowledgments,
+    "remittance_daily_totals": monitors.remittance_stream_daily_totals,
+    "acknowledgment_rejections": monitors.acknowledgment_rejection_stream,
+    "claim_change_feed": versions.run_status_change_feed,
+    "claim_version_upsert": versions.run_claim_version_upsert,
+}
 
 
 def main(argv: list[str] | None = None) -> int:
     names = sorted(n for n, f in vars(jobs).items() if callable(f) and not n.startswith("_")
                    and getattr(f, "__module__", "") == jobs.__name__)
     parser = argparse.ArgumentParser(prog="revcycle", description="Run a claims revenue-cycle job.")
-    parser.add_argument("job", choices=names)
-    parser.add_argument("tables", help="folder holding <table>.parquet for each raw table")
+    parser.add_argument("job", choices=names + sorted(STREAMS))
+    parser.add_argument("folder", help="tables folder (<table>.parquet each), or the landing folder of a stream")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from the environment")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
-    parser.add_argument("--out", default=None, help="also write the result as Parquet here")
+    parser.add_argument("--out", default=None, help="also write a batch result as Parquet here")
+    parser.add_argument("--target", default=None, help="table a stream writes to")
+    parser.add_argument("--checkpoint", default=None, help="checkpoint folder of a stream (shared storage)")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    df = getattr(jobs, args.job)(spark, args.tables)
+    if args.job in STREAMS:
+        if not (args.target and args.checkpoint):
+            parser.error("streaming jobs need --target and --checkpoint")
+        STREAMS[args.job](spark, args.folder, args.target, args.checkpoint)
+        spark.read.parquet(args.target).show(args.show, truncate=False)
+        return 0
+    df = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     df.show(args.show, truncate=False)
