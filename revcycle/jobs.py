@@ -533,3 +533,9 @@ def payer_contract_variance(spark: SparkSession, folder: str) -> DataFrame:
     payer's type (widened by ``tolerance`` for cents rounding), with the observed ratio range."""
     t = Tables(spark, folder)
     return analytics.payer_contract_variance(t.claims, t.payers)
+
+
+def denial_trend_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly denials per payer type and denial category with the change from the previous month."""
+    t = Tables(spark, folder)
+    return analytics.denial_trend_by_category(t.payments, t.claims, t.payers)

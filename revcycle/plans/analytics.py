@@ -720,3 +720,36 @@ SELECT PayerKey, PayerType, count(*) AS Claims, count(*) FILTER (WHERE r < lo -
        min(r) AS MinAllowedRatio, max(r) AS MaxAllowedRatio
 FROM x GROUP BY 1, 2
 """
+
+
+def denial_trend_by_category(payments: DataFrame, claims: DataFrame, payers: DataFrame) -> DataFrame:
+    """Monthly denials per payer type and denial category, with the change from the previous month that had
+    denials of that kind, to spot a payer starting to deny one kind of claim.
+
+    Denied remittances (non-NULL category, once per key) reach a payer type through their current claim
+    ('unknown' when missing) and are counted per month of the payment date; the month-over-month window runs
+    over those monthly counts only."""
+    pay = by_claim(payments, "PaymentKey", "DenialCategory", "PaymentDate", "BilledAmount").filter(
+        F.col("DenialCategory").isNotNull())
+    per = (pay.join(current(claims, "PayerKey"), "ClaimKey", "left")
+           .groupBy("PayerKey", "DenialCategory", F.trunc("PaymentDate", "month").alias("Month"))
+           .agg(F.count(F.lit(1)).alias("_n"), F.sum("BilledAmount").alias("_b")))
+    g = (per.join(dim(payers, "PayerKey", "PayerType"), "PayerKey", "left")
+         .groupBy(F.coalesce("PayerType", F.lit("unknown")).alias("PayerType"), "DenialCategory", "Month")
+         .agg(F.sum("_n").cast("bigint").alias("Denials"), F.sum("_b").alias("DeniedBilled")))
+    w = Window.partitionBy("PayerType", "DenialCategory").orderBy("Month")
+    prev = F.lag("Denials").over(w)
+    return g.select("PayerType", "DenialCategory", "Month", "Denials", "DeniedBilled",
+                    prev.alias("PreviousDenials"), (F.col("Denials") - prev).alias("Change"))
+
+
+DENIAL_TREND_BY_CATEGORY_SQL = f"""
+WITH g AS (
+  SELECT coalesce(py.PayerType, 'unknown') AS PayerType, p.DenialCategory,
+         date_trunc('month', p.PaymentDate)::DATE AS Month, count(*) AS Denials, sum(p.BilledAmount) AS DeniedBilled
+  FROM {_PAY} p LEFT JOIN {_CUR} c ON p.ClaimKey = c.ClaimKey LEFT JOIN payers py ON c.PayerKey = py.PayerKey
+  WHERE p.DenialCategory IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, lag(Denials) OVER (PARTITION BY PayerType, DenialCategory ORDER BY Month) AS PreviousDenials,
+       Denials - lag(Denials) OVER (PARTITION BY PayerType, DenialCategory ORDER BY Month) AS Change
+FROM g
+"""

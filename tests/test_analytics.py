@@ -18,7 +18,7 @@ CASES = [(n, getattr(analytics, n.upper() + "_SQL")) for n in [
     "submission_lag_by_location", "payment_method_mix", "claim_payment_reconciliation",
     "duplicate_claim_detection", "line_allocation_drift", "days_to_payment_percentiles_by_payer",
     "claim_audit_sample", "patient_payer_coverage_gaps", "late_arrival_report", "denial_rate_by_procedure",
-    "claim_status_transitions", "clean_claim_rate", "payer_contract_variance"]]
+    "claim_status_transitions", "clean_claim_rate", "payer_contract_variance", "denial_trend_by_category"]]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
