@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from revcycle.llm.common import byte_chunks, tokenizer_path, utf8
 from revcycle.sources.tables import read_table
 
 #: Text bytes whose lattices are held at once.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
 
 # No piece runs over the start of a word, so a text's lattice is a chain of the lattices of its units: spaces, then
 # other bytes. The tokenizer's mark for a space counts as one.
@@ -98,15 +99,16 @@ class Lattices:
         onward[:, n] = 0
         chance = np.zeros(ids.shape, np.float32)
         for i in range(n - 1, -1, -1):
-            w = self.weight[ids[:, i]] + onward[:, i + 1: i + 1 + deep]
+            reach = max(len(pieces[i]), 1)
+            w = self.weight[ids[:, i, :reach]] + onward[:, i + 1: i + 1 + reach]
             top = w.max(1)
-            top[np.isinf(top)] = 0
-            w = np.exp(w - top[:, None])
-            total = w.sum(1)
-            some = total > 0
-            onward[some, i] = np.log(total[some]) + top[some]
-            chance[some, i] = w[some] / total[some, None]
-        return ids, np.cumsum(chance, axis=2)
+            top[top == -np.inf] = 0
+            sums = np.cumsum(np.exp(w - top[:, None]), axis=1)
+            total = np.maximum(sums[:, -1], np.float32(1e-30))
+            onward[:, i] = np.where(sums[:, -1] > 0, np.log(total) + top, -np.inf)
+            chance[:, i, :reach] = sums / total[:, None]
+            chance[:, i, reach:] = chance[:, i, reach - 1: reach]
+        return ids, chance
 
     def draw(self, units: np.ndarray, start: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, ...]:
         """One path through each of ``units`` from byte ``start``: pieces, their edges' probabilities, their starts,
@@ -120,48 +122,66 @@ class Lattices:
             ids, chance = self.groups[n]  # chances run up over the edges of a start
             slot, at, turn = self.slot[units[who]], start[who], 0
             while True:
-                live = at < n
-                if not live.all():
+                live = np.flatnonzero(at < n)
+                if len(live) < len(at):
                     who, slot, at = who[live], slot[live], at[live]
                 if not len(who):
                     break
                 sums = chance[slot, at]
-                edge = (sums <= (rng.random(len(who), np.float32) * sums[:, -1] * np.float32(1 - 2**-22))[:, None]).sum(1)
+                edge = (sums > (rng.random(len(who), np.float32) * sums[:, -1] * np.float32(1 - 2**-22))[:, None]).argmax(1)
                 row = np.arange(len(who))
                 parts.append((who, turn, ids[slot, at, edge], sums[row, edge] - np.where(edge, sums[row, edge - 1], 0), at))
                 count[who] += 1
                 at, turn = at + edge + 1, turn + 1
         first = np.cumsum(count) - count
-        pieces, chances, starts = np.zeros(count.sum(), np.int32), np.ones(count.sum(), np.float32), np.zeros(count.sum(), np.int64)
+        pieces, chances, starts = (np.empty(count.sum(), t) for t in (np.int32, np.float32, np.int32))
         for who, turn, i, p, at in parts:
             where = first[who] + turn
             pieces[where], chances[where], starts[where] = i, p, at
         return pieces, chances, starts, count
 
 
-def _below(location: np.ndarray | float, most: float, rng: np.random.Generator) -> np.ndarray:
-    """Gumbel variables at ``location``, each conditioned on being at most ``most``."""
-    noise = -np.log(rng.random(np.shape(location)) + 1e-300)
-    return -np.logaddexp(-most, np.log(noise) - location)
+#: Standard Gumbel noise above this has a chance under 1e-16.
+_MOST_NOISE = 37.0
+
+
+def _below(chance: np.ndarray, most: float, rng: np.random.Generator) -> np.ndarray:
+    """Gumbel variables located at the logarithms of ``chance``, each conditioned on being at most ``most``; minus
+    infinity where the chance is zero."""
+    with np.errstate(divide="ignore", over="ignore"):
+        return -np.log(np.exp(-most) + rng.standard_exponential(len(chance)) / chance)
 
 
 class _Path:
-    """A drawn segmentation with its perturbed score, and for each piece the best perturbed score among the other
-    ways to go on from its start."""
+    """A drawn segmentation with its perturbed score and, for its pieces, the best perturbed score among the other
+    ways to go on from a piece's start. These are drawn only as far along the path as the next best can lie: what
+    branches off later has the probability of everything before it against it."""
 
     def __init__(self, unit, start, piece, chance, score, rng, fork=0, taken=None):
-        self.unit, self.start, self.piece, self.chance, self.score = unit, start, piece, chance, score
+        self.unit, self.start, self.piece, self.chance, self.score, self.rng = unit, start, piece, chance, score, rng
         self.taken = taken or {}  # edges ruled out at a piece's start besides its own, with their probability
-        before = np.concatenate(([0.0], np.cumsum(np.log(chance, dtype=np.float64))))
-        self.log_prob = float(before[-1])
-        left = 1.0 - chance.astype(np.float64)
-        for at, (_, p) in self.taken.items():
-            left[at] -= p
-        with np.errstate(divide="ignore"):
-            location = before[:-1] + np.log(np.where(left > 1e-6, left, 0))
-            self.rest = _below(location, score, rng)
-        self.rest[np.isinf(location)] = -np.inf
-        self.rest[:fork] = -np.inf  # branches off the part shared with an earlier path wait there
+        self.before = np.cumsum(np.log(chance), dtype=np.float64)
+        self.log_prob = float(self.before[-1]) if len(piece) else 0.0
+        # Branches off the part shared with an earlier path wait there.
+        self.rest = np.full(fork, -np.inf)
+
+    def next_branch(self) -> tuple[float, int]:
+        """Largest perturbed score among the branches, and the piece at whose start it leaves (-inf: none is left)."""
+        while True:
+            n = len(self.rest)
+            at = int(self.rest.argmax()) if n else 0
+            best = float(self.rest[at]) if n else -np.inf
+            if n == len(self.piece) or n and best > self.before[n - 1] + _MOST_NOISE:
+                return best, at
+            more = slice(n, n + max(128, n))
+            left = 1.0 - self.chance[more].astype(np.float64)
+            for i, (_, p) in self.taken.items():
+                if n <= i < n + len(left):
+                    left[i - n] -= p
+            left[left <= 1e-6] = 0.0  # what rounding leaves of a start with one edge
+            left[1:] *= np.exp(self.before[more][:-1])
+            left[0] *= np.exp(self.before[n - 1]) if n else 1.0
+            self.rest = np.concatenate((self.rest, _below(left, self.score, self.rng)))
 
 
 def sample_segmentations(texts: list[bytes], seeds: list[int], lattices: Lattices, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
@@ -173,21 +193,22 @@ def sample_segmentations(texts: list[bytes], seeds: list[int], lattices: Lattice
     they can hold. That value is exact, which makes the best-first search return paths in their final order. The
     next value in the queue after the last sample is the threshold that the inclusion scores refer to.
     """
-    units: dict[bytes, int] = {}
-    held = [[units.setdefault(u, len(units)) for u in _UNIT.findall(b" " + t.replace(_MARK, b" "))] if t else [] for t in texts]
-    lattices.compile(list(units))
-    rngs = [np.random.default_rng(s) for s in seeds]
-    flat = np.fromiter((u for h in held for u in h), np.int64)
-    sizes = [len(h) for h in held]
+    found = [_UNIT.findall(b" " + t.replace(_MARK, b" ")) if t else [] for t in texts]
+    sizes = [len(f) for f in found]
+    number = dict.fromkeys(chain.from_iterable(found))
+    lattices.compile(list(number))
+    number = dict(zip(number, range(len(number))))
+    flat = np.fromiter(map(number.__getitem__, chain.from_iterable(found)), np.int64, sum(sizes))
+    held = np.split(flat, np.cumsum(sizes)[:-1])
+    rngs = [np.random.Generator(np.random.Philox(key=s)) for s in seeds]
     shared = np.random.default_rng(seeds)
     out: list[list[_Path]] = [[] for _ in texts]
     queues: list[list] = [[] for _ in texts]
 
     def add(doc: int, path: _Path) -> None:
         out[doc].append(path)
-        if len(path.rest):
-            at = int(path.rest.argmax())
-            heapq.heappush(queues[doc], (-path.rest[at], len(out[doc]) - 1, at))
+        value, at = path.next_branch()
+        heapq.heappush(queues[doc], (-value, len(out[doc]) - 1, at))
 
     pieces, chances, starts, count = lattices.draw(flat, np.zeros(len(flat), np.int64), shared)
     unit = np.repeat(np.concatenate([np.arange(n) for n in sizes]) if sizes else flat, count)
@@ -198,20 +219,20 @@ def sample_segmentations(texts: list[bytes], seeds: list[int], lattices: Lattice
     for _ in range(samples - 1):
         turns = []
         for doc, queue in enumerate(queues):
-            if not queue or queue[0][0] == np.inf:
+            if queue[0][0] == np.inf:
                 continue
             value, source, at = heapq.heappop(queue)
             path, rng = out[doc][source], rngs[doc]
-            number = held[doc][path.unit[at]]
-            ids, chance = (x[lattices.slot[number], path.start[at]] for x in lattices.groups[int(lattices.length[number])])
+            place = held[doc][path.unit[at]]
+            ids, chance = (x[lattices.slot[place], path.start[at]] for x in lattices.groups[int(lattices.length[place])])
             gone = [*path.taken.get(at, ((), 0))[0], int(np.flatnonzero(ids == path.piece[at])[0])]
             chance = np.diff(chance, prepend=np.float32(0))
             free = chance.astype(np.float64)
             free[gone] = 0
             edge = int(rng.choice(len(free), p=free / free.sum()))
             path.rest[at] = -np.inf
-            again = int(path.rest.argmax())
-            heapq.heappush(queue, (-path.rest[again], source, again))
+            following, again = path.next_branch()
+            heapq.heappush(queue, (-following, source, again))
             turns.append((doc, path, at, -value, ids[edge], chance[edge], edge, {at: (gone, float(chance[gone].sum()))}))
         rest = [held[doc][path.unit[at]:] for doc, path, at, *_ in turns]
         begin = [np.concatenate(([path.start[at] + edge + 1], np.zeros(len(r) - 1, np.int64))) for (_, path, at, _, _, _, edge, _), r in zip(turns, rest)]
@@ -229,7 +250,7 @@ def sample_segmentations(texts: list[bytes], seeds: list[int], lattices: Lattice
             a, c = z, c + len(r)
     result = []
     for doc, paths in enumerate(out):
-        threshold = -queues[doc][0][0] if queues[doc] else -np.inf
+        threshold = -queues[doc][0][0]
         result.append([(p.piece, p.log_prob, float(-np.expm1(-np.exp(min(p.log_prob - threshold, 50.0))))) for p in paths])
     return result
 
