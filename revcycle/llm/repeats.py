@@ -112,37 +112,40 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     keyed = _keyed(docs.select(id_col, text_col), id_col, text_col)
     kind = keyed.schema["_id"].dataType.simpleString()
 
+    bits = (length + 1).bit_length()  # a run's length and the distance of its anchor share a number with its start
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "key", "first", "n", "ahead", "gram", "whole"]
         for b in batches:
             held, size = [], 0
             for i, t in enumerate(utf8(b.column(2))):
-                found = runs(np.frombuffer(t.as_buffer(), np.uint8), length)
-                held.append((np.full(len(found[0]), i), *found))
-                size += len(found[0])
+                first, n, ahead, gram, whole = runs(np.frombuffer(t.as_buffer(), np.uint8), length)
+                held.append((np.full(len(first), i), (first << bits | n) << bits | ahead, gram.view(np.int64), whole.view(np.int64)))
+                size += len(first)
                 if size > 100_000 or i == len(b) - 1:
-                    row, first, n, ahead, gram, whole = map(np.concatenate, zip(*held))
-                    yield pa.RecordBatch.from_arrays([
-                        b.column(0).take(pa.array(row)), b.column(1).take(pa.array(row)), pa.array(first), pa.array(n.astype(np.int32)),
-                        pa.array(ahead.astype(np.int32)), pa.array(gram.view(np.int64)), pa.array(whole.view(np.int64))], names)
+                    row, run, gram, whole = map(np.concatenate, zip(*held))
+                    yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(row)), b.column(1).take(pa.array(row)), pa.array(run), pa.array(gram), pa.array(whole)],
+                                                     ["id", "key", "run", "gram", "whole"])
                     held, size = [], 0
 
-    every = saved(keyed.select("_id", "_key", text_col).mapInArrow(find, f"id {kind}, key int, first long, n int, ahead int, gram long, whole long"))
-    kinds = saved(every.groupBy("gram", "whole").agg(F.count("*").alias("times"), F.min(F.struct("id", "key", "first", "n", "ahead")).alias("one")))
-    settled = every.join(kinds.filter("times > 1").select("gram", "whole"), ["gram", "whole"]).select(
-        "id", "key", F.col("first").alias("a"), (F.col("first") + F.col("n") - 1 + length).alias("z"))
+    # The runs of a corpus are many times more than those that repeat. Finding them twice is cheaper than keeping them.
+    every = keyed.select("_id", "_key", text_col).mapInArrow(find, f"id {kind}, key int, run long, gram long, whole long")
+    grams = every.groupBy("gram").agg(F.count("*").alias("times"), (F.min("whole") != F.max("whole")).alias("mixed")).filter("times > 1")
+    shared = saved(every.join(grams.select("gram", "mixed"), "gram"))
 
     # Anchors with runs of more than one kind: one run of each kind is looked at again.
-    mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("gram")
-    again = kinds.join(mixed, "gram").groupBy("one.id", "one.key").agg(
-        F.collect_list(F.struct("one.first", "one.n", "one.ahead")).alias("runs"))
+    kinds = shared.filter("mixed").groupBy("gram", "whole").agg(F.count("*").alias("times"), F.min(F.struct("id", "key", "run")).alias("one"))
+    again = kinds.groupBy("one.id", "one.key").agg(F.collect_list("one.run").alias("runs"))
+    repeated = shared.filter("not mixed").select("id", "key", "run").unionByName(
+        shared.filter("mixed").join(kinds.filter("times > 1").select("gram", "whole"), ["gram", "whole"]).select("id", "key", "run"))
+    first = F.shiftright("run", 2 * bits)
+    settled = repeated.select("id", "key", first.alias("a"), (first + F.shiftright("run", bits).bitwiseAND((1 << bits) - 1) - 1 + length).alias("z"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["id", "key", "begin", "core", "before", "after"]
         for b in batches:
             for i, t in enumerate(utf8(b.column(2))):
                 data = t.as_py()
-                rows = [x for r in b.column(3)[i].as_py() for x in blocks(data, r["first"], r["n"], r["ahead"], length)]
+                rows = [x for r in b.column(3)[i].as_py() for x in blocks(data, r >> 2 * bits, r >> bits & (1 << bits) - 1, r & (1 << bits) - 1, length)]
                 begin, core, before, after = zip(*rows)
                 same = pa.array(np.full(len(rows), i))
                 yield pa.RecordBatch.from_arrays([b.column(0).take(same), b.column(1).take(same), pa.array(begin, pa.int64()),
