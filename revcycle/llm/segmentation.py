@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import heapq
-import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,9 +19,6 @@ from revcycle.sources.tables import read_table
 #: Text bytes whose lattices are held at once.
 BATCH_BYTES = 4 << 20
 
-# No piece runs over the start of a word, so a text's lattice is a chain of the lattices of its units: spaces, then
-# other bytes. The tokenizer's mark for a space counts as one.
-_UNIT = re.compile(rb" +[^ ]*")
 _MARK = "▁".encode()
 
 
@@ -67,8 +62,7 @@ class Lattices:
         """Take the lattices of these units; their places in the list name them from now on."""
         lengths = np.fromiter(map(len, units), np.int64, len(units))
         self.length, self.slot, self.groups = lengths, np.zeros(len(units), np.int64), {}
-        order = np.argsort(lengths, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(units) else ():
+        for part in _by_length(lengths):
             n = int(lengths[part[0]])
             self.slot[part] = np.arange(len(part))
             self.groups[n] = self._group(np.frombuffer(b"".join([units[i] for i in part]), np.uint8).reshape(-1, n))
@@ -116,8 +110,7 @@ class Lattices:
         count = np.zeros(len(units), np.int64)
         parts = []
         lengths = self.length[units]
-        order = np.argsort(lengths, kind="stable")
-        for who in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(units) else ():
+        for who in _by_length(lengths):
             n = int(lengths[who[0]])
             ids, chance = self.groups[n]  # chances run up over the edges of a start
             slot, at, turn = self.slot[units[who]], start[who], 0
@@ -145,6 +138,30 @@ class Lattices:
 _MOST_NOISE = 37.0
 
 
+def _units(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Units of the texts, one after another, as places in the list of distinct units, and their number in each text.
+
+    No piece runs over the start of a word, so a text's lattice is a chain of the lattices of its units: spaces, then
+    other bytes."""
+    joined = b"".join(texts)
+    begins = np.cumsum([0, *map(len, texts)])
+    space = np.frombuffer(joined, np.uint8) == ord(" ")
+    start = space.copy()
+    start[1:] &= ~space[:-1]
+    start[begins[:-1][np.diff(begins) > 0]] = True
+    edges = np.append(np.flatnonzero(start), len(joined))
+    coded = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(joined)]).dictionary_encode()
+    return coded.indices.to_numpy().astype(np.int64), np.diff(np.searchsorted(edges[:-1], begins)), coded.dictionary.to_pylist()
+
+
+def _by_length(lengths: np.ndarray) -> list[np.ndarray]:
+    """Places of equal lengths together."""
+    if not len(lengths):
+        return []
+    order = np.argsort(lengths.astype(np.uint16) if lengths.max() < 1 << 16 else lengths, kind="stable")  # radix sort
+    return np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1)
+
+
 def _below(chance: np.ndarray, most: float, rng: np.random.Generator) -> np.ndarray:
     """Gumbel variables located at the logarithms of ``chance``, each conditioned on being at most ``most``; minus
     infinity where the chance is zero."""
@@ -193,12 +210,9 @@ def sample_segmentations(texts: list[bytes], seeds: list[int], lattices: Lattice
     they can hold. That value is exact, which makes the best-first search return paths in their final order. The
     next value in the queue after the last sample is the threshold that the inclusion scores refer to.
     """
-    found = [_UNIT.findall(b" " + t.replace(_MARK, b" ")) if t else [] for t in texts]
-    sizes = [len(f) for f in found]
-    number = dict.fromkeys(chain.from_iterable(found))
-    lattices.compile(list(number))
-    number = dict(zip(number, range(len(number))))
-    flat = np.fromiter(map(number.__getitem__, chain.from_iterable(found)), np.int64, sum(sizes))
+    spelt = [b" " + t.replace(_MARK, b" ") if t else b"" for t in texts]
+    flat, sizes, distinct = _units(spelt)
+    lattices.compile(distinct)
     held = np.split(flat, np.cumsum(sizes)[:-1])
     rngs = [np.random.Generator(np.random.Philox(key=s)) for s in seeds]
     shared = np.random.default_rng(seeds)
@@ -211,7 +225,7 @@ def sample_segmentations(texts: list[bytes], seeds: list[int], lattices: Lattice
         heapq.heappush(queues[doc], (-value, len(out[doc]) - 1, at))
 
     pieces, chances, starts, count = lattices.draw(flat, np.zeros(len(flat), np.int64), shared)
-    unit = np.repeat(np.concatenate([np.arange(n) for n in sizes]) if sizes else flat, count)
+    unit = np.repeat(np.concatenate([np.arange(n) for n in sizes]) if len(sizes) else flat, count)
     ends = np.cumsum(np.bincount(np.repeat(np.arange(len(texts)), sizes), count, len(texts)).astype(np.int64))
     for doc, z in enumerate(ends):
         a = ends[doc - 1] if doc else 0
