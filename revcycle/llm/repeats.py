@@ -4,11 +4,12 @@ A corpus has one suffix per byte, too many to sort. Only whether two suffixes ag
 matters here, so suffixes are compared by hash and settled many at a time:
 
 1. Every start is assigned to its anchor, the smallest gram hash among its next ``length`` bytes. Equal strings have
-   equal anchors at equal offsets. Neighbouring starts with one anchor are a run, a row of a few numbers.
-2. A run whose anchor occurs nowhere else repeats nothing. A run equal to another from its first start to the end of
+   equal anchors at equal offsets. Neighbouring starts with one anchor, on one side of half a ``length`` before it,
+   are a run, a row of a few numbers. Its core is what all strings that such a run can have share.
+2. A run whose core occurs nowhere else repeats nothing. A run equal to another from its first start to the end of
    its last string is repeated as a whole.
 3. Only the runs between are looked up in their texts, in blocks of up to 16 starts. The bytes that all strings of a
-   block share are its core; the bytes around it are carried along and compared byte for byte where cores agree.
+   block share are its core; the bytes around it are carried along and compared where cores agree.
 
 Counts are aggregated before they are joined back, so neither a passage in a third of all documents nor a large
 group of copies gathers in one task or meets in pairs.
@@ -68,8 +69,8 @@ def anchors(grams: np.ndarray, span: int) -> np.ndarray:
 
 
 def runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """First start, number of starts, anchor's distance from the first start, gram hash and hash of the whole, of
-    every run of a text."""
+    """First start, number of starts, anchor's distance from the first start, core hash and hash of the whole, of
+    every run of a text. Starts more than half a ``length`` before their anchor are a run of their own."""
     if len(data) < length:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     prefix = PrefixHash(data)
@@ -77,10 +78,17 @@ def runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     grams = prefix.of(at, at + GRAM)
     anchor = anchors(grams, length - GRAM + 1)
     first = np.flatnonzero(np.diff(anchor, prepend=-1))
-    n = np.diff(first, append=len(anchor))
-    ahead = anchor[first] - first
-    whole = prefix.of(first, first + n - 1 + length)
-    return first, n, ahead, grams[anchor[first]], whole ^ (ahead.astype(np.uint64) * np.uint64(_BASE))
+    last = np.append(first[1:], len(anchor)) - 1
+    half = (length - GRAM) // 2 + 1
+    turn = anchor[first] - half  # the last start that is this far before its anchor
+    far, near = first <= turn, last > turn
+    anchor = np.concatenate((anchor[first[far]], anchor[first[near]]))
+    begin = anchor - np.repeat((half, 0), (far.sum(), near.sum()))  # of the bytes that all strings of such a run share
+    last = np.concatenate((np.minimum(last, turn)[far], last[near]))
+    first = np.concatenate((first[far], np.maximum(first, turn + 1)[near]))
+    ahead = anchor - first
+    salt = lambda n: n.astype(np.uint64) * np.uint64(_BASE)
+    return first, last - first + 1, ahead, prefix.of(begin, begin - half + 1 + length) ^ salt(anchor - begin), prefix.of(first, last + length) ^ salt(ahead)
 
 
 def blocks(data: bytes, first: int, n: int, ahead: int, length: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
@@ -132,7 +140,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     grams = every.groupBy("gram").agg(F.count("*").alias("times"), (F.min("whole") != F.max("whole")).alias("mixed")).filter("times > 1")
     shared = saved(every.join(grams.select("gram", "mixed"), "gram"))
 
-    # Anchors with runs of more than one kind: one run of each kind is looked at again.
+    # Cores with runs of more than one kind: one run of each kind is looked at again.
     kinds = shared.filter("mixed").groupBy("gram", "whole").agg(F.count("*").alias("times"), F.min(F.struct("id", "key", "run")).alias("one"))
     again = kinds.groupBy("one.id", "one.key").agg(F.collect_list("one.run").alias("runs"))
     repeated = shared.filter("not mixed").select("id", "key", "run").unionByName(
@@ -155,11 +163,10 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     cores = saved(texts.mapInArrow(cut, f"id {kind}, key int, begin long, core binary, before binary, after binary"))
     common = cores.groupBy("core").agg(F.count("*").alias("times")).filter("times > 1").select("core")
     back, ahead = F.octet_length("before"), F.octet_length("after")
+    around = F.concat(F.expr("substring(before, octet_length(before) - back + 1, back)"), F.expr(f"substring(after, 1, {BLOCK - 1} - back)"))
+    string = ["string", "check"]
     starts = cores.join(common, "core").withColumn("back", F.explode(F.sequence(F.lit(BLOCK - 1) - ahead, back))).select(
-        "id", "key", (F.col("begin") - F.col("back")).alias("a"), "core", "back",
-        F.concat(F.expr("substring(before, octet_length(before) - back + 1, back)"), F.expr(f"substring(after, 1, {BLOCK - 1} - back)")).alias("around"))
-    string = ["core", "back", "around"]
-    # A text that occurs in several rows is looked up once for each of them; its strings repeat either way.
+        "id", "key", (F.col("begin") - F.col("back")).alias("a"), F.xxhash64("core", "back", around).alias("string"), F.hash("core", "back", around).alias("check"))
     met = starts.join(starts.groupBy(*string).agg(F.count("*").alias("times")).filter("times > 1").select(*string), string)
     return settled.unionByName(met.select("id", "key", "a", (F.col("a") + length).alias("z"))).groupBy("id", "key").agg(
         F.collect_set(F.struct("a", "z")).alias("spans"))
