@@ -41,13 +41,15 @@ def main(argv: list[str] | None = None) -> int:
         if not (args.target and args.checkpoint):
             parser.error("streaming jobs need --target and --checkpoint")
         STREAMS[args.job](spark, args.folder, args.target, args.checkpoint)
-        spark.read.parquet(args.target).show(args.show, truncate=False)
+        upsert = args.job == "claim_version_upsert"
+        stored = versions.read_current_claims(spark, args.target) if upsert else spark.read.parquet(args.target)
+        stored.show(args.show, truncate=False)
         return 0
     df = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     df.show(args.show, truncate=False)
-    return 0
+    return int(args.job == "data_quality_gate" and not df.isEmpty())
 
 
 if __name__ == "__main__":

@@ -14,6 +14,7 @@ from revcycle.operators import dimensions as dims
 from revcycle.operators import conform, keys, quality, remits
 from revcycle.plans import analytics, claim_build, measures, models, reports, warehouse
 from revcycle.plans.common import current
+from revcycle.schema import TABLES
 from revcycle.session import work_dir
 from revcycle.sources import csv, jdbc
 from revcycle.sources.tables import Tables
@@ -322,10 +323,7 @@ def clustered_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
     """Current claims into an embedded Derby database created for this run in the work area (no server is
     started); pass any JDBC URL to :func:`revcycle.sources.jdbc.write_jdbc` to target a real database."""
-    cur = current(Tables(spark, folder).claims, "ClaimID", "PatientKey", "ProviderKey", "LocationKey", "PayerKey",
-                  "ServiceDateKey", "SubmissionDateKey", "TransactionType", "ClaimStatus", "TotalBilledAmount",
-                  "TotalAllowedAmount", "TotalPaidAmount", "TotalAdjustmentAmount", "PatientResponsibility",
-                  "ClaimStatusCode")
+    cur = current(Tables(spark, folder).claims, *(c for c in TABLES["claims"].names if c != "ClaimKey"))
     folder_path = work_dir(spark, "jdbc").removeprefix("file:")
     url = f"jdbc:derby:{folder_path}/claims_db;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}

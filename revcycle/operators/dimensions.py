@@ -128,9 +128,8 @@ def business_id(kind: str, number: str):
     return format_id(prefix, number, width)
 
 
-def member_id(payer_key: str, number: str, prefixes: dict[int, str] = rules.MEMBER_ID_PREFIXES,
-              default: str = rules.DEFAULT_MEMBER_PREFIX, width: int = 9):
-    """Insurance member ID: the payer's three-letter prefix (``default`` when unknown) and the number padded to
+def member_id(payer_key: str, number: str, prefixes: dict[int, str], default: str, width: int = 9):
+    """Insurance member ID: the payer's prefix (``default`` when unknown) and the number padded to
     ``width`` digits."""
     pairs = []
     for k, v in prefixes.items():

@@ -98,8 +98,8 @@ def monthly_revenue_trend(claims: DataFrame, payers: DataFrame) -> DataFrame:
     cat = dim(payers, "PayerKey", "PayerCategory")
     g = (per.join(cat, "PayerKey", "left").groupBy("PayerCategory", "Year", "Month")
          .agg(F.sum("_b").alias("_b"), F.sum("_p").alias("_p")))
-    g = g.select("PayerCategory", "Year", "Month", _zero_money("_b").alias("Billed"),
-                 _zero_money("_p").alias("Paid"))
+    g = g.select("PayerCategory", "Year", "Month", _zero_money("_b").cast("decimal(22,2)").alias("Billed"),
+                 _zero_money("_p").cast("decimal(22,2)").alias("Paid"))
     w = Window.partitionBy("PayerCategory", "Year").orderBy("Month").rowsBetween(Window.unboundedPreceding,
                                                                                  Window.currentRow)
     return g.select("PayerCategory", "Year", "Month", "Billed", "Paid",

@@ -102,7 +102,7 @@ def build_claim_facts(claims: DataFrame, patients: DataFrame, providers: DataFra
     reasons = remits.reasons_for(pays.select("PaymentKey", "ClaimKey"),
                                  adjudicated.select("ClaimKey", "PayerKey", "ClaimStatus"), payers)
     pays = (pays.join(reasons, "PaymentKey")
-            .withColumn("RemittanceNumber", dims.format_id("ERA", "PaymentKey"))
+            .withColumn("RemittanceNumber", dims.business_id("remittance", "PaymentKey"))
             .withColumn("PaymentDateKey", date_to_key("PaymentDate"))
             .withColumn("ReceivedAt", F.col("PaymentDate").cast("timestamp_ntz")))
 

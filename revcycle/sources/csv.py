@@ -22,7 +22,13 @@ from revcycle.schema import TABLES
 NULL_MARKERS = ("", "NA", "NaN", "NaT")
 # Leading and trailing spaces are data (a status such as 'Paid ' must survive), so neither side trims them.
 _CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
-                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                # Text may hold line breaks, and timestamps have microseconds.
+                "multiLine": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+# A quoted empty field is an empty string; only an unquoted one is NULL.
+_READ_OPTIONS = _CSV_OPTIONS | {"emptyValue": "", "nullValue": "\0"}
 
 
 def _for_csv(df: DataFrame) -> DataFrame:
@@ -37,11 +43,10 @@ def _for_csv(df: DataFrame) -> DataFrame:
 
 
 def write_table_csv(df: DataFrame, folder: str, table: str) -> int:
-    """Write ``df`` as headed CSV into ``folder/table``, overwriting; return the number of data rows in the
-    written files (counted by reading them back, header lines excluded)."""
+    """Write ``df`` as headed CSV into ``folder/table``, overwriting; return its number of rows."""
     path = os.path.join(folder, table)
     _for_csv(df).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
-    return df.sparkSession.read.options(**_CSV_OPTIONS).csv(path).count()
+    return df.count()
 
 
 def export_tables_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
@@ -68,7 +73,7 @@ def read_table_csv(spark: SparkSession, folder: str, table: str, schema: T.Struc
     runs in FAILFAST mode and casts are ANSI, which raise rather than skip."""
     schema = schema or TABLES[table].struct
     path = os.path.join(folder, table)
-    raw = spark.read.options(**_CSV_OPTIONS).option("mode", "FAILFAST").option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**_READ_OPTIONS).option("mode", "FAILFAST").option("inferSchema", "false").csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")

@@ -1,10 +1,9 @@
 """Incremental loads of arriving fact rows with Structured Streaming.
 
-Rows land as files in a folder (in arrival order). Each load reads the folder as a stream, drops repeated keys
-with a streaming de-duplication whose state is bounded by a watermark on the arrival time ``ReceivedAt``, and
-appends to a Parquet table through the file sink. The sink's commit log and the query checkpoint make a restart
-resume where it stopped without losing or duplicating rows. Event dates such as ``PaymentDate`` play no part in
-the watermark, so rows that arrive months after their event are still loaded.
+Rows land as files in a folder, in any order. Each load reads the folder as a stream and appends the keys that its
+table does not hold yet. Copies of a row share their arrival time ``ReceivedAt``, and the table is partitioned by
+its date, so a batch is compared only with the dates it contains, however late it comes. A batch that runs again
+after a stop finds its own rows and adds only what is missing.
 """
 
 from __future__ import annotations
@@ -16,9 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revcycle.schema import TABLES
 
-# A repeated row shares its arrival time with the original, so one day of arrival-time slack is ample; keys
-# older than this are released from state.
-DEFAULT_DEDUP_WINDOW = "1 day"
+#: Partition column of loaded tables: the date of arrival (1900-01-01 if unknown).
+ARRIVAL_DATE = "_arrived_on"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there; a storage error is raised, not taken for an absent folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def arriving(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None
@@ -30,28 +34,42 @@ def arriving(spark: SparkSession, source: str, schema: T.StructType, max_files_p
     return reader.parquet(source)
 
 
-def deduplicated(stream: DataFrame, key: str, arrival: str = "ReceivedAt",
-                 window: str = DEFAULT_DEDUP_WINDOW) -> DataFrame:
-    """Each key once, whatever the number of repeats or the batch they arrive in. The watermark runs on the
-    arrival time read as a session-time-zone timestamp."""
-    return (stream.withColumn("_arrival", F.col(arrival).cast("timestamp")).withWatermark("_arrival", window)
-            .dropDuplicatesWithinWatermark([key]).drop("_arrival"))
+def table_struct(table: str) -> T.StructType:
+    """Declared columns of an arriving table, with its arrival time."""
+    spec = TABLES[table]
+    extra = [] if "ReceivedAt" in spec.names else [T.StructField("ReceivedAt", T.TimestampNTZType())]
+    return T.StructType(spec.struct.fields + extra)
+
+
+def read_loaded(spark: SparkSession, table: str, target: str) -> DataFrame:
+    """Rows loaded into ``target`` so far."""
+    stored = T.StructType(table_struct(table).fields + [T.StructField(ARRIVAL_DATE, T.DateType())])
+    return spark.read.schema(stored).parquet(target).drop(ARRIVAL_DATE)
+
+
+def append_new(batch: DataFrame, table: str, target: str) -> None:
+    """Append the rows of ``batch`` whose key ``target`` does not hold, each key once."""
+    spark, key = batch.sparkSession, TABLES[table].key[0]
+    arrived = F.coalesce(F.to_date("ReceivedAt"), F.lit("1900-01-01").cast("date"))
+    rows = batch.dropDuplicates([key]).withColumn(ARRIVAL_DATE, arrived)
+    if path_exists(spark, target):
+        dates = [r[0] for r in batch.select(arrived).distinct().collect()]  # at most one for each day
+        stored = T.StructType([f for f in table_struct(table).fields if f.name == key] + [T.StructField(ARRIVAL_DATE, T.DateType())])
+        held = spark.read.schema(stored).parquet(target).filter(F.col(ARRIVAL_DATE).isin(dates)).select(key)
+        rows = rows.join(held, key, "left_anti")
+    rows.write.mode("append").partitionBy(ARRIVAL_DATE).parquet(target)
 
 
 def load_incrementally(spark: SparkSession, table: str, source: str, target: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, window: str = DEFAULT_DEDUP_WINDOW,
-                       wait: bool = True) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
     """Stream ``table`` rows from ``source`` into the Parquet table at ``target``, each key once.
 
     Runs with an available-now trigger: everything that has landed is processed in bounded micro-batches and
     the query stops; running it again later picks up only new files."""
-    spec = TABLES[table]
-    schema = T.StructType(spec.struct.fields + ([T.StructField("ReceivedAt", T.TimestampNTZType())]
-                                                if "ReceivedAt" not in spec.names else []))
-    rows = deduplicated(arriving(spark, source, schema, max_files_per_trigger), spec.key[0], window=window)
-    query = (rows.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).queryName(f"load_{table}_{abs(hash(target))}")
-             .start())
+    query = (arriving(spark, source, table_struct(table), max_files_per_trigger).writeStream
+             .foreachBatch(lambda batch, _: append_new(batch, table, target))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+             .queryName(f"load_{table}_{abs(hash(target))}").start())
     if wait:
         query.awaitTermination()
     return query

@@ -1,40 +1,31 @@
-"""Continuously maintained monitors over arriving remittances and acknowledgments.
+"""Monitors over arriving remittances and acknowledgments.
 
-Each monitor is a streaming aggregation keyed by an event date, after a watermark-bounded de-duplication on the
-row key. The aggregation state holds one row per group (days times a few types), so it stays small however long
-the stream runs; there is no watermark on the event date, so rows arriving months late still update their day.
-Results are written after every micro-batch to a small Parquet table that always holds the full current answer.
+A run loads what has landed into a table of distinct rows (``<target>-rows``) and then publishes the full current
+answer from it, one row per day and type. Nothing is dropped as late: a row that arrives months after its event still
+updates its day.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from revcycle.functions import ratio
-from revcycle.schema import TABLES
-from revcycle.streaming.incremental import DEFAULT_DEDUP_WINDOW, arriving, deduplicated
-
-
-def _publish(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
-    return write
+from revcycle.streaming.incremental import load_incrementally, read_loaded
 
 
-def _run(result: DataFrame, target: str, checkpoint: str, name: str, wait: bool) -> StreamingQuery:
-    query = (result.writeStream.outputMode("complete").foreachBatch(_publish(target))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-             .queryName(f"{name}_{abs(hash(target))}").start())
-    if wait:
-        query.awaitTermination()
-    return query
+def _run(spark: SparkSession, table: str, summarise: Callable[[DataFrame], DataFrame], source: str, target: str, checkpoint: str,
+         max_files_per_trigger: int | None) -> None:
+    rows = f"{target.rstrip('/')}-rows"
+    load_incrementally(spark, table, source, rows, checkpoint, max_files_per_trigger)
+    summarise(read_loaded(spark, table, rows)).write.mode("overwrite").parquet(target)
 
 
-def daily_remittance_totals(stream: DataFrame) -> DataFrame:
+def daily_remittance_totals(rows: DataFrame) -> DataFrame:
     """Per payment date: remittances, paid total (0.00 when all NULL), denials and the latest arrival."""
-    return stream.groupBy("PaymentDate").agg(
+    return rows.groupBy("PaymentDate").agg(
         F.count(F.lit(1)).alias("Payments"),
         F.coalesce(F.sum("PaidAmount"), F.lit(0).cast("decimal(22,2)")).alias("Paid"),
         F.count("DenialCategory").alias("Denials"),
@@ -42,26 +33,20 @@ def daily_remittance_totals(stream: DataFrame) -> DataFrame:
 
 
 def remittance_stream_daily_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
-                                   max_files_per_trigger: int | None = None, window: str = DEFAULT_DEDUP_WINDOW,
-                                   wait: bool = True) -> StreamingQuery:
-    """Maintain daily remittance totals at ``target`` from remittance files landing in ``source``."""
-    rows = deduplicated(arriving(spark, source, TABLES["payments"].struct, max_files_per_trigger), "PaymentKey",
-                        window=window)
-    return _run(daily_remittance_totals(rows), target, checkpoint, "daily_remittances", wait)
+                                   max_files_per_trigger: int | None = None) -> None:
+    """Bring the daily remittance totals at ``target`` up to date with the files landed in ``source``."""
+    _run(spark, "payments", daily_remittance_totals, source, target, checkpoint, max_files_per_trigger)
 
 
-def daily_rejections(stream: DataFrame) -> DataFrame:
+def daily_rejections(rows: DataFrame) -> DataFrame:
     """Per acknowledgment date and transaction type: rows, rejected rows and the rejection rate."""
-    g = stream.groupBy("AcknowledgmentDate", "TransactionType").agg(
+    g = rows.groupBy("AcknowledgmentDate", "TransactionType").agg(
         F.count(F.lit(1)).alias("AckRows"), F.count_if(F.col("Status") == "Rejected").alias("Rejected"))
     return g.select("AcknowledgmentDate", "TransactionType", "AckRows", "Rejected",
                     ratio("Rejected", "AckRows").alias("RejectRate"))
 
 
 def acknowledgment_rejection_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                                    max_files_per_trigger: int | None = None, window: str = DEFAULT_DEDUP_WINDOW,
-                                    wait: bool = True) -> StreamingQuery:
-    """Maintain the daily acknowledgment rejection monitor at ``target`` from files landing in ``source``."""
-    rows = deduplicated(arriving(spark, source, TABLES["acknowledgments"].struct, max_files_per_trigger),
-                        "AcknowledgmentKey", window=window)
-    return _run(daily_rejections(rows), target, checkpoint, "ack_rejections", wait)
+                                    max_files_per_trigger: int | None = None) -> None:
+    """Bring the daily acknowledgment rejection monitor at ``target`` up to date with the files landed in ``source``."""
+    _run(spark, "acknowledgments", daily_rejections, source, target, checkpoint, max_files_per_trigger)

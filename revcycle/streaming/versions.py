@@ -8,12 +8,13 @@ current view is the latest emission per (ClaimKey, CreatedAt).
 
 The upsert merges each micro-batch into a Parquet table partitioned by a hash bucket of ``ClaimKey``: only the
 buckets a batch touches are read, merged (the latest ``CreatedAt`` wins; equal or older rows change nothing) and
-rewritten with dynamic partition overwrite. The merge is idempotent, so a replayed batch or a restart from the
-query checkpoint leaves the same table.
+written anew, and a manifest switches to them in one step. The merge is idempotent, so a replayed batch or a restart
+from the query checkpoint leaves the same table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,8 +24,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from revcycle.functions import literal_table
 from revcycle.schema import TABLES
-from revcycle.streaming.incremental import arriving
+from revcycle.streaming.incremental import arriving, path_exists
 
 FEED_SCHEMA = T.StructType([
     T.StructField("ClaimKey", T.LongType()),
@@ -96,31 +98,40 @@ def _latest(df: DataFrame) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "_src")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+def _manifest(spark: SparkSession, target: str) -> tuple[int, dict[int, str]]:
+    """Number of the last complete manifest and, for each bucket, the folder that holds it now."""
+    root = f"{target}/manifests"
+    if not path_exists(spark, root):
+        return 0, {}
+    place = spark._jvm.org.apache.hadoop.fs.Path(root)
+    found = [s.getPath().getName() for s in place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)]
+    done = [int(n) for n in found if path_exists(spark, f"{root}/{n}/_SUCCESS")]
+    if not done:
+        return max(map(int, found), default=0), {}
+    return max(map(int, found)), dict(spark.read.schema("bucket int, folder string").parquet(f"{root}/{max(done)}").collect())
 
 
 def merge_latest_versions(batch: DataFrame, target: str, buckets: int = 64) -> None:
     """Merge claims rows into the current-claims table at ``target``: a new key is inserted, an existing key is
-    replaced only by a later ``CreatedAt``. Only the hash buckets present in the batch are read and rewritten;
-    the list of touched buckets has at most ``buckets`` entries."""
+    replaced only by a later ``CreatedAt``.
+
+    Buckets present in the batch are written to a new folder. They replace the old ones when a manifest naming them is
+    complete, in one step, so a run that stops or fails at any point leaves the table as it was. Folders that no
+    manifest names any more are kept for readers that still use them."""
     spark = batch.sparkSession
     cols = TABLES["claims"].names
-    new = batch.select(*cols).withColumn("_src", F.lit(1)).withColumn("_bucket", _bucket(buckets))
-    touched = [r[0] for r in new.select("_bucket").distinct().collect()]
+    new = batch.select(*cols).withColumn("_src", F.lit(1))
+    touched = [r[0] for r in new.select(_bucket(buckets)).distinct().collect()]  # at most one for each bucket
     if not touched:
         return
-    if _exists(spark, target):
-        old = (spark.read.parquet(target).filter(F.col("_bucket").isin(touched)).select(*cols, "_bucket")
-               .withColumn("_src", F.lit(0)))
-        new = old.unionByName(new)
-    merged = _latest(new).checkpoint(eager=True)
-    (merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(target))
+    number, held = _manifest(spark, target)
+    old = [held[b] for b in touched if b in held]
+    if old:
+        new = spark.read.schema(TABLES["claims"].struct).parquet(*old).select(*cols).withColumn("_src", F.lit(0)).unionByName(new)
+    folder = f"{target}/data/{uuid.uuid4().hex}"
+    _latest(new).withColumn("_bucket", _bucket(buckets)).write.partitionBy("_bucket").parquet(folder)
+    now = held | {b: f"{folder}/_bucket={b}" for b in touched}
+    literal_table(spark, sorted(now.items()), "bucket int, folder string").coalesce(1).write.parquet(f"{target}/manifests/{number + 1}")
 
 
 def run_claim_version_upsert(spark: SparkSession, source: str, target: str, checkpoint: str, buckets: int = 64,
@@ -137,4 +148,6 @@ def run_claim_version_upsert(spark: SparkSession, source: str, target: str, chec
 
 def read_current_claims(spark: SparkSession, target: str) -> DataFrame:
     """The merged current-claims table with its declared columns."""
-    return spark.read.parquet(target).select(*TABLES["claims"].names)
+    struct = TABLES["claims"].struct
+    folders = list(_manifest(spark, target)[1].values())
+    return spark.read.schema(struct).parquet(*folders) if folders else spark.createDataFrame([], struct)

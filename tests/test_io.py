@@ -93,7 +93,7 @@ def test_jdbc_export_is_complete(spark, sf001):
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     df = spark.createDataFrame([(1, "00192")], "k bigint, code string")
     jdbc.write_jdbc(df, url, "T1", properties=props)
-    jdbc.write_jdbc(df.union(df.withColumn("k", F.lit(2))), url, "T1", properties=props)
+    jdbc.write_jdbc(df.withColumn("k", F.lit(2).cast("bigint")), url, "T1", properties=props)
     back = jdbc.read_jdbc(spark, url, "T1", props).collect()
     assert sorted((r.K if hasattr(r, "K") else r.k) for r in back) == [1, 2]
     assert {(r.CODE if hasattr(r, "CODE") else r.code) for r in back} == {"00192"}
@@ -162,3 +162,30 @@ def test_csv_markers_become_null_and_flags_booleans(spark):
     rows = sorted(csv.read_table_csv(spark, folder, "calendar_days").collect(), key=lambda r: r.Day)
     assert rows[0].DateKey == 20240101 and rows[0].IsHoliday is True and rows[0].IsWeekend is False
     assert rows[1].DateKey is None and rows[1].FullDate is None and rows[1].Year is None and rows[1].IsWeekend is True
+
+
+def test_csv_keeps_line_breaks_quotes_and_microseconds(spark):
+    import datetime as dt
+    import tempfile
+
+    from revcycle.schema import TABLES
+    from revcycle.sources.csv import read_table_csv, write_table_csv
+    row = {c.name: None for c in TABLES["claims"].columns} | {
+        "ClaimKey": 1, "ClaimID": 'a "quoted", \n broken\nline', "ReferralNumber": "", "CreatedAt": dt.datetime(2025, 1, 2, 3, 4, 5, 678901)}
+    df = spark.createDataFrame([tuple(row.values()), tuple((row | {"ClaimKey": 2}).values())], TABLES["claims"].struct)
+    folder = tempfile.mkdtemp(prefix="revcycle-csv-")
+    assert write_table_csv(df, folder, "claims") == 2
+    assert sorted(map(tuple, read_table_csv(spark, folder, "claims").collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_failed_database_export_leaves_the_target(spark):
+    import tempfile
+
+    from revcycle.sources.jdbc import read_jdbc, write_jdbc
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='revcycle-db-')}/db;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    write_jdbc(spark.createDataFrame([(1, "a")], "k int, v string"), url, "T", properties=props)
+    with pytest.raises(Exception):
+        write_jdbc(spark.createDataFrame([(2, "b", 3)], "k int, v string, other int"), url, "T", properties=props)
+    write_jdbc(spark.createDataFrame([("c", 3)], "v string, k int"), url, "T", properties=props)
+    assert sorted(map(tuple, read_jdbc(spark, url, "T", properties=props).collect())) == [(1, "a"), (3, "c")]

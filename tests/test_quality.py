@@ -113,8 +113,8 @@ def test_identifier_formats(spark):
     df = spark.createDataFrame([(7, 123456789012, 99, "EFT"), (1, 5, 42, "CHK")],
                                "k bigint, n bigint, payer bigint, method string")
     rows = df.select(business_id("patient", "k").alias("p"), business_id("interchange", "k").alias("i"),
-                     business_id("claim", "n").alias("c"), member_id("payer", "k").alias("m"),
+                     business_id("claim", "n").alias("c"), member_id("payer", "k", {42: "ABC"}, "INS").alias("m"),
                      trace_number("method", "k").alias("t")).collect()
     assert rows[0].p == "PAT00000007" and rows[0].i == "ISA000000007" and rows[0].c == "CLM123456789012"
     assert rows[0].m == "INS000000007" and rows[0].t == "EFT0000000007"
-    assert rows[1].m == "INS000000001"
+    assert rows[1].m == "ABC000000001"

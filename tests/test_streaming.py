@@ -7,6 +7,8 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from revcycle.schema import TABLES
 from revcycle.streaming import incremental, monitors, versions
 
@@ -39,6 +41,16 @@ def test_remittance_load_dedupes_across_batches_and_restarts(spark):
     assert keys == [1, 2, 3, 4]
 
 
+def test_rows_older_than_all_before_are_loaded(spark):
+    root = tempfile.mkdtemp(prefix="revcycle-stream-")
+    landing, target, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    t, d = dt.datetime(2025, 3, 1, 8), dt.date(2025, 1, 5)
+    for key, days in ((1, 0), (2, -5), (3, 9), (4, -300), (2, -5)):
+        _land(spark, [_payment(key, key, d, t + dt.timedelta(days=days)), _payment(9, 9, d, None)], "payments", landing)
+    incremental.load_remittances(spark, landing, target, ckpt, max_files_per_trigger=1)
+    assert sorted(r.PaymentKey for r in incremental.read_loaded(spark, "payments", target).collect()) == [1, 2, 3, 4, 9]
+
+
 def test_daily_totals_count_repeats_once(spark):
     root = tempfile.mkdtemp(prefix="revcycle-stream-")
     landing, target, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
@@ -89,3 +101,23 @@ def test_version_upsert_keeps_latest_and_is_idempotent(spark):
     versions.merge_latest_versions(batch, target, buckets=4)
     got = {r.ClaimKey: r.ClaimStatus for r in versions.read_current_claims(spark, target).collect()}
     assert got == {1: "Paid", 2: "Pending", 3: "Denied"}
+
+
+def test_a_stopped_or_failed_upsert_leaves_the_table(spark, monkeypatch):
+    target = f"{tempfile.mkdtemp(prefix='revcycle-stream-')}/out"
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    batch = lambda rows: spark.createDataFrame(rows, TABLES["claims"].struct)
+    versions.merge_latest_versions(batch([_claim(k, t1, "Pending") for k in range(20)]), target, buckets=4)
+
+    def broken(*_):
+        raise OSError("storage is away")
+
+    for step in ("path_exists", "literal_table"):  # a failed read, and a stop before the switch
+        with monkeypatch.context() as m:
+            m.setattr(versions, step, broken)
+            with pytest.raises(OSError):
+                versions.merge_latest_versions(batch([_claim(1, t2, "Paid")]), target, buckets=4)
+        assert {r.ClaimStatus for r in versions.read_current_claims(spark, target).collect()} == {"Pending"}
+    versions.merge_latest_versions(batch([_claim(1, t2, "Paid")]), target, buckets=4)
+    got = {r.ClaimKey: r.ClaimStatus for r in versions.read_current_claims(spark, target).collect()}
+    assert len(got) == 20 and got[1] == "Paid"
