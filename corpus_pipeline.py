@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Two distinct sampled segmentations of every document."""
-    return encode_samples(docs, tokenizer_path("piece_bpe_32k.model"))
+    return encode_samples(docs, tokenizer_path("piece_bpe_32k.model"), batch_bytes=1 << 20)
 
 
 STAGES = [

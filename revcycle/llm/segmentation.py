@@ -270,19 +270,20 @@ def sample_segmentations(texts: list[bytes], seeds: list[int], lattices: Lattice
 
 
 def encode_samples(docs: DataFrame, path: str, samples: int = 2, alpha: float = 1.0, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """``doc_id``, ``sample`` (from 1), ``pieces``, ``n_pieces``, ``log_prob`` and ``inclusion`` of up to ``samples`` distinct
     segmentations of every text under the SentencePiece vocabulary at ``path``.
 
     ``inclusion`` is the chance that a sample of this size holds the segmentation, given the threshold; dividing by
     it makes sums over the samples unbiased. Draws are seeded by the row's id and text, so reruns repeat them.
+    Smaller ``batch_bytes`` take less memory and more time.
     A text with fewer segmentations gives all it has; null and empty texts give one without pieces.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = Lattices(path, alpha)
         for b in batches:
             texts = utf8(b.column(1))
-            for first, last, *_ in byte_chunks(texts, BATCH_BYTES):
+            for first, last, *_ in byte_chunks(texts, batch_bytes):
                 held = texts.slice(first, last - first).to_pylist()
                 keys = b.column(2).slice(first, last - first).to_pylist()
                 # One text at a time would redo the lattices; each text's own noise comes from its own seed.
