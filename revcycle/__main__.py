@@ -3,6 +3,7 @@
 Batch jobs: ``python -m revcycle <job> <tables-folder> [--show N] [--out PATH]``.
 Streaming jobs: ``python -m revcycle <stream> <landing-folder> --target PATH --checkpoint PATH``; each run
 processes every file that has landed since the last run and stops.
+Warehouse: ``python -m revcycle load_warehouse_csv <csv-folder> --target PATH``; fails when the load is refused.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from the environment")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", default=None, help="also write a batch result as Parquet here")
-    parser.add_argument("--target", default=None, help="table a stream writes to")
+    parser.add_argument("--target", default=None, help="table a stream writes to, or folder for the warehouse of load_warehouse_csv")
     parser.add_argument("--checkpoint", default=None, help="checkpoint folder of a stream (shared storage)")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
@@ -45,6 +46,10 @@ def main(argv: list[str] | None = None) -> int:
         stored = versions.read_current_claims(spark, args.target) if upsert else spark.read.parquet(args.target)
         stored.show(args.show, truncate=False)
         return 0
+    if args.job == "load_warehouse_csv":
+        loaded = jobs.load_warehouse_csv(spark, args.folder, args.target)
+        loaded.show(args.show, truncate=False)
+        return int(not loaded.filter("Violations > 0").isEmpty())
     df = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

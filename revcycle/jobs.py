@@ -309,6 +309,13 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.load_warehouse(spark, Tables(spark, folder).all(), work_dir(spark, "warehouse"))
 
 
+def load_warehouse_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The same refresh from a folder of headed CSV files, one file or folder named after each table. The warehouse
+    goes to ``root``, or to the work area."""
+    tables = {name: csv.read_table_csv(spark, folder, name) for name in TABLES}
+    return warehouse.load_warehouse(spark, tables, root or work_dir(spark, "warehouse"))
+
+
 def export_warehouse_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write every table as a headed CSV folder named after it; one row per table with the rows written."""
     return csv.export_tables_csv(spark, Tables(spark, folder).all(), work_dir(spark, "csv"))
@@ -490,13 +497,14 @@ def approx_top_procedures(spark: SparkSession, folder: str) -> DataFrame:
 def denial_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit a logistic regression on claims submitted before ``train_before`` and score the later ones."""
     t = Tables(spark, folder)
-    return models.denial_risk_model(t.claims, t.claim_lines, t.providers, t.payers, t.procedure_codes)
+    return models.denial_risk_model(t.claims, t.claim_lines, t.patients, t.providers, t.payers,
+                                    t.procedure_codes)
 
 
 def days_to_payment_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predict days to payment for remittances of claims submitted on or after ``train_before``."""
     t = Tables(spark, folder)
-    return models.days_to_payment_model(t.payments, t.claims, t.payers)
+    return models.days_to_payment_model(t.payments, t.claims, t.payers, t.providers)
 
 
 # Whole-build and refresh runs.

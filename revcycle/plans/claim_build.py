@@ -34,6 +34,7 @@ from revcycle.operators import remits
 from revcycle.operators.conform import conform_table
 from revcycle.operators.keys import dense_keys
 from revcycle.plans import reports
+from revcycle.plans.common import bucket_count, bucketed_by_claim
 from revcycle.session import checkpoint_root
 
 
@@ -148,7 +149,7 @@ def nightly_report_refresh(spark: SparkSession, tables: Mapping[str, DataFrame],
     The claims and payments columns the reports read are first written once, as tables bucketed and sorted by
     ``ClaimKey`` in the output folder: every report then scans that compact copy, and the per-claim window,
     the per-payment de-duplication and the claim-payment joins reuse the bucketing instead of shuffling."""
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or bucket_count(tables["claims"].count())
     claims_cols = ["ClaimKey", "CreatedAt", "PayerKey", "ProviderKey", "ServiceDateKey", "ClaimStatus",
                    "TotalBilledAmount", "TotalAllowedAmount", "TotalPaidAmount", "PatientResponsibility"]
     pay_cols = ["PaymentKey", "ClaimKey", "PaidAmount", "BilledAmount", "DenialCategory", "CARC", "DaysToPayment"]
@@ -157,11 +158,12 @@ def nightly_report_refresh(spark: SparkSession, tables: Mapping[str, DataFrame],
     for name, df in (("claims", current_claims(tables["claims"].select(*claims_cols))),
                      ("payments", once_per_key(tables["payments"].select(*pay_cols), "PaymentKey"))):
         table = f"refresh_{run}_{name}"
-        (df.write.mode("overwrite").option("path", os.path.join(out, f"_{name}")).bucketBy(n, "ClaimKey")
-         .sortBy("ClaimKey").saveAsTable(table))
+        bucketed_by_claim(df, n).option("path", os.path.join(out, f"_{name}")).saveAsTable(table)
         staged[name] = spark.table(table)
     rows = []
     for name in STANDARD_REPORTS:
         rows.append((name, _write(_report(name, staged), os.path.join(out, name), name)))
+    for name in ("claims", "payments"):  # the files stay in the output folder
+        spark.sql(f"DROP TABLE refresh_{run}_{name}")
     return literal_table(spark, rows, "ReportName string, Rows bigint").withColumn(
         "RefreshedAt", F.localtimestamp())

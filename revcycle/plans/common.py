@@ -3,7 +3,7 @@ dimension joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from revcycle.functions import bounded_broadcast, current_claims
 
@@ -30,3 +30,16 @@ def by_claim(df: DataFrame, key: str, *cols: str) -> DataFrame:
 def dim(df: DataFrame, *cols: str, max_rows: int = 100_000) -> DataFrame:
     """A dimension projected to ``cols``, broadcast when a row count confirms it is small."""
     return bounded_broadcast(df.select(*cols), max_rows)
+
+
+def bucket_count(rows: int, rows_per_bucket: int = 2_000_000) -> int:
+    """Buckets for facts of which the largest has ``rows`` rows: a power of two, so that tables bucketed at different
+    sizes still line up, with at most ``rows_per_bucket`` rows in a bucket on average."""
+    return 1 << max(0, -(-rows // rows_per_bucket) - 1).bit_length()
+
+
+def bucketed_by_claim(df: DataFrame, buckets: int) -> DataFrameWriter:
+    """A Parquet writer of ``df`` bucketed and sorted by ``ClaimKey``. Rows are first brought to the task of their
+    bucket; otherwise every task would write a file into every bucket."""
+    return (df.repartition(buckets, "ClaimKey").write.mode("overwrite").format("parquet")
+            .bucketBy(buckets, "ClaimKey").sortBy("ClaimKey"))

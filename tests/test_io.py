@@ -12,8 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from revcycle import jobs
+from revcycle.__main__ import main
 from revcycle.operators.conform import conform_table
 from revcycle.plans import warehouse
+from revcycle.plans.common import bucket_count
+from revcycle.schema import LOAD_ORDER
 from revcycle.sources import csv, jdbc
 from revcycle.sources.tables import Tables
 from tests.conftest import assert_same, duck, rowset
@@ -189,3 +192,47 @@ def test_failed_database_export_leaves_the_target(spark):
         write_jdbc(spark.createDataFrame([(2, "b", 3)], "k int, v string, other int"), url, "T", properties=props)
     write_jdbc(spark.createDataFrame([("c", 3)], "v string, k int"), url, "T", properties=props)
     assert sorted(map(tuple, read_jdbc(spark, url, "T", properties=props).collect())) == [(1, "a"), (3, "c")]
+
+
+def _clean(t: Tables) -> dict:
+    """The tables without rows that a load refuses: one row per key, no orphans, no missing required values."""
+    out = {}
+    for spec in LOAD_ORDER:
+        df = t.get(spec.name).na.drop(subset=[c.name for c in spec.columns if c.required])
+        for column in (spec.key[0], *spec.unique):
+            df = df.dropDuplicates([column])
+        for column, parent, key in spec.foreign_keys:
+            keys = out[parent].select(F.col(key).alias("_key"))
+            df = df.join(keys, F.col(column) == F.col("_key"), "left").filter(
+                f"{column} IS NULL OR _key IS NOT NULL").drop("_key")
+        out[spec.name] = df.select(*spec.names).checkpoint()
+    return out
+
+
+def test_csv_folder_loads_into_the_warehouse(spark, sf001, capsys):
+    tables = _clean(Tables(spark, sf001))
+    folder, root = tempfile.mkdtemp(prefix="revcycle-csv-"), tempfile.mkdtemp(prefix="revcycle-wh-")
+    csv.export_tables_csv(spark, tables, folder)
+    assert main(["load_warehouse_csv", folder, "--target", root]) == 0
+    assert "Violations" in capsys.readouterr().out
+    for spec in LOAD_ORDER:
+        stored = spark.table(spec.warehouse_name)
+        assert stored.count() == tables[spec.name].count() > 0, spec.name
+        assert stored.exceptAll(tables[spec.name]).isEmpty(), spec.name
+
+
+def test_refused_csv_load_fails_the_command(spark, odd):
+    folder = tempfile.mkdtemp(prefix="revcycle-csv-")
+    csv.export_tables_csv(spark, Tables(spark, odd).all(), folder)
+    assert main(["load_warehouse_csv", folder, "--target", tempfile.mkdtemp(prefix="revcycle-wh-")]) == 1
+
+
+def test_bucketed_facts_have_one_file_per_bucket_and_partition(spark, sf001):
+    paths = warehouse.write_clustered(Tables(spark, sf001).all(), tempfile.mkdtemp(prefix="revcycle-cl-"), buckets=4)
+    for name, partitions in (("claim_lines", 1), ("payments", 1), ("acknowledgments", 2)):
+        assert len(spark.read.parquet(paths[name]).inputFiles()) <= 4 * partitions
+
+
+@pytest.mark.parametrize("rows,buckets", [(0, 1), (1, 1), (2_000_000, 1), (2_000_001, 2), (9_000_000, 8)])
+def test_buckets_follow_the_rows(rows, buckets):
+    assert bucket_count(rows) == buckets
