@@ -1,10 +1,10 @@
 """Claim versions as a stream: a change feed of status transitions and an upsert of the latest version.
 
-The change feed keeps, per claim, the list of its versions in streaming state (``applyInPandasWithState``,
-keyed by ``ClaimKey``; a claim has a handful of versions, so each state is tiny and the state store spreads
-claims over executors). Whenever a claim receives a version, including an older one that arrives late, every
-version row of that claim is emitted again with a higher emission number, so the feed is append-only and the
-current view is the latest emission per (ClaimKey, CreatedAt).
+The change feed is an append-only table of version rows, partitioned by ranges of ``ClaimKey``. For the claims in a
+micro-batch the rows held so far are read back from their ranges and numbered anew together with the arriving
+versions. Only rows that are new or differ from before are appended, with a higher emission number, so an older version
+that arrives late corrects the rows after it, and a batch that runs again adds nothing. The current view is the latest
+emission per (ClaimKey, CreatedAt).
 
 The upsert merges each micro-batch into a Parquet table partitioned by a hash bucket of ``ClaimKey``: only the
 buckets a batch touches are read, merged (the latest ``CreatedAt`` wins; equal or older rows change nothing) and
@@ -15,14 +15,11 @@ from the query checkpoint leaves the same table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revcycle.functions import literal_table
 from revcycle.schema import TABLES
@@ -37,46 +34,53 @@ FEED_SCHEMA = T.StructType([
     T.StructField("Changed", T.BooleanType()),
     T.StructField("Emission", T.LongType()),
 ])
-_STATE_SCHEMA = T.StructType([
-    T.StructField("created", T.ArrayType(T.TimestampNTZType())),
-    T.StructField("status", T.ArrayType(T.StringType())),
-    T.StructField("emission", T.LongType()),
-])
 
 
-def _versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a claim's new versions into its state and emit all of its version rows again."""
-    known: dict = {}
-    emission = 0
-    if state.exists:
-        created, status, emission = state.get
-        known = dict(zip(created, status))
-    for pdf in batches:
-        for ts, st in zip(pdf["CreatedAt"], pdf["ClaimStatus"]):
-            known.setdefault(pd.Timestamp(ts).to_pydatetime(), None if pd.isna(st) else st)
-    emission += 1
-    order = sorted(known)
-    rows, prev = [], None
-    for i, ts in enumerate(order):
-        st = known[ts]
-        rows.append((key[0], ts, i + 1, prev, st, i == 0 or st != prev, emission))
-        prev = st
-    state.update((order, [known[t] for t in order], emission))
-    yield pd.DataFrame(rows, columns=[f.name for f in FEED_SCHEMA.fields])
-
-
-def status_change_feed(stream: DataFrame) -> DataFrame:
-    """Append-only feed of version rows from a stream of claims rows (repeats are harmless)."""
-    return stream.select("ClaimKey", "CreatedAt", "ClaimStatus").groupBy("ClaimKey").applyInPandasWithState(
-        _versions, FEED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def _key_range(keys_per_range: int) -> Column:
+    return F.coalesce(F.floor(F.col("ClaimKey") / keys_per_range), F.lit(-1)).cast("bigint")
+
+
+def append_changes(batch: DataFrame, target: str, keys_per_range: int = 1_000_000) -> None:
+    """Append to the feed at ``target`` the version rows that the claims rows of ``batch`` add or correct.
+
+    Repeated rows are harmless. The first status stored for a (ClaimKey, CreatedAt) stays. A feed keeps the
+    ``keys_per_range`` it was begun with."""
+    spark = batch.sparkSession
+    held_type = "struct<VersionNumber: int, PreviousStatus: string, Emission: bigint>"
+    versions = batch.select("ClaimKey", "CreatedAt", F.col("ClaimStatus").alias("NewStatus"),
+                            F.lit(None).cast(held_type).alias("_held"))
+    if path_exists(spark, target):
+        ranges = [r[0] for r in batch.select(_key_range(keys_per_range)).distinct().collect()]
+        stored = T.StructType([*FEED_SCHEMA.fields, T.StructField("_range", T.LongType())])
+        touched = batch.select(F.col("ClaimKey").alias("_key")).distinct()
+        held = spark.read.schema(stored).parquet(target).filter(F.col("_range").isin(ranges)).join(
+            touched, F.col("ClaimKey").eqNullSafe(F.col("_key")), "left_semi")
+        versions = versions.unionByName(held.select(
+            "ClaimKey", "CreatedAt", "NewStatus",
+            F.struct("VersionNumber", "PreviousStatus", "Emission").cast(held_type).alias("_held")))
+    once = versions.groupBy("ClaimKey", "CreatedAt").agg(
+        F.max_by("_held", "_held.Emission").alias("_held"),
+        F.min(F.struct(F.col("_held").isNull().alias("arriving"), "NewStatus")).alias("_first"))
+    claim = Window.partitionBy("ClaimKey")
+    in_order = claim.orderBy("CreatedAt")
+    rows = once.select("ClaimKey", "CreatedAt", "_first.NewStatus", "_held").select(
+        "*", F.row_number().over(in_order).alias("VersionNumber"),
+        F.lag("NewStatus").over(in_order).alias("PreviousStatus"),
+        (F.coalesce(F.max("_held.Emission").over(claim), F.lit(0)) + 1).alias("Emission"))
+    same = F.col("VersionNumber").eqNullSafe(F.col("_held.VersionNumber")) & F.col("PreviousStatus").eqNullSafe(
+        F.col("_held.PreviousStatus"))
+    changed = (F.col("VersionNumber") == 1) | ~F.col("NewStatus").eqNullSafe(F.col("PreviousStatus"))
+    (rows.filter(~same).withColumn("Changed", changed).select(*FEED_SCHEMA.names, _key_range(keys_per_range).alias("_range"))
+     .write.mode("append").partitionBy("_range").parquet(target))
 
 
 def run_status_change_feed(spark: SparkSession, source: str, target: str, checkpoint: str,
                            max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
     """Maintain the change feed at ``target`` from claims files landing in ``source``."""
-    feed = status_change_feed(arriving(spark, source, TABLES["claims"].struct, max_files_per_trigger))
-    query = (feed.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).queryName(f"claim_feed_{abs(hash(target))}").start())
+    stream = arriving(spark, source, TABLES["claims"].struct, max_files_per_trigger)
+    query = (stream.writeStream.foreachBatch(lambda batch, _: append_changes(batch, target))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+             .queryName(f"claim_feed_{abs(hash(target))}").start())
     if wait:
         query.awaitTermination()
     return query

@@ -89,6 +89,17 @@ def test_change_feed_corrects_late_older_versions(spark):
         (1, t3): (3, "Pending", "Paid", True), (2, t1): (1, None, None, True), (2, t2): (2, None, None, False)}
 
 
+def test_change_feed_appends_only_what_changes(spark):
+    target = f"{tempfile.mkdtemp(prefix='revcycle-stream-')}/out"
+    t1, t2, t3 = (dt.datetime(2025, 1, d) for d in (1, 2, 3))
+    rows = lambda: sorted((r.ClaimKey, r.CreatedAt.day, r.VersionNumber, r.Emission) for r in spark.read.parquet(target).collect())
+    for batch in ([_claim(1, t1, "Pending"), _claim(1, t3, "Paid"), _claim(9, t1, "Paid")], [_claim(1, t3, "Paid")]):
+        versions.append_changes(spark.createDataFrame(batch, TABLES["claims"].struct), target, keys_per_range=5)
+        assert rows() == [(1, 1, 1, 1), (1, 3, 2, 1), (9, 1, 1, 1)]
+    versions.append_changes(spark.createDataFrame([_claim(1, t2, "Denied")], TABLES["claims"].struct), target, keys_per_range=5)
+    assert rows() == [(1, 1, 1, 1), (1, 2, 2, 2), (1, 3, 2, 1), (1, 3, 3, 2), (9, 1, 1, 1)]
+
+
 def test_version_upsert_keeps_latest_and_is_idempotent(spark):
     root = tempfile.mkdtemp(prefix="revcycle-stream-")
     landing, target, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
