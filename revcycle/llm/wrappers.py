@@ -35,6 +35,10 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)|
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+#: Between the elements of a path in a text slot; names hold no white space, which this counts as.
+_BELOW = "\x1f"
+
+
 class Block(NamedTuple):
     """A block of text, the path of elements around it, whether it stands apart, and its characters inside links."""
 
@@ -45,7 +49,9 @@ class Block(NamedTuple):
 
 
 def read_page(page: str) -> tuple[list[str], list[Block]]:
-    """A page as a stream of tags and text slots (``#``), and its blocks of text. Inline tags are left out of the stream."""
+    """A page as a stream of tags and text slots, and its blocks of text. Inline tags are left out of the stream.
+
+    A slot is ``#`` and the path of elements around it, so it keeps its place when streams are folded and aligned."""
     stream: list[str] = []
     out: list[Block] = []
     stack: list[tuple[str, str, bool]] = []  # tag, name, apart
@@ -56,8 +62,9 @@ def read_page(page: str) -> tuple[list[str], list[Block]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(held)).split())
         if text:
-            stream.append("#")
-            out.append(Block(tuple(s[1] for s in stack if s[0] not in LOOSE), bool(stack) and stack[-1][2], text, linked))
+            path = tuple(s[1] for s in stack if s[0] not in LOOSE)
+            stream.append("#" + _BELOW.join(path))
+            out.append(Block(path, bool(stack) and stack[-1][2], text, linked))
         held.clear()
         linked = 0
 
@@ -77,8 +84,8 @@ def read_page(page: str) -> tuple[list[str], list[Block]]:
         if t[2]:
             at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if at is not None:
+                stream += [f"/{s[0]}" for s in reversed(stack[at:])]
                 del stack[at:]
-                stream.append(f"/{tag}")
         else:
             if tag in LOOSE and stack and stack[-1][0] == tag:
                 stack.pop()
@@ -89,23 +96,40 @@ def read_page(page: str) -> tuple[list[str], list[Block]]:
                 tag not in ("html", "body", "article", "main") and bool(APART_WORDS.search(names)))
             name = f"{tag}.{'.'.join(sorted(re.sub('[0-9]+', '0', names).split()))}" if names else tag
             stream.append(name)
-            if tag not in VOID and not t[4].endswith("/"):
-                stack.append((tag, name, apart))
+            if tag not in VOID:
+                if t[4].endswith("/"):
+                    stream.append(f"/{tag}")
+                else:
+                    stack.append((tag, name, apart))
     flush()
     return stream, out
 
 
+def _whole(group: list[str]) -> bool:
+    """Whether every element that starts or ends in a group does both there."""
+    depth = 0
+    for token in group:
+        if token[0] == "/":
+            depth -= 1
+        elif token[0] not in "#+" and token.split(".")[0] not in VOID:
+            depth += 1
+        if depth < 0:
+            return False
+    return depth == 0 and group[0] != "+"
+
+
 def folded(stream: list[str], longest: int = 12) -> list[str]:
-    """The stream with groups of up to ``longest`` tokens that follow themselves written once, ended by ``+``."""
+    """The stream with groups of up to ``longest`` tokens that follow themselves written once, ended by ``+``. Only whole
+    elements are folded: equal tags in a row may also be elements inside each other."""
     for size in range(1, longest + 1):
         out: list[str] = []
         i = 0
         while i < len(stream):
             group = stream[i: i + size]
-            if len(group) == size and out[-size:] == group:
+            if len(group) == size and out[-size:] == group and _whole(group):
                 i += size
                 out.append("+")
-            elif size < len(out) and out[-1] == "+" and out[-size - 1: -1] == group:
+            elif size < len(out) and out[-1] == "+" and out[-size - 1: -1] == group and _whole(group):
                 i += size
             else:
                 out.append(stream[i])
@@ -128,17 +152,8 @@ def aligned(wrapper: list[str], other: list[str]) -> list[str]:
 
 def containers(wrapper: list[str]) -> set[tuple[str, ...]]:
     """Paths of the elements that hold a text slot in a wrapper."""
-    out, stack = set(), []
-    for token in (w.removeprefix("?") for w in wrapper):
-        if token == "#":
-            out.add(tuple(s for s in stack if s.split(".")[0] not in LOOSE))
-        elif token[0] == "/":
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].split(".")[0] == token[1:]), None)
-            if at is not None:
-                del stack[at:]
-        elif token != "+" and token.split(".")[0] not in VOID:
-            stack.append(token)
-    return out
+    slots = (w.removeprefix("?") for w in wrapper)
+    return {tuple(filter(None, s[1:].split(_BELOW))) for s in slots if s[0] == "#"}
 
 
 def main_path(weights: dict[tuple[str, ...], float]) -> tuple[str, ...] | None:
@@ -202,13 +217,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def align(group: pd.DataFrame) -> pd.DataFrame:
         wrapper: list[str] | None = None
         for key in sorted(group["key"]):
-            wrapper = key.split() if wrapper is None else aligned(wrapper, key.split())
+            tokens = key.split(" ") if key else []
+            wrapper = tokens if wrapper is None else aligned(wrapper, tokens)
         return pd.DataFrame({"host": group["host"].iloc[:1], "key": [" ".join(wrapper or ())]})
 
     def choose(wrapper: pd.DataFrame, regions: pd.DataFrame) -> pd.DataFrame:
         if wrapper.empty:
             return pd.DataFrame({"host": [], "wrapper": [], "main": []})
-        known = containers(wrapper["key"].iloc[0].split())
+        known = containers(list(filter(None, wrapper["key"].iloc[0].split(" "))))
         weights = {path: w for path, w in ((tuple(k.split()[1:]), w) for k, w in zip(regions["key"], regions["weight"])) if path in known}
         main = main_path(weights)
         return pd.DataFrame({"host": wrapper["host"].iloc[:1], "wrapper": wrapper["key"].iloc[:1], "main": [None if main is None else " ".join(main)]})

@@ -33,6 +33,18 @@ def test_wrappers_fold_repeats_and_align_options():
     assert wrappers.aligned("div # /div".split(), "div h1 # /h1 # /div".split()).count("#") == 1
 
 
+def test_equal_elements_inside_each_other(spark):
+    """Made-up pages whose article is two plain elements deep, or in an element that only some pages of the host have."""
+    text = "A long article. " * 20
+    deep = f"<body><div><div><p>{text}</p></div></div><div class='byline'>By X</div></body>"
+    named = "<body><div class='{0}'><p>" + text + "</p></div><div class='byline'>By X</div></body>"
+    rows = [(1, "http://a.org/1", deep), (2, "http://b.org/1", named.format("old")), (3, "http://b.org/2", named.format("new")),
+            (4, "http://c.org/1", f"<body><div><div><article>{text}</article></div></div><div class='byline'>By X</div></body>")]
+    got = wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 4 and all(text.strip() in r.text for r in got)
+    assert wrappers.folded("div div # /div /div".split()) == "div div # /div /div".split()
+
+
 def test_archives_round_trip_in_small_ranges(pages):
     archives = warc.write_archives(pages, tempfile.mkdtemp(prefix="revcycle-warc-"))
     rows = [(None if r.id is None else int(r.id), r.payload_bytes, r.record_type, r.refers_to, r.payload) for r in warc.read_archives(archives, 300).collect()]
