@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -29,7 +28,8 @@ APART_WORDS = re.compile(
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that an opening tag of the same kind ends, so that a missing end tag nests nothing.
-LOOSE = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LOOSE = HEADINGS | frozenset("p li dt dd tr td th option".split())
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -40,43 +40,47 @@ _BELOW = "\x1f"
 
 
 class Block(NamedTuple):
-    """A block of text, the path of elements around it, whether it stands apart, and its characters inside links."""
+    """A block of text, the path of elements around it, whether it stands apart, and, if not, whether it has words besides links."""
 
     path: tuple[str, ...]
     apart: bool
     text: str
-    linked: int
+    words: bool
 
 
 def read_page(page: str) -> tuple[list[str], list[Block]]:
     """A page as a stream of tags and text slots, and its blocks of text. Inline tags are left out of the stream.
 
-    A slot is ``#`` and the path of elements around it, so it keeps its place when streams are folded and aligned."""
+    A slot is ``#`` and the path of elements around it, so it keeps its place when streams are folded and aligned. Slots of
+    text that stands apart, and of links without other words, are ``-``. A linked heading counts as words."""
     stream: list[str] = []
     out: list[Block] = []
     stack: list[tuple[str, str, bool]] = []  # tag, name, apart
     held: list[str] = []
-    linked = links = 0
+    plain: list[str] = []  # what of it is outside links
+    link = False
 
     def flush() -> None:
-        nonlocal linked
         text = " ".join(html.unescape("".join(held)).split())
         if text:
             path = tuple(s[1] for s in stack if s[0] not in LOOSE)
-            stream.append("#" + _BELOW.join(path))
-            out.append(Block(path, bool(stack) and stack[-1][2], text, linked))
+            apart = bool(stack) and stack[-1][2]
+            words = not apart and (any(s[0] in HEADINGS for s in stack) or bool(re.search(r"\w", html.unescape("".join(plain)))))
+            stream.append("#" + _BELOW.join(path) if words else "-")
+            out.append(Block(path, apart, text, words))
         held.clear()
-        linked = 0
+        plain.clear()
 
     for t in _TOKEN.finditer(page):
         tag = (t[3] or "").lower()
         if not tag:
             if t[0][0] != "<" or t[0] == "<":
                 held.append(t[0])
-                linked += len(t[0]) if links else 0
+                if not link:
+                    plain.append(t[0])
             continue
         if tag in INLINE:
-            links = max(0, links + (-1 if t[2] else 1)) if tag == "a" else links
+            link = not t[2] and "href" in t[4].lower() if tag == "a" else link
             if tag in ("br", "img"):
                 held.append(" ")
             continue
@@ -111,7 +115,7 @@ def _whole(group: list[str]) -> bool:
     for token in group:
         if token[0] == "/":
             depth -= 1
-        elif token[0] not in "#+" and token.split(".")[0] not in VOID:
+        elif token[0] not in "#-+" and token.split(".")[0] not in VOID:
             depth += 1
         if depth < 0:
             return False
@@ -151,46 +155,32 @@ def aligned(wrapper: list[str], other: list[str]) -> list[str]:
 
 
 def containers(wrapper: list[str]) -> set[tuple[str, ...]]:
-    """Paths of the elements that hold a text slot in a wrapper."""
+    """Paths of the elements that hold the article's text slots in a wrapper."""
     slots = (w.removeprefix("?") for w in wrapper)
     return {tuple(filter(None, s[1:].split(_BELOW))) for s in slots if s[0] == "#"}
 
 
-def main_path(weights: dict[tuple[str, ...], float]) -> tuple[str, ...] | None:
-    """The innermost element around most of the article text: from the root down, as long as one child holds nine
-    tenths of what is there. An ``article`` or ``main`` on the way ends the descent."""
+def main_path(paths: set[tuple[str, ...]]) -> tuple[str, ...] | None:
+    """The innermost element around all of the paths. An ``article`` or ``main`` met on the way down ends the descent."""
     at: tuple[str, ...] = ()
-    while weights:
-        below: dict[tuple[str, ...], float] = defaultdict(float)
-        for path, w in weights.items():
-            if path[: len(at)] == at and len(path) > len(at):
-                below[path[: len(at) + 1]] += w
-        total = sum(w for path, w in weights.items() if path[: len(at)] == at)
-        best = max(below, key=lambda p: (below[p], p), default=None)
-        named = [p for p in below if p[-1].split(".")[0] in ("article", "main")]
-        if named:
-            return named[0] if len(named) == 1 else at
-        if best is None or below[best] < 0.9 * total:
+    while paths:
+        below = {p[: len(at) + 1] for p in paths}
+        named = [p for p in below - {at} if p[-1].split(".")[0] in ("article", "main")]
+        if len(named) == 1:
+            return named[0]
+        if named or len(below) > 1 or at in below:
             return at
-        at = best
+        at = below.pop()
     return None
 
 
-def _weights(blocks: list[Block]) -> dict[tuple[str, ...], float]:
-    out: dict[tuple[str, ...], float] = defaultdict(float)
-    for b in blocks:
-        if not b.apart:
-            out[b.path] += max(0, len(b.text) - 2 * b.linked)
-    return out
-
-
 def article(page: str, main: tuple[str, ...] | None) -> str:
     """Blocks of a page inside its host's main element, or inside its own if it has nothing there."""
     _, blocks = read_page(page)
     fit = [b for b in blocks if not b.apart]
     inside = [b for b in fit if main is not None and b.path[: len(main)] == main]
     if not inside:
-        own = main_path(_weights(blocks))
+        own = main_path({b.path for b in fit if b.words} or {b.path for b in fit})
         inside = [b for b in fit if own is not None and b.path[: len(own)] == own]
     return "\n".join(b.text for b in inside)
 
@@ -198,21 +188,16 @@ def article(page: str, main: tuple[str, ...] | None) -> str:
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host``, ``wrapper`` (its tokens) and ``main`` (path of the main element) from ``pages`` (``host``, ``html``).
 
-    Each page becomes a stream of tags and text slots with repeated groups folded. Equal streams are counted
+    Each page becomes a stream of tags and text slots with repeated groups folded. Equal streams are dropped
     before they are shuffled; a host's distinct streams are then aligned one after another, first in parts, so a large
-    host is spread over tasks, and the parts with each other. The main element is the one among the wrapper's that
-    holds most text outside links over all pages of the host.
+    host is spread over tasks, and the parts with each other. The main element is the innermost one around all slots of
+    the wrapper that hold article text.
     """
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found: dict[tuple[str, str], float] = defaultdict(float)
-            for host, page in zip(b.column(0).to_pylist(), utf8(b.column(1))):
-                stream, blocks = read_page(page.as_py().decode())
-                found[host, " ".join(folded(stream))] += 0.0
-                for path, w in _weights(blocks).items():
-                    found[host, "> " + " ".join(path)] += w
+            found = {(host, " ".join(folded(read_page(page.as_py().decode())[0]))) for host, page in zip(b.column(0).to_pylist(), utf8(b.column(1)))}
             host, key = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(host, pa.string()), pa.array(key, pa.string()), pa.array(list(found.values()), pa.float64())], ["host", "key", "weight"])
+            yield pa.RecordBatch.from_arrays([pa.array(host, pa.string()), pa.array(key, pa.string())], ["host", "key"])
 
     def align(group: pd.DataFrame) -> pd.DataFrame:
         wrapper: list[str] | None = None
@@ -221,26 +206,23 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             wrapper = tokens if wrapper is None else aligned(wrapper, tokens)
         return pd.DataFrame({"host": group["host"].iloc[:1], "key": [" ".join(wrapper or ())]})
 
-    def choose(wrapper: pd.DataFrame, regions: pd.DataFrame) -> pd.DataFrame:
-        if wrapper.empty:
-            return pd.DataFrame({"host": [], "wrapper": [], "main": []})
-        known = containers(list(filter(None, wrapper["key"].iloc[0].split(" "))))
-        weights = {path: w for path, w in ((tuple(k.split()[1:]), w) for k, w in zip(regions["key"], regions["weight"])) if path in known}
-        main = main_path(weights)
-        return pd.DataFrame({"host": wrapper["host"].iloc[:1], "wrapper": wrapper["key"].iloc[:1], "main": [None if main is None else " ".join(main)]})
-
-    seen = saved(pages.select("host", "html").mapInArrow(streams, "host string, key string, weight double").groupBy("host", "key").agg(F.sum("weight").alias("weight")))
-    region = F.col("key").startswith("> ") | (F.col("key") == "> ")
-    parts = seen.filter(~region).groupBy("host", F.pmod(F.xxhash64("key"), F.lit(16)).alias("part")).applyInPandas(lambda g: align(g), "host string, key string")
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            mains = [main_path(containers(key.split(" ") if key else [])) for key in b.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array([None if m is None else " ".join(m) for m in mains], pa.string())], ["host", "wrapper", "main"])
+
+    seen = pages.select("host", "html").mapInArrow(streams, "host string, key string").distinct()
+    parts = seen.groupBy("host", F.pmod(F.xxhash64("key"), F.lit(16)).alias("part")).applyInPandas(lambda g: align(g), "host string, key string")
     whole = parts.groupBy("host").applyInPandas(lambda g: align(g), "host string, key string")
-    return whole.groupBy("host").cogroup(seen.filter(region).groupBy("host")).applyInPandas(choose, "host string, wrapper string, main string")
+    return whole.mapInArrow(choose, "host string, wrapper string, main string")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of ``pages``.
 
     The text is that of the page's article: menus, headers, footers, side bars, notices, adverts, forms, scripts and
-    reader comments are left out. Character references are decoded, white space inside a block becomes one space,
+    reader comments are left out, and text beside an ``article`` or ``main`` element; nothing else is. Lists of links without a
+    telling name count as menus if they lie outside the element around all other text. Character references are decoded, white space inside a block becomes one space,
     and blocks are joined by line breaks. Null and empty pages, and pages without an article, give an empty text.
     Pages whose url is null or has no host share a wrapper.
     """

@@ -45,6 +45,15 @@ def test_equal_elements_inside_each_other(spark):
     assert wrappers.folded("div div # /div /div".split()) == "div div # /div /div".split()
 
 
+def test_text_beside_a_long_element_stays():
+    """A made-up page with a linked title and a lede before its long text, and a menu without a name."""
+    page = ("<body><div><a href='/'>Home</a> | <a href='/n'>News</a></div><div class='page'><h1><a href='/1'>Title</a></h1><div><p>Lede</p></div>"
+            f"<div class='text'><p>{'long ' * 400}</p></div></div></body>")
+    stream, _ = wrappers.read_page(page)
+    main = wrappers.main_path(wrappers.containers(wrappers.folded(stream)))
+    assert wrappers.article(page, main) == wrappers.article(page, None) == "Title\nLede\n" + ("long " * 400).strip()
+
+
 def test_archives_round_trip_in_small_ranges(pages):
     archives = warc.write_archives(pages, tempfile.mkdtemp(prefix="revcycle-warc-"))
     rows = [(None if r.id is None else int(r.id), r.payload_bytes, r.record_type, r.refers_to, r.payload) for r in warc.read_archives(archives, 300).collect()]
