@@ -22,6 +22,29 @@ BATCH_BYTES = 4 << 20
 _MARK = "▁".encode()
 
 
+#: Odd step between the counters of random numbers: 2**64 over the golden ratio.
+_STEP = 0x9E3779B97F4A7C15
+#: Multiplier of the congruential generator that goes on from a unit's seed (Knuth's MMIX).
+_TIMES = np.uint64(6364136223846793005)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """SplitMix64's hash of each counter, in place."""
+    x ^= x >> np.uint64(30)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
+
+
+def _unit_seeds(seeds: np.ndarray, sample: int, sizes: np.ndarray) -> np.ndarray:
+    """A seed for every unit, from its text's seed, the sample's number and its place among the ``sizes`` units of the text."""
+    own = _mixed(seeds + np.uint64((sample + 1) * _STEP % 2**64))
+    own -= (np.cumsum(sizes) - sizes).astype(np.uint64) * np.uint64(_STEP)
+    return _mixed(np.repeat(own, sizes) + np.arange(sizes.sum(), dtype=np.uint64) * np.uint64(_STEP))
+
+
 class Lattices:
     """Piece lattices of distinct units, compiled together, from which paths are drawn forwards.
 
@@ -104,24 +127,27 @@ class Lattices:
             chance[:, i, reach:] = chance[:, i, reach - 1: reach]
         return ids, chance
 
-    def draw(self, units: np.ndarray, start: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, ...]:
+    def draw(self, units: np.ndarray, start: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, ...]:
         """One path through each of ``units`` from byte ``start``: pieces, their edges' probabilities, their starts,
-        all end to end, and the number of pieces of each unit."""
+        all end to end, and the number of pieces of each unit. A unit's path depends on its own seed alone."""
         count = np.zeros(len(units), np.int64)
         parts = []
         lengths = self.length[units]
         for who in _by_length(lengths):
             n = int(lengths[who[0]])
             ids, chance = self.groups[n]  # chances run up over the edges of a start
-            slot, at, turn = self.slot[units[who]], start[who], 0
+            slot, at, seed, turn = self.slot[units[who]], start[who], seeds[who], 0
             while True:
                 live = np.flatnonzero(at < n)
                 if len(live) < len(at):
-                    who, slot, at = who[live], slot[live], at[live]
+                    who, slot, at, seed = who[live], slot[live], at[live], seed[live]
                 if not len(who):
                     break
                 sums = chance[slot, at]
-                edge = (sums > (rng.random(len(who), np.float32) * sums[:, -1] * np.float32(1 - 2**-22))[:, None]).argmax(1)
+                seed *= _TIMES
+                seed += np.uint64(_STEP)
+                share = (seed >> np.uint64(40)).astype(np.float32) * np.float32(2**-24 * (1 - 2**-22))
+                edge = (sums > (share * sums[:, -1])[:, None]).argmax(1)
                 row = np.arange(len(who))
                 parts.append((who, turn, ids[slot, at, edge], sums[row, edge] - np.where(edge, sums[row, edge - 1], 0), at))
                 count[who] += 1
@@ -215,7 +241,7 @@ def sample_segmentations(texts: list[bytes], seeds: list[int], lattices: Lattice
     lattices.compile(distinct)
     held = np.split(flat, np.cumsum(sizes)[:-1])
     rngs = [np.random.Generator(np.random.Philox(key=s)) for s in seeds]
-    shared = np.random.default_rng(seeds)
+    own = np.array(seeds, np.uint64)
     out: list[list[_Path]] = [[] for _ in texts]
     queues: list[list] = [[] for _ in texts]
 
@@ -224,13 +250,13 @@ def sample_segmentations(texts: list[bytes], seeds: list[int], lattices: Lattice
         value, at = path.next_branch()
         heapq.heappush(queues[doc], (-value, len(out[doc]) - 1, at))
 
-    pieces, chances, starts, count = lattices.draw(flat, np.zeros(len(flat), np.int64), shared)
+    pieces, chances, starts, count = lattices.draw(flat, np.zeros(len(flat), np.int64), _unit_seeds(own, 0, sizes))
     unit = np.repeat(np.concatenate([np.arange(n) for n in sizes]) if len(sizes) else flat, count)
     ends = np.cumsum(np.bincount(np.repeat(np.arange(len(texts)), sizes), count, len(texts)).astype(np.int64))
     for doc, z in enumerate(ends):
         a = ends[doc - 1] if doc else 0
         add(doc, _Path(unit[a:z], starts[a:z], pieces[a:z], chances[a:z], float(rngs[doc].gumbel()), rngs[doc]))
-    for _ in range(samples - 1):
+    for sample in range(1, samples):
         turns = []
         for doc, queue in enumerate(queues):
             if queue[0][0] == np.inf:
@@ -243,6 +269,7 @@ def sample_segmentations(texts: list[bytes], seeds: list[int], lattices: Lattice
             chance = np.diff(chance, prepend=np.float32(0))
             free = chance.astype(np.float64)
             free[gone] = 0
+            free = np.trim_zeros(free, "b")  # how many follow depends on other texts' units
             edge = int(rng.choice(len(free), p=free / free.sum()))
             path.rest[at] = -np.inf
             following, again = path.next_branch()
@@ -252,7 +279,7 @@ def sample_segmentations(texts: list[bytes], seeds: list[int], lattices: Lattice
         begin = [np.concatenate(([path.start[at] + edge + 1], np.zeros(len(r) - 1, np.int64))) for (_, path, at, _, _, _, edge, _), r in zip(turns, rest)]
         if not turns:
             break
-        pieces, chances, starts, count = lattices.draw(np.concatenate(rest), np.concatenate(begin), shared)
+        pieces, chances, starts, count = lattices.draw(np.concatenate(rest), np.concatenate(begin), _unit_seeds(own[[t[0] for t in turns]], sample, np.array([len(r) for r in rest])))
         a = c = 0
         for (doc, path, at, score, piece, chance, _, taken), r in zip(turns, rest):
             n = count[c: c + len(r)]
@@ -275,7 +302,8 @@ def encode_samples(docs: DataFrame, path: str, samples: int = 2, alpha: float =
     segmentations of every text under the SentencePiece vocabulary at ``path``.
 
     ``inclusion`` is the chance that a sample of this size holds the segmentation, given the threshold; dividing by
-    it makes sums over the samples unbiased. Draws are seeded by the row's id and text, so reruns repeat them.
+    it makes sums over the samples unbiased. Draws are seeded by the row's id and text alone, so reruns
+    repeat them whatever rows are beside it.
     Smaller ``batch_bytes`` take less memory and more time.
     A text with fewer segmentations gives all it has; null and empty texts give one without pieces.
     """
@@ -286,7 +314,7 @@ def encode_samples(docs: DataFrame, path: str, samples: int = 2, alpha: float =
             for first, last, *_ in byte_chunks(texts, batch_bytes):
                 held = texts.slice(first, last - first).to_pylist()
                 keys = b.column(2).slice(first, last - first).to_pylist()
-                # One text at a time would redo the lattices; each text's own noise comes from its own seed.
+                # One text at a time would redo the lattices; all that is random about a text comes from its own seed.
                 found = sample_segmentations(held, [xxhash.xxh3_64_intdigest(t, k & (1 << 63) - 1) for t, k in zip(held, keys)], lattices, samples)
                 rows = [(first + i, n, *s) for i, each in enumerate(found) for n, s in enumerate(each, 1)]
                 index, number, pieces, log_prob, inclusion = zip(*rows)

@@ -128,6 +128,14 @@ def test_segmentations_decode_and_are_distinct(docs):
     assert rows == found.withColumn("text", segmentation.decode_pieces("pieces", MODEL)).collect()
 
 
+def test_a_text_is_sampled_alike_alone_and_among_others(texts):
+    lattices, texts = segmentation.Lattices(MODEL), [(t or "").encode() for t in texts]
+    plain = lambda found: [[(p.tolist(), log_prob, score) for p, log_prob, score in f] for f in found]
+    together = plain(segmentation.sample_segmentations(texts, list(range(len(texts))), lattices, 4))
+    for i, text in enumerate(texts):
+        assert plain(segmentation.sample_segmentations([text], [i], lattices, 4)) == [together[i]]
+
+
 def test_sampling_follows_the_lattice():
     lattices, n = segmentation.Lattices(MODEL), 3000
     found = segmentation.sample_segmentations([b"then"] * n, list(range(n)), lattices, 2)
