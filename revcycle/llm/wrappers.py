@@ -31,6 +31,9 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LOOSE = HEADINGS | frozenset("p li dt dd tr td th option".split())
 
+#: Streams of a host that are aligned in one group, on average, and partial wrappers at most.
+GROUP = 16
+
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -189,8 +192,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host``, ``wrapper`` (its tokens) and ``main`` (path of the main element) from ``pages`` (``host``, ``html``).
 
     Each page becomes a stream of tags and text slots with repeated groups folded. Equal streams are dropped
-    before they are shuffled; a host's distinct streams are then aligned one after another, first in parts, so a large
-    host is spread over tasks, and the parts with each other. The main element is the innermost one around all slots of
+    before they are shuffled; a host's distinct streams are then aligned in groups of about ``GROUP``, the groups' wrappers
+    again in such groups, and so on until one is left, so no task takes more of a large host than that. The main element is the innermost one around all slots of
     the wrapper that hold article text.
     """
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,17 +207,25 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         for key in sorted(group["key"]):
             tokens = key.split(" ") if key else []
             wrapper = tokens if wrapper is None else aligned(wrapper, tokens)
-        return pd.DataFrame({"host": group["host"].iloc[:1], "key": [" ".join(wrapper or ())]})
+        return pd.DataFrame({"host": group["host"].iloc[:1], "part": group["part"].iloc[:1], "key": [" ".join(wrapper or ())]})
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             mains = [main_path(containers(key.split(" ") if key else [])) for key in b.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array([None if m is None else " ".join(m) for m in mains], pa.string())], ["host", "wrapper", "main"])
 
-    seen = pages.select("host", "html").mapInArrow(streams, "host string, key string").distinct()
-    parts = seen.groupBy("host", F.pmod(F.xxhash64("key"), F.lit(16)).alias("part")).applyInPandas(lambda g: align(g), "host string, key string")
-    whole = parts.groupBy("host").applyInPandas(lambda g: align(g), "host string, key string")
-    return whole.mapInArrow(choose, "host string, wrapper string, main string")
+    left = saved(pages.select("host", "html").mapInArrow(streams, "host string, key string").distinct())
+    most = left.groupBy("host").count().agg(F.max("count")).first()[0] or 0
+    parts = 1
+    while parts * GROUP < most:
+        parts *= GROUP
+    left = left.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts)))
+    while True:
+        left = left.groupBy("host", "part").applyInPandas(lambda g: align(g), "host string, part long, key string")
+        if parts == 1:
+            return left.select("host", "key").mapInArrow(choose, "host string, wrapper string, main string")
+        parts //= GROUP
+        left = saved(left).withColumn("part", F.pmod("part", F.lit(parts)))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

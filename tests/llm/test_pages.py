@@ -54,6 +54,19 @@ def test_text_beside_a_long_element_stays():
     assert wrappers.article(page, main) == wrappers.article(page, None) == "Title\nLede\n" + ("long " * 400).strip()
 
 
+def test_varied_markup_is_aligned_in_small_groups(spark, monkeypatch):
+    """Made-up pages of one host, each with an element of its own."""
+    steps = []
+    monkeypatch.setattr(wrappers, "GROUP", 4)
+    monkeypatch.setattr(wrappers, "saved", lambda df: steps.append(df) or df)
+    name = lambda i: "".join(chr(97 + int(c)) for c in str(i))
+    rows = [("a.org", f"<body><div class='{name(i)}'><p>text</p></div></body>") for i in range(60)] + [("b.org", ""), (None, None)]
+    got = {r.host: r for r in wrappers.infer_wrappers(spark.createDataFrame(rows, "host string, html string")).collect()}
+    assert [df.filter("host = 'a.org'").count() <= most for df, most in zip(steps, (60, 16, 4), strict=True)] == [True] * 3
+    assert len(got) == 3 and got["a.org"].main == "body" and got["b.org"].main is None
+    assert wrappers.containers(got["a.org"].wrapper.split(" ")) == {("body", f"div.{name(i)}") for i in range(60)}
+
+
 def test_archives_round_trip_in_small_ranges(pages):
     archives = warc.write_archives(pages, tempfile.mkdtemp(prefix="revcycle-warc-"))
     rows = [(None if r.id is None else int(r.id), r.payload_bytes, r.record_type, r.refers_to, r.payload) for r in warc.read_archives(archives, 300).collect()]
