@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcycle.llm.common import tokenizer_path
+from revcycle.llm.common import saved, tokenizer_path
 from revcycle.llm.decontamination import contamination
 from revcycle.llm.repeats import with_spans, without_repeats
 from revcycle.llm.segmentation import encode_samples
@@ -19,10 +19,6 @@ from revcycle.session import work_dir
 from revcycle.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select(F.col("doc_id").alias("_gone")), F.col("doc_id") == F.col("_gone"), "left_anti")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, fitted on those of them with a label, scores under one half."""
     model = fit_toxicity(docs, read_table(spark, folder, "labels").filter(~held_out()))
@@ -30,8 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id. Rows without an id stay."""
-    return _without(docs, near_duplicates(docs).filter("doc_id != component_id"))
+    """One document of each near-duplicate group: the one with the smallest id, or any if none has an id."""
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))  # ids may be missing or repeated
+    groups = near_duplicates(keyed, "_key").select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    rows = keyed.groupBy("_key", "doc_id").agg(F.count("*").alias("_copies")).join(groups, "_key")
+    one = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key", "_copies")).alias("one")
+    kept = keyed.join(saved(rows.groupBy("component_id").agg(one).select("one._key", "one._copies")), "_key")
+    # Only rows that are there several times with the same id and text have to be brought together.
+    return kept.filter("_copies = 1").unionByName(kept.filter("_copies > 1").dropDuplicates(["_key"])).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,11 +45,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any ten-word window of a benchmark item."""
-    return _without(docs, contamination(docs, read_table(spark, folder, "benchmark")).filter("contaminated"))
+    keyed = docs.withColumn("_key", F.xxhash64("text"))  # the text alone decides
+    found = contamination(keyed, read_table(spark, folder, "benchmark"), doc_id="_key").filter("contaminated")
+    return keyed.join(found.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Two distinct sampled segmentations of every document."""
+    """Two distinct sampled segmentations of every document, and whether they decode to its text."""
     return encode_samples(docs, tokenizer_path("piece_bpe_32k.model"), batch_bytes=1 << 20)
 
 
