@@ -296,10 +296,29 @@ def sample_segmentations(texts: list[bytes], seeds: list[int], lattices: Lattice
     return result
 
 
+def _spellings(path: str) -> pa.Array:
+    """The bytes that each piece of the vocabulary stands for."""
+    sp = sentencepiece.SentencePieceProcessor(model_file=path)
+    pieces = enumerate(map(sp.id_to_piece, range(sp.get_piece_size())))
+    return pa.array([bytes([int(p[1:-1], 16)]) if sp.is_byte(i) else b"" if sp.is_control(i) else p.encode().replace(_MARK, b" ") for i, p in pieces], pa.large_binary())
+
+
+def _decoded(pieces: pa.Array, sizes: np.ndarray, spellings: pa.Array) -> Iterator[bytes]:
+    """Texts of ``sizes`` pieces each, without the space that encoding puts in front."""
+    spelt = spellings.take(pieces)
+    ends = np.frombuffer(spelt.buffers()[1], np.int64)[np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))] if len(pieces) else np.zeros(len(sizes) + 1, np.int64)
+    data = memoryview(spelt.buffers()[2] or b"")
+    for a, z in zip(ends[:-1].tolist(), ends[1:].tolist()):
+        yield bytes(data[a:z]).removeprefix(b" ")
+
+
 def encode_samples(docs: DataFrame, path: str, samples: int = 2, alpha: float = 1.0, id_col: str = "doc_id",
                    text_col: str = "text", batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """``doc_id``, ``sample`` (from 1), ``pieces``, ``n_pieces``, ``log_prob`` and ``inclusion`` of up to ``samples`` distinct
-    segmentations of every text under the SentencePiece vocabulary at ``path``.
+    """``doc_id``, ``sample`` (from 1), ``pieces``, ``n_pieces``, ``log_prob``, ``inclusion`` and ``restored`` of up to ``samples``
+    distinct segmentations of every text under the SentencePiece vocabulary at ``path``.
+
+    Every segmentation is decoded again; ``restored`` tells whether that gives the text back. It does unless the text holds
+    the tokenizer's mark for a space (U+2581); a null text counts as empty.
 
     ``inclusion`` is the chance that a sample of this size holds the segmentation, given the threshold; dividing by
     it makes sums over the samples unbiased. Draws are seeded by the row's id and text alone, so reruns
@@ -308,7 +327,7 @@ def encode_samples(docs: DataFrame, path: str, samples: int = 2, alpha: float =
     A text with fewer segmentations gives all it has; null and empty texts give one without pieces.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices = Lattices(path, alpha)
+        lattices, spellings = Lattices(path, alpha), _spellings(path)
         for b in batches:
             texts = utf8(b.column(1))
             for first, last, *_ in byte_chunks(texts, batch_bytes):
@@ -319,14 +338,16 @@ def encode_samples(docs: DataFrame, path: str, samples: int = 2, alpha: float =
                 rows = [(first + i, n, *s) for i, each in enumerate(found) for n, s in enumerate(each, 1)]
                 index, number, pieces, log_prob, inclusion = zip(*rows)
                 sizes = np.fromiter(map(len, pieces), np.int32, len(pieces))
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(np.concatenate(pieces), pa.int32()))
+                flat = pa.array(np.concatenate(pieces), pa.int32())
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), flat)
+                restored = [held[i - first] == text for i, text in zip(index, _decoded(flat, sizes, spellings))]
                 yield pa.RecordBatch.from_arrays(
-                    [b.column(0).take(pa.array(index)), pa.array(number, pa.int32()), lists, pa.array(sizes), pa.array(log_prob), pa.array(inclusion)],
-                    ["doc_id", "sample", "pieces", "n_pieces", "log_prob", "inclusion"])
+                    [b.column(0).take(pa.array(index)), pa.array(number, pa.int32()), lists, pa.array(sizes), pa.array(log_prob), pa.array(inclusion), pa.array(restored)],
+                    ["doc_id", "sample", "pieces", "n_pieces", "log_prob", "inclusion", "restored"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col)).alias("key"))
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"doc_id {kind}, sample int, pieces array<int>, n_pieces int, log_prob double, inclusion double")
+    return source.mapInArrow(run, f"doc_id {kind}, sample int, pieces array<int>, n_pieces int, log_prob double, inclusion double, restored boolean")
 
 
 def decode_pieces(pieces: str | Column, path: str) -> Column:
@@ -335,13 +356,15 @@ def decode_pieces(pieces: str | Column, path: str) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        sp = sentencepiece.SentencePieceProcessor(model_file=path)
+        spellings = _spellings(path)
         for ids in batches:
-            yield pd.Series([None if x is None else sp.decode(x.tolist()) for x in ids], dtype="object")
+            full = [() if x is None else x for x in ids]
+            texts = _decoded(pa.array(np.concatenate([*full, ()]), pa.int32()), np.array([len(x) for x in full], np.int64), spellings)
+            yield pd.Series([None if x is None else t.decode(errors="replace") for x, t in zip(ids, texts)], dtype="object")
 
     return decode(pieces)
 
 
 def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Two distinct sampled segmentations of every document."""
+    """Two distinct sampled segmentations of every document, and whether they decode to its text."""
     return encode_samples(read_table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))

@@ -123,6 +123,9 @@ def test_segmentations_decode_and_are_distinct(docs):
     found = segmentation.encode_samples(docs, MODEL, samples=4)
     rows = found.withColumn("text", segmentation.decode_pieces("pieces", MODEL)).collect()
     assert {r.text for r in rows} == {t.text or "" for t in docs.select("text").collect()}
+    assert all(r.restored for r in rows)
+    sp = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    assert all(r.text == sp.decode(r.pieces) for r in rows)
     assert len({(r.doc_id, r.text, tuple(r.pieces)) for r in rows if r.doc_id and r.doc_id > 7 and r.text and r.doc_id < 25}) == sum(
         1 for r in rows if r.doc_id and r.doc_id > 7 and r.text and r.doc_id < 25)
     assert rows == found.withColumn("text", segmentation.decode_pieces("pieces", MODEL)).collect()
