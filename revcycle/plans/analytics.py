@@ -206,7 +206,7 @@ def open_claim_aging(claims: DataFrame, payments: DataFrame, as_of: dt.date = ru
     """Accounts-receivable aging of open claims: pending ones, and settled ones without any remittance, by days
     since submission."""
     cur = current(claims, "ClaimStatus", "SubmissionDateKey", "TotalBilledAmount")
-    paid = payments.select("ClaimKey").repartition("ClaimKey").distinct()
+    paid = payments.select("ClaimKey").distinct()
     x = cur.join(paid, "ClaimKey", "left_anti").filter(F.col("ClaimStatus").isin(*rules.SETTLED_STATUSES))
     pending = cur.filter(F.col("ClaimStatus") == "Pending")
     opened = pending.unionByName(x)

@@ -38,6 +38,10 @@ def test_claims_scan_is_pruned_and_limited_before_shuffle(spark, sf001):
     assert "ClaimKey" in scan and "ClaimStatus" in scan and "PatientKey" not in scan
 
 
+def test_payment_copies_are_dropped_before_the_shuffle(spark, sf001):
+    assert "REPARTITION_BY_COL" not in _plan(jobs.open_claim_aging(spark, sf001))
+
+
 def test_uniform_does_not_depend_on_partitioning(spark):
     df = spark.range(1000).withColumnRenamed("id", "ClaimKey")
     a = df.repartition(3).select("ClaimKey", uniform("x", "ClaimKey").alias("u")).collect()
