@@ -204,7 +204,7 @@ def range_borders(rows: DataFrame) -> dict[tuple[int, bool], tuple[str, str | No
             ways = [(before, after, *way) for before, found in turns_table(turns).items() for after, way in found.items()]
             order = {audit: n for n, audit in enumerate(sorted({w[3] for w in ways}))}
             before, after, cost, audit = zip(*ways)
-            same = [pa.array([x] * len(ways)) for x in (TaskContext.get().partitionId(), i > 0, str(last))]
+            same = [pa.array([x] * len(ways)) for x in (TaskContext.get().partitionId(), i > 0, str(last) or " ")]
             yield pa.RecordBatch.from_arrays([pa.concat_arrays(name.chunks).take(pa.array([0] * len(ways))), *same, pa.array(before), pa.array(after), pa.array(cost),
                                               pa.array([order[a] for a in audit])], ["id", "part", "later", "initial", "before", "after", "cost", "rank"])
 
