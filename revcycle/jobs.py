@@ -12,7 +12,18 @@ from revcycle.functions import once_per_key
 from revcycle.operators import claims as claims_ops
 from revcycle.operators import dimensions as dims
 from revcycle.operators import conform, keys, quality, remits
-from revcycle.plans import analytics, claim_build, measures, models, reports, warehouse
+from revcycle.plans import (
+    analytics,
+    claim_build,
+    denials,
+    loading,
+    measures,
+    models,
+    receivables,
+    reports,
+    research,
+    warehouse,
+)
 from revcycle.plans.common import current
 from revcycle.schema import TABLES
 from revcycle.session import work_dir
@@ -312,8 +323,17 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def load_warehouse_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The same refresh from a folder of headed CSV files, one file or folder named after each table. The warehouse
     goes to ``root``, or to the work area."""
-    tables = {name: csv.read_table_csv(spark, folder, name) for name in TABLES}
-    return warehouse.load_warehouse(spark, tables, root or work_dir(spark, "warehouse"))
+    return warehouse.load_warehouse(spark, _csv_tables(spark, folder), root or work_dir(spark, "warehouse"))
+
+
+def load_valid_csv(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the rows of a folder of headed CSV files that fit the warehouse's schema, and keep the others apart with the
+    reasons; one row per table with rows read, rejected and loaded."""
+    return loading.load_valid_rows(spark, _csv_tables(spark, folder), root or work_dir(spark, "warehouse"))
+
+
+def _csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: csv.read_table_csv(spark, folder, name) for name in TABLES}
 
 
 def export_warehouse_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,6 +359,17 @@ def warehouse_jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
     return back.select("ClaimKey", "ClaimStatus", "TotalBilledAmount", "TotalPaidAmount")
 
 
+def warehouse_database_load(spark: SparkSession, folder: str) -> DataFrame:
+    """All eleven tables into a relational database with its keys in force, and each claim read back with its related
+    rows. The database is an embedded one in the work area (no server is started); :func:`revcycle.sources.jdbc.replace_tables`
+    takes the address of any other."""
+    area = work_dir(spark, "database")
+    screened = loading.screen_tables(Tables(spark, folder).all(), f"{area}/screened")
+    url, props = f"jdbc:derby:{area.removeprefix('file:')}/warehouse;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    jdbc.replace_tables({name: loading.loadable(df) for name, df in screened.items()}, url, properties=props)
+    return loading.related_rows(jdbc.read_tables(spark, url, properties=props))
+
+
 # Analytics.
 def payer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """One row per payer: volume, collections, denial percentage, first-pass rate and payment speed."""
@@ -545,3 +576,40 @@ def denial_trend_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly denials per payer type and denial category with the change from the previous month."""
     t = Tables(spark, folder)
     return analytics.denial_trend_by_category(t.payments, t.claims, t.payers)
+
+
+# Receivables, denials and research.
+def receivables_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly receivables ledger per payer category, from opening to closing balance."""
+    t = Tables(spark, folder)
+    return receivables.receivables_rollforward(t.claims, t.payments, t.payers)
+
+
+def expected_payment_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """What each service month has been paid and what it is expected to be paid in the end."""
+    t = Tables(spark, folder)
+    return receivables.expected_payment_forecast(t.payments, t.claims)
+
+
+def denial_driver_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of claim attributes that are denied far more often than usual."""
+    t = Tables(spark, folder)
+    return denials.denial_driver_patterns(t.claims, t.claim_lines, t.providers, t.procedure_codes)
+
+
+def denial_appeal_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Denied claims whose denial category is usually overturned, highest billed amount first."""
+    t = Tables(spark, folder)
+    return denials.denial_appeal_candidates(t.claims, t.payments)
+
+
+def rejected_claim_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected claims to correct and send again, with the shortest reason text that came with each code."""
+    t = Tables(spark, folder)
+    return denials.rejected_claim_worklist(t.claims, t.acknowledgments, t.claim_lines, denials.observed_reason_texts(t.acknowledgments))
+
+
+def deidentified_claims_extract(spark: SparkSession, folder: str, secret: bytes | None = None) -> DataFrame:
+    """Service lines without protected health information. Pass a ``secret`` to get the same patient and claim tokens again."""
+    t = Tables(spark, folder)
+    return research.deidentified_claims_extract(t.claim_lines, t.claims, t.patients, t.providers, t.payers, t.procedure_codes, t.diagnosis_codes, secret)
