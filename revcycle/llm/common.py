@@ -45,6 +45,15 @@ def byte_chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], text: str, most: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Batches cut into slices with about ``most`` bytes of text each, and the texts of each slice. Whatever the rows of a
+    batch hold, only a slice's texts are copied at a time."""
+    for b in batches:
+        texts = utf8(b.column(text))
+        for first, last, _, _ in byte_chunks(texts, most):
+            yield b.slice(first, last - first), texts.slice(first, last - first).to_pylist()
+
+
 def tokenizer_path(name: str) -> str:
     """A tokenizer's file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -21,12 +21,13 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from revcycle.llm.common import saved, utf8
+from revcycle.llm.common import saved, text_slices, utf8
 from revcycle.sources.tables import read_table
 
 #: Bytes of an anchor string.
@@ -194,13 +195,22 @@ def with_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_
     return _same_text(_keyed(docs, id_col, text_col), spans, "left")
 
 
-def without_repeats(text: str | Column, spans: str | Column) -> Column:
-    """A text less its repeated spans. A character that a span cuts in two is dropped."""
-    @F.pandas_udf("string")
-    def strip(texts: pd.Series, cuts: pd.Series) -> pd.Series:
-        return pd.Series([t if c is None else kept_bytes(t.encode(), merged(c)).decode("utf-8", "ignore") for t, c in zip(texts, cuts)], dtype="object")
+def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the repeated spans cut from each text, and a column ``_cut`` that says whether there were any. A character
+    that a span cuts in two is dropped. Null texts stay null."""
+    marked = with_spans(docs, length, id_col, text_col).select(*docs.columns, "_spans")
+    names, place = [*docs.columns, "_cut"], docs.columns.index(text_col)
 
-    return strip(text, spans)
+    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b, texts in text_slices(batches, text_col):
+            *columns, spans = b.columns
+            cut = spans.is_valid()
+            if spans.null_count < len(b):
+                kept = [kept_bytes(t, merged(s)).decode("utf-8", "ignore") for t, s in zip(texts, spans.to_pylist())]
+                columns[place] = pc.if_else(cut, pa.array(kept, columns[place].type), columns[place])
+            yield pa.RecordBatch.from_arrays([*columns, cut], names)
+
+    return marked.mapInArrow(strip, T.StructType([*docs.schema.fields, T.StructField("_cut", T.BooleanType())]))
 
 
 def repeat_report(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

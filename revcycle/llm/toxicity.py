@@ -8,14 +8,14 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from revcycle.llm.common import WORD_BYTES, saved, utf8
+from revcycle.llm.common import WORD_BYTES, saved, text_slices, utf8
 from revcycle.sources.tables import read_table
 
 #: Buckets that terms are hashed into. Only the buckets that tell the classes apart become features.
@@ -47,16 +47,13 @@ class ToxicityModel:
         pairs = 0.5 * float((v.sum(0) ** 2 - (v**2).sum(0)).sum())
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[on].sum() + pairs, -500, 500))))
 
-    def column(self, text: str | Column) -> Column:
-        """Score of a text column, between 0 and 1; null counts as empty."""
-        model = self
+    def scored(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
+        """``docs`` with the score of each text, between 0 and 1, as a further column; null counts as empty."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b, texts in text_slices(batches, text_col):
+                yield pa.RecordBatch.from_arrays([*b.columns, pa.array(map(self.score, texts), pa.float64())], [*b.schema.names, score_col])
 
-        @F.pandas_udf("double")
-        def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                yield pd.Series([model.score((t or "").encode()) for t in texts], dtype="float64")
-
-        return score(text)
+        return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(score_col, T.DoubleType())]))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS, features: int = FEATURES,
@@ -111,8 +108,8 @@ def held_out(id_col: str = "doc_id") -> Column:
 def score_documents(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from a score of 0.5) for every row of ``docs``;
     repeated rows get a row each, null and empty texts the score of a text without terms."""
-    return docs.select(F.col(id_col).alias("doc_id"), held_out(id_col).alias("held_out"), model.column(text_col).alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), held_out(id_col).alias("held_out"), F.col(text_col).alias("text"))
+    return model.scored(rows).drop("text").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
