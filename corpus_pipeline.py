@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from revcycle.llm.common import saved, tokenizer_path
 from revcycle.llm.decontamination import contamination
-from revcycle.llm.repeats import with_spans, without_repeats
+from revcycle.llm.repeats import without_repeats
 from revcycle.llm.segmentation import encode_samples
 from revcycle.llm.simhash import near_duplicates
 from revcycle.llm.toxicity import fit_toxicity, held_out
@@ -22,7 +22,7 @@ from revcycle.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, fitted on those of them with a label, scores under one half."""
     model = fit_toxicity(docs, read_table(spark, folder, "labels").filter(~held_out()))
-    return docs.filter(model.column("text") < 0.5)
+    return model.scored(docs, score_col="_score").filter("_score < 0.5").drop("_score")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,9 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents less the strings of 400 bytes that also start elsewhere; a document of nothing else goes."""
-    kept = with_spans(docs).withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(without_repeats("text", "_spans")))
-    left = kept.filter(F.col("_spans").isNull() | (F.col("text") != ""))
-    return left.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(*docs.columns)
+    left = without_repeats(docs).filter("not _cut or text != ''")
+    return left.withColumn("n_chars", F.when(F.col("_cut"), F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
