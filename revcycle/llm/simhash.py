@@ -123,14 +123,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id reachable over links of at
     most ``distance`` differing bits, for every row of ``docs``.
 
-    Equal fingerprints are one node of the graph, so copies never meet in pairs. Null and empty texts have
-    fingerprint zero and are linked like any other. Rows sharing an id keep a row each; a row with a null id gets
-    the component of its fingerprint but never names one (null if no row with an id is linked to it).
+    The nodes of the graph are fingerprints, so copies never meet in pairs. Null and empty texts have fingerprint zero and
+    are linked like any other. Rows sharing an id keep a row each; a row with a null id links others as any row does, but
+    never names a component (null if no row in it has an id).
     """
     marks = saved(fingerprints(docs, id_col, text_col, shingle))
-    nodes = saved(marks.groupBy("bits").agg(F.min("id").cast("long").alias("node")).filter("node is not null"))
-    found = connected_components(near_links(nodes, distance))
-    of = nodes.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
+    nodes = saved(marks.groupBy("bits").agg(F.min("id").alias("least")))
+    linked = connected_components(near_links(nodes.select(F.col("bits").alias("node"), "bits"), distance))
+    inside = saved(nodes.join(linked, F.col("bits") == F.col("node")).select("bits", "component", "least"))
+    named = saved(inside.groupBy("component").agg(F.min("least").alias("component_id")))  # so that the join can split a large component
+    alone = nodes.join(linked, F.col("bits") == F.col("node"), "left_anti").select("bits", F.col("least").alias("component_id"))
+    of = inside.join(named, "component").select("bits", "component_id").unionByName(alone)
     return marks.join(of, "bits", "left").select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -154,12 +154,14 @@ def parse(text: bytes) -> dict:
 
 
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Records of the archives in ``archives`` (``path``, ``size``), each read by as many tasks as it has ranges."""
+    """Records of the archives in ``archives`` (``path``, ``size``), each read by as many tasks as it has ranges. The number of
+    tasks is given, as adaptive execution would merge them for the little that the ranges' own rows weigh."""
     schema = "id string, url string, record_type string, payload string, payload_bytes long, payload_digest string, refers_to string"
     kinds = [pa.int64() if part.endswith("long") else pa.string() for part in schema.split(", ")]
     names = [part.split()[0] for part in schema.split(", ")]
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long")))
     ranges = archives.filter("size > 0").select("path", starts.alias("start"))
+    tasks = max(1, ranges.count())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -175,7 +177,7 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
                             rows, size = [], 0
                     yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in rows], k) for n, k in zip(names, kinds)], names)
 
-    return ranges.repartition("path", "start").mapInArrow(read, schema)
+    return ranges.repartitionByRange(tasks, "path", "start").mapInArrow(read, schema)
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -176,3 +176,10 @@ def test_empty_tables(spark, docs):
     assert simhash.near_duplicates(none).count() == 0
     assert repeats.repeat_report(none).count() == 0
     assert segmentation.encode_samples(none, MODEL).count() == 0
+
+
+def test_rows_without_an_id_link_others(spark, monkeypatch):
+    """Three given fingerprints, each three bits from the next; the middle one belongs to a row without an id."""
+    marks = spark.createDataFrame([(1, 0), (None, 7), (2, 63), (None, 0xFFFF << 40)], "id long, bits long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda *_: marks)
+    assert {(r.doc_id, r.component_id) for r in simhash.near_duplicates(marks, "id", "bits").collect()} == {(1, 1), (None, 1), (2, 1), (None, None)}

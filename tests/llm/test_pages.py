@@ -6,6 +6,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from revcycle.llm import url_filter, vector_search, warc, wrappers
 
@@ -109,3 +110,10 @@ def test_nearest_vectors(spark):
         assert [i for i, _ in got] == np.lexsort((np.arange(600), -score))[:5].tolist()
         assert np.allclose([s for _, s in got], score[[i for i, _ in got]])
     assert vector_search.nearest(vectors.limit(0), vectors).count() == 0
+
+
+def test_archives_are_read_by_a_task_for_each_range(spark, pages):
+    archives = warc.write_archives(pages, tempfile.mkdtemp(prefix="revcycle-warc-"))
+    ranges = sum(-(-r.size // 500) for r in archives.collect())
+    tasks = warc.read_archives(archives, 500).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true" and warc.read_archives(archives, 500).rdd.getNumPartitions() == ranges and tasks > ranges / 2
