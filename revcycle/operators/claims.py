@@ -123,11 +123,9 @@ def expand_claim_lines(claims: DataFrame, providers: DataFrame, line_count: Colu
     n = line_count if line_count is not None else weighted_pick(
         uniform("lines", "ClaimKey"), list(range(1, len(weights) + 1)), weights)
     prov = bounded_broadcast(providers.select("ProviderKey", "Specialty").dropDuplicates(["ProviderKey"]))
-    lines = cur.withColumn("_n", n.cast("int")).filter(F.col("_n") >= 1).select(
-        "ClaimKey", "ProviderKey", "ServiceDateKey",
-        F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("LineNumber"))
-    return lines.join(prov, "ProviderKey", "left").select(
-        "ClaimKey", F.col("LineNumber").cast("tinyint").alias("LineNumber"), "ServiceDateKey", "Specialty")
+    claims_of = cur.withColumn("_n", n.cast("int")).filter(F.col("_n") >= 1).join(prov, "ProviderKey", "left")
+    numbered = claims_of.select("ClaimKey", "ServiceDateKey", "Specialty", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("LineNumber"))
+    return numbered.select("ClaimKey", F.col("LineNumber").cast("tinyint").alias("LineNumber"), "ServiceDateKey", "Specialty")
 
 
 _ALL = "(all)"
@@ -216,11 +214,14 @@ def claim_billed_totals(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
 
     Lines arrive hash-partitioned on ``ClaimKey`` like the current claims, so the roll-up and the left join
     share one exchange per side."""
+    return billed_totals_for(current(claims), claim_lines).select("ClaimKey", "LinesBilled")
+
+
+def billed_totals_for(cur: DataFrame, claim_lines: DataFrame) -> DataFrame:
+    """Claims that are already one row per ``ClaimKey``, with ``LinesBilled``."""
     lines = by_claim(claim_lines, "ClaimLineKey", "ChargeAmount")
     sums = lines.groupBy("ClaimKey").agg(F.sum("ChargeAmount").alias("_sum"))
-    cur = current(claims)
-    return cur.join(sums, "ClaimKey", "left").select(
-        "ClaimKey", F.coalesce(F.col("_sum"), F.lit(0).cast("decimal(20,2)")).alias("LinesBilled"))
+    return cur.join(sums, "ClaimKey", "left").withColumn("LinesBilled", F.coalesce("_sum", F.lit(0).cast("decimal(20,2)"))).drop("_sum")
 
 
 def _terms_table(spark, terms: dict):

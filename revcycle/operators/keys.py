@@ -48,44 +48,31 @@ def surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str | Column]) ->
     return dense_keys(df, order_by, key)
 
 
-def weight_intervals(weights: DataFrame, label: str, weight: str, by: Sequence[str] = (),
-                     order: str | None = None) -> DataFrame:
-    """Lay weights out as consecutive intervals ``[lo, hi)`` from 0, per group ``by``, in ``order``.
-
-    Weights are normalized to shares within each group; the last interval is closed at the top so that every
-    u in [0, 1) finds exactly one interval."""
+def weight_edges(weights: DataFrame, label: str, weight: str, by: Sequence[str] = (), order: str | None = None) -> DataFrame:
+    """Weights laid out as consecutive intervals from 0 to 1: per group ``by``, one array ``_edges`` of each label with the upper
+    edge of its interval, in ``order``. An interval starts where the one before it ends, so there are no gaps."""
     order_col = order or label
-    w = Window.partitionBy(*by).orderBy(order_col) if by else Window.orderBy(order_col)
-    running = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum(weight).over(Window.partitionBy(*by)) if by else F.sum(weight).over(Window.partitionBy())
-    last = F.row_number().over(w.orderBy(F.col(order_col).desc()))
-    cols = list(dict.fromkeys([*by, label, weight, order_col]))
-    return (weights.select(*cols)
-            .withColumn("_hi_cum", running.cast("double"))
-            .withColumn("_total", total.cast("double"))
-            .withColumn("_last", last == 1)
-            .select(*by, label,
-                    ((F.col("_hi_cum") - F.col(weight).cast("double")) / F.col("_total")).alias("_lo"),
-                    F.when(F.col("_last"), F.lit(2.0)).otherwise(F.col("_hi_cum") / F.col("_total")).alias("_hi")))
+    w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(1))  # over the bounded weight table
+    upper = F.sum(weight).over(w.orderBy(order_col)).cast("double") / F.sum(weight).over(w).cast("double")
+    edges = weights.select(*by, F.struct(F.col(order_col).alias("place"), upper.alias("upper"), F.col(label).alias("label")).alias("_edge"))
+    return edges.groupBy(*by).agg(F.array_sort(F.collect_list("_edge")).alias("_edges"))
 
 
 def weighted_assign(df: DataFrame, weights: DataFrame, u: Column, label: str, weight: str = "Weight",
                     by: Sequence[str] = (), order: str | None = None, out: str | None = None,
                     max_weight_rows: int = 100_000) -> DataFrame:
-    """Give each row of ``df`` one ``label`` from the weight table, picked by the interval holding ``u``.
-
-    With ``by``, each row uses the weights of its own group (an equi-join on the group plus the interval test);
-    rows whose group has no weights get NULL. The weight table is small and broadcast after a size check."""
-    iv = bounded_broadcast(weight_intervals(weights, label, weight, by, order), max_weight_rows)
-    iv = iv.withColumnRenamed(label, out or label)
-    for b in by:
-        iv = iv.withColumnRenamed(b, f"_w_{b}")
-    tagged = df.withColumn("_u", u)
-    cond = (tagged["_u"] >= iv["_lo"]) & (tagged["_u"] < iv["_hi"])
-    for b in by:
-        cond = cond & (tagged[b] == iv[f"_w_{b}"])
-    res = tagged.join(iv, cond, "left")
-    return res.drop("_u", "_lo", "_hi", *[f"_w_{b}" for b in by])
+    """Give each row of ``df`` one ``label`` from the weight table, picked by the interval that holds ``u``.
+
+    With ``by``, each row uses the weights of its own group, found by an equi-join with one row per group (broadcast after a
+    size check); rows whose group has no weights get NULL. Without it the weights are a single value that all rows read."""
+    edges = weight_edges(weights, label, weight, by, order)
+    if by:
+        keys = [F.col(b).alias(f"_w_{b}") for b in by]
+        found = df.join(bounded_broadcast(edges.select(*keys, "_edges"), max_weight_rows), [F.col(b) == F.col(f"_w_{b}") for b in by], "left")
+    else:
+        found = df.withColumn("_edges", edges.select("_edges").scalar())
+    holding = F.try_element_at(F.filter("_edges", lambda e: e["upper"] > F.col("_u")), F.lit(1))
+    return found.withColumn("_u", u).withColumn(out or label, holding["label"]).drop("_u", "_edges", *[f"_w_{b}" for b in by])
 
 
 # Dense line sequence in (ClaimKey, LineNumber, ClaimLineKey) order, stated in DuckDB SQL as a test.

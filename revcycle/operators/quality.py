@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revcycle import rules
-from revcycle.functions import literal_table
+from revcycle.functions import bounded_broadcast, literal_table
 from revcycle.functions import sqltext as sql
-from revcycle.operators.claims import claim_billed_totals
+from revcycle.operators.claims import billed_totals_for
 from revcycle.plans.common import current
 from revcycle.schema import LOAD_ORDER, TABLES
 
@@ -158,9 +158,8 @@ def check_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def reconcile_claim_totals(claims: DataFrame, claim_lines: DataFrame) -> DataFrame:
     """Non-rejected current claims whose billed total is NULL or differs from the sum of their line charges."""
-    totals = claim_billed_totals(claims, claim_lines)
-    cur = current(claims, "ClaimStatus", "TotalBilledAmount")
-    x = cur.join(totals, "ClaimKey").filter(
+    cur = billed_totals_for(current(claims, "ClaimStatus", "TotalBilledAmount"), claim_lines)
+    x = cur.filter(
         ~F.coalesce(F.col("ClaimStatus").isin(*rules.REJECTED_STATUSES), F.lit(False)))
     return x.filter(F.col("TotalBilledAmount").isNull() | (F.col("TotalBilledAmount") != F.col("LinesBilled"))).select(
         "ClaimKey", F.col("TotalBilledAmount").alias("ClaimBilled"), F.col("LinesBilled").alias("LinesTotal"),
@@ -173,8 +172,8 @@ def claim_problems(claims: DataFrame, patients: DataFrame, providers: DataFrame,
     pat = patients.select(F.col("PatientKey").alias("_pk"), F.lit(True).alias("_has_patient")).dropDuplicates(["_pk"])
     prov = providers.select(F.col("ProviderKey").alias("_prk"), F.lit(True).alias("_has_provider")).dropDuplicates(
         ["_prk"])
-    pay = F.broadcast(payers.select(F.col("PayerKey").alias("_pyk"), F.lit(True).alias("_has_payer"))
-                      .dropDuplicates(["_pyk"]))
+    pay = bounded_broadcast(payers.select(F.col("PayerKey").alias("_pyk"), F.lit(True).alias("_has_payer"))
+                            .dropDuplicates(["_pyk"]))
     x = (cur.join(pat, cur.PatientKey == pat._pk, "left").join(prov, cur.ProviderKey == prov._prk, "left")
          .join(pay, cur.PayerKey == pay._pyk, "left"))
     st = F.col("ClaimStatus")

@@ -65,6 +65,23 @@ def acknowledgments_for(cur: DataFrame, as_of: dt.date = rules.AS_OF) -> DataFra
                         "RejectionReasonCode")
 
 
+#: Digits of the control numbers of an acknowledgment's interchange, functional group and transaction set.
+CONTROL_DIGITS = {"InterchangeControlNumber": 9, "FunctionalGroupControlNumber": 6, "TransactionSetControlNumber": 4}
+
+
+def describe_acknowledgments(acknowledgments: DataFrame, reason_texts: DataFrame | None = None) -> DataFrame:
+    """Acknowledgments with the texts of their rejection codes and their three control numbers.
+
+    ``reason_texts`` has ``TransactionType``, ``ReasonCode`` and ``ReasonText``, one row per pair; a code without a text, or no such
+    table, gives NULL. Control numbers are the last digits of the acknowledgment's key, so they run on with it."""
+    spark = acknowledgments.sparkSession
+    texts = reason_texts if reason_texts is not None else literal_table(spark, [], "TransactionType string, ReasonCode string, ReasonText string")
+    numbers = {c: F.lpad((F.col("AcknowledgmentKey") % 10**n).cast("string"), n, "0") for c, n in CONTROL_DIGITS.items()}
+    named = texts.select("TransactionType", F.col("ReasonCode").alias("RejectionReasonCode"), F.col("ReasonText").alias("RejectionReasonDescription"))
+    return acknowledgments.join(bounded_broadcast(named), ["TransactionType", "RejectionReasonCode"], "left").select(
+        *acknowledgments.columns, "RejectionReasonDescription", *[v.alias(c) for c, v in numbers.items()])
+
+
 def payment_delay_days(avg_days, key: str = "ClaimKey", sd: float = rules.PAYMENT_DELAY_SD,
                        minimum: int = rules.MIN_DAYS_TO_PAYMENT):
     """max(minimum, floor(avg + sd * z)) with z standard normal from two per-row uniforms (Box-Muller with

@@ -47,9 +47,10 @@ def _write(df: DataFrame, path: str, name: str) -> int:
 
 def build_claim_facts(claims: DataFrame, patients: DataFrame, providers: DataFrame, payers: DataFrame,
                       procedure_codes: DataFrame, diagnosis_codes: DataFrame, out: str,
-                      as_of: dt.date = rules.AS_OF) -> DataFrame:
+                      as_of: dt.date = rules.AS_OF, reason_texts: DataFrame | None = None) -> DataFrame:
     """Build the four fact tables under ``out`` from encounters (the current claims' keys, patient, provider
-    and service date) and the dimensions; return one row per table with the rows written."""
+    and service date) and the dimensions; return one row per table with the rows written. ``reason_texts`` puts the
+    codes of rejected acknowledgments into words."""
     spark = claims.sparkSession
     checkpoint_root(spark)
     enc = ops.enrich_claims(claims, patients, payers, providers)
@@ -98,7 +99,7 @@ def build_claim_facts(claims: DataFrame, patients: DataFrame, providers: DataFra
 
     claim_rows = adjudicated.withColumn("ClaimID", dims.format_id("CLM", "ClaimKey"))
     acks = remits.acknowledgments_for(adjudicated.select("ClaimKey", "SubmissionDateKey", "ClaimStatus"), as_of)
-    acks = acks.withColumn("ReceivedAt", F.col("AcknowledgmentDate").cast("timestamp_ntz"))
+    acks = remits.describe_acknowledgments(acks, reason_texts).withColumn("ReceivedAt", F.col("AcknowledgmentDate").cast("timestamp_ntz"))
     pays = remits.remittances_for(adjudicated, payers, as_of)
     reasons = remits.reasons_for(pays.select("PaymentKey", "ClaimKey"),
                                  adjudicated.select("ClaimKey", "PayerKey", "ClaimStatus"), payers)

@@ -27,9 +27,12 @@ _LOCATION_ATTRS = ("LocationName", "City", "State")
 def claim_star(claims: DataFrame, facts: Sequence[str], by: Sequence[str], payers: DataFrame | None = None,
                providers: DataFrame | None = None, calendar_days: DataFrame | None = None,
                locations: DataFrame | None = None, where: Column | None = None,
-               extra_cols: Sequence[str] = ()) -> DataFrame:
+               extra_cols: Sequence[str] = (), counted: str | None = None) -> DataFrame:
     """Current claims with the dimension attributes named in ``by`` (and any used by ``where``) attached by
-    left joins, so every claim lands in exactly one slice; a missing parent gives NULL attributes."""
+    left joins, so every claim lands in exactly one slice; a missing parent gives NULL attributes.
+
+    With ``counted``, claims of equal keys and status are one row with their number in that column, so only as many rows
+    meet the dimensions as there are combinations of keys."""
     wanted = set(by) | set(extra_cols)
     if where is not None:
         wanted |= {c for c in _PAYER_ATTRS + _PROVIDER_ATTRS + _DATE_ATTRS + _LOCATION_ATTRS}
@@ -37,6 +40,10 @@ def claim_star(claims: DataFrame, facts: Sequence[str], by: Sequence[str], payer
     base_cols |= {c for c in wanted if c in ("ClaimStatus", "PayerKey", "ProviderKey", "LocationKey",
                                              "ServiceDateKey", "PatientKey", "SubmissionDateKey")}
     star = current(claims, *sorted(base_cols))
+    if counted:
+        keys = {"PayerKey": _PAYER_ATTRS, "ProviderKey": _PROVIDER_ATTRS, "ServiceDateKey": _DATE_ATTRS, "LocationKey": _LOCATION_ATTRS}
+        needed = base_cols if where is not None else {"ClaimStatus"} | (wanted & base_cols) | {k for k, attrs in keys.items() if wanted & set(attrs)}
+        star = star.groupBy(*sorted(needed)).agg(F.count(F.lit(1)).alias(counted))
 
     def attach(table, key, parent_key, attrs):
         nonlocal star
@@ -80,10 +87,9 @@ def measure_denial_rate(claims: DataFrame, payers: DataFrame, providers: DataFra
                         calendar_days: DataFrame | None = None, locations: DataFrame | None = None) -> DataFrame:
     """Denied claims over all claims, as a fraction, per slice."""
     star = claim_star(claims, (), by, payers=payers, providers=providers, calendar_days=calendar_days,
-                      locations=locations, where=where)
-    return star.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("Claims"), F.count_if(F.col("ClaimStatus") == "Denied").alias("Denied"),
-    ).withColumn("DenialRate", ratio("Denied", "Claims"))
+                      locations=locations, where=where, counted="_claims")
+    denied = F.when(F.col("ClaimStatus") == "Denied", F.col("_claims")).otherwise(0)
+    return star.groupBy(*by).agg(F.sum("_claims").alias("Claims"), F.sum(denied).alias("Denied")).withColumn("DenialRate", ratio("Denied", "Claims"))
 
 
 MEASURE_DENIAL_RATE_SQL = f"""

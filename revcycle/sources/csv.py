@@ -64,16 +64,20 @@ def _parse(col: F.Column, dtype: T.DataType) -> F.Column:
     return text.cast(dtype)
 
 
-def read_table_csv(spark: SparkSession, folder: str, table: str, schema: T.StructType | None = None) -> DataFrame:
+def read_table_csv(spark: SparkSession, folder: str, table: str, schema: T.StructType | None = None,
+                   line_breaks: bool = True) -> DataFrame:
     """Read ``folder/table`` with the table's declared schema, binding columns by header name.
 
     Every field is first read as text (no type inference, so '00192' and '19' stay text), then cast to its
     declared type. Empty fields and the markers NA, NaN and NaT become NULL; 0/1 flags become booleans. A
     missing folder, a row with the wrong number of fields or a value that does not parse is an error: the read
-    runs in FAILFAST mode and casts are ANSI, which raise rather than skip."""
+    runs in FAILFAST mode and casts are ANSI, which raise rather than skip.
+
+    Texts may hold line breaks, for which a file has to be read by one task. Without ``line_breaks`` large files are split
+    among many; a text that does hold one is then a malformed row."""
     schema = schema or TABLES[table].struct
     path = os.path.join(folder, table)
-    raw = spark.read.options(**_READ_OPTIONS).option("mode", "FAILFAST").option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**_READ_OPTIONS).option("mode", "FAILFAST").option("multiLine", line_breaks).option("inferSchema", "false").csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")

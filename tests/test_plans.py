@@ -74,3 +74,23 @@ def test_reports_agree_across_shuffle_partitions(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_weights_need_no_nested_loops(spark, capsys):
+    """Made-up weights; every number from 0 to 1 finds one label, at the edges the next."""
+    from revcycle.operators.keys import weighted_assign
+    weights = spark.createDataFrame([("a", 1), ("b", 0), ("c", 2)], "label string, Weight int")
+    rows = spark.createDataFrame([(0.0,), (0.33,), (1 / 3,), (0.999999999,), (None,)], "u double")
+    got = weighted_assign(rows, weights, rows["u"], "label")
+    assert [r.label for r in sorted(got.collect(), key=lambda r: r.u if r.u is not None else 9)] == ["a", "a", "c", "c", None]
+    got.explain()
+    assert "NestedLoop" not in capsys.readouterr().out
+
+
+def test_acknowledgments_get_texts_and_control_numbers(spark):
+    from revcycle.operators.remits import describe_acknowledgments
+    acks = spark.createDataFrame([(12345, "999", "A7"), (7, "999", "X"), (8, "277CA", None)], "AcknowledgmentKey long, TransactionType string, RejectionReasonCode string")
+    texts = spark.createDataFrame([("999", "A7", "Not known"), ("277CA", "X", "Other")], "TransactionType string, ReasonCode string, ReasonText string")
+    got = {r.AcknowledgmentKey: tuple(r)[3:] for r in describe_acknowledgments(acks, texts).collect()}
+    assert got == {12345: ("Not known", "000012345", "012345", "2345"), 7: (None, "000000007", "000007", "0007"), 8: (None, "000000008", "000008", "0008")}
+    assert describe_acknowledgments(acks).filter("RejectionReasonDescription is not null").isEmpty()
