@@ -138,8 +138,9 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     # The runs of a corpus are many times more than those that repeat. Finding them twice is cheaper than keeping them.
     every = keyed.select("_id", "_key", text_col).mapInArrow(find, f"id {kind}, key int, run long, gram long, whole long")
+    # Repeated cores are saved before they meet the runs again, so that the join can split a core that very many runs share.
     grams = every.groupBy("gram").agg(F.count("*").alias("times"), (F.min("whole") != F.max("whole")).alias("mixed")).filter("times > 1")
-    shared = saved(every.join(grams.select("gram", "mixed"), "gram"))
+    shared = saved(every.join(saved(grams.select("gram", "mixed")), "gram"))
 
     # Cores with runs of more than one kind: one run of each kind is looked at again.
     kinds = shared.filter("mixed").groupBy("gram", "whole").agg(F.count("*").alias("times"), F.min(F.struct("id", "key", "run")).alias("one"))

@@ -24,6 +24,8 @@ APART = frozenset("head title script style noscript template nav footer aside fo
 APART_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|side-?bar|menu|nav\w*|breadcrumbs?|footer|masthead|comments?|replies|disqus|respond|"
     r"cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|social|related|search|login)(?:$|[\s_-])", re.I)
+#: Names that say what a page has or lacks (``has-sidebar``, ``no-banner``) mark no element of that kind.
+ABOUT_PAGE = re.compile(r"(?:^|(?<=\s))(?:has|no|not|with|without|hide|show|is)[_-]\S+", re.I)
 #: Tags that run on inside a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -100,7 +102,7 @@ def read_page(page: str) -> tuple[list[str], list[Block]]:
             names = " ".join(filter(None, (x for n in _NAMES.findall(t[4]) for x in n)))
             inside = any(s[0] in ("article", "main") for s in stack)
             apart = bool(stack) and stack[-1][2] or tag in APART or tag == "header" and not inside or (
-                tag not in ("html", "body", "article", "main") and bool(APART_WORDS.search(names)))
+                tag not in ("html", "body", "article", "main") and bool(APART_WORDS.search(ABOUT_PAGE.sub(" ", names))))
             name = f"{tag}.{'.'.join(sorted(re.sub('[0-9]+', '0', names).split()))}" if names else tag
             stream.append(name)
             if tag not in VOID:

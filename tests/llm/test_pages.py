@@ -117,3 +117,10 @@ def test_archives_are_read_by_a_task_for_each_range(spark, pages):
     ranges = sum(-(-r.size // 500) for r in archives.collect())
     tasks = warc.read_archives(archives, 500).select(F.spark_partition_id().alias("task")).distinct().count()
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true" and warc.read_archives(archives, 500).rdd.getNumPartitions() == ranges and tasks > ranges / 2
+
+
+@pytest.mark.parametrize("page", ['<div class="layout has-sidebar"><p>{0}</p></div>', '<div class="page no-banner"><article><p>{0}</p></article></div>'])
+def test_names_about_the_page_remove_nothing(page):
+    """Made-up pages whose outer element says what the page has or lacks."""
+    text = "Words of the article."
+    assert wrappers.article(f"<body>{page.format(text)}<div class='side-bar'>no</div></body>", None) == text
