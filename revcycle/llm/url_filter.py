@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,6 @@ from revcycle.sources.tables import read_table
 #: Verdict and rule. A rule names a host, which stands for its subdomains too, and the start of a path.
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
 
-#: Levels of a host's path tree that get nodes of their own; what lies deeper is one remainder.
-LEVELS = 3
 #: A child with a smaller share of its node's urls is a value, not a name, and becomes a wildcard.
 NAME_SHARE = 0.05
 #: Branches whose continuations overlap with their siblings' by this much are one branch.
@@ -43,32 +42,43 @@ def longest_rule(rules: Sequence[tuple[str, str]], host: Column, path: Column) -
     return rule, verdict
 
 
-def _with_sum(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return df.join(df.groupBy(*keys).agg(F.sum("n").alias(name)), keys)
+def rejected(n: Column, blocked: Column, unknown: Column) -> Column:
+    """Whether a template with ``n`` urls is rejected; urls without a rule, and a few more, count as half blocked."""
+    return (blocked + 0.5 * (unknown + NEUTRAL)) / (n + NEUTRAL) >= PURITY
 
 
 def path_templates(urls: DataFrame) -> DataFrame:
     """``host``, ``shape`` and ``template`` for every combination of ``host`` and ``shape`` in ``urls`` (with its number ``n``).
 
-    Goes down the tree of each host's paths. A segment that few of its node's urls share is a value and becomes
-    ``*``. A named branch whose continuations are distributed like those of all its siblings is merged with
-    them as ``+``. Everything is counted on distinct shapes, which are few beside the urls.
+    Goes down the tree of each host's paths, one level a turn. A segment that few of its node's urls share is a value and
+    becomes ``*``. A named branch whose continuations are distributed like those of all its siblings is merged with
+    them as ``+``. Everything is counted on distinct shapes.
+
+    A node is left whole, as one template, once its paths go on alike or it has too few urls to be rejected.
+    Neither changes a verdict, so there is no greatest depth. The tables of nodes and branches are written before they are joined:
+    a host with very many paths is then spread over tasks.
     """
-    parts = F.split(F.regexp_replace("shape", "^/", ""), "/")
-    tree = urls.select("host", "shape", "n", parts.alias("parts"), F.lit("").alias("node"))
-    for level in range(1, LEVELS + 1):
-        tree = tree.withColumn("name", F.coalesce(F.get("parts", F.lit(level - 1)), F.lit("")))
-        tree = tree.withColumn("onward", F.array_join(F.slice("parts", level + 1, 1 << 20), "/"))
-        tree = saved(_with_sum(_with_sum(tree, ["host", "node"], "all"), ["host", "node", "name"], "own"))
-        branch = F.when(F.col("own") >= NAME_SHARE * F.col("all"), F.col("name")).otherwise("*")
-        tree = tree.withColumn("name", branch).drop("own")
-        here = tree.groupBy("host", "node", "name", "onward").agg(F.sum("n").alias("n"), F.first("all").alias("all"))
-        here = _with_sum(_with_sum(here, ["host", "node", "name"], "own"), ["host", "node", "onward"], "same")
-        overlap = here.groupBy("host", "node", "name").agg(F.sum(F.least(F.col("n") / F.col("own"), F.col("same") / F.col("all"))).alias("overlap"))
-        tree = tree.join(overlap, ["host", "node", "name"]).select(
-            "host", "shape", "n", "parts",
-            F.concat("node", F.lit("/"), F.when((F.col("overlap") >= ALIKE) & (F.col("name") != ""), "+").otherwise(F.col("name"))).alias("node"))
-    return tree.select("host", "shape", F.col("node").alias("template"))
+    tree = urls.select("host", "shape", "n", F.regexp_replace("shape", "^/", "").alias("rest"), F.lit("").alias("node"))
+    whole = []
+    while True:
+        nodes = saved(tree.groupBy("host", "node").agg(F.sum("n").alias("all"), (F.min("rest") != F.max("rest")).alias("parts")))
+        forks = nodes.filter(rejected(F.col("all"), F.col("all"), F.lit(0)) & F.col("parts")).drop("parts")
+        whole.append(tree.join(forks, ["host", "node"], "left_anti").select("host", "shape", F.col("node").alias("template")))
+        if forks.isEmpty():
+            return reduce(DataFrame.unionByName, whole)
+        tree = tree.join(forks, ["host", "node"]).withColumns({
+            "name": F.substring_index("rest", "/", 1), "onward": F.regexp_extract("rest", "(?s)^[^/]*/(.*)", 1)})
+        names = tree.groupBy("host", "node", "name").agg(F.sum("n").alias("own"), F.first("all").alias("all"))
+        named = saved(names.filter(F.col("own") >= NAME_SHARE * F.col("all")))  # at most 1 / NAME_SHARE of a node
+        tree = saved(tree.join(named.drop("all"), ["host", "node", "name"], "left"))
+        same = tree.groupBy("host", "node", "onward").agg(F.sum("n").alias("same"))
+        here = tree.filter("own is not null").groupBy("host", "node", "name", "onward").agg(
+            F.sum("n").alias("n"), F.first("own").alias("own"), F.first("all").alias("all")).join(same, ["host", "node", "onward"])
+        overlap = F.sum(F.least(F.col("n") / F.col("own"), F.col("same") / F.col("all")))
+        alike = here.filter("name != ''").groupBy("host", "node", "name").agg(overlap.alias("overlap")).filter(F.col("overlap") >= ALIKE)
+        branch = F.when(F.col("own").isNull(), "*").when(F.col("overlap").isNotNull(), "+").otherwise(F.col("name"))
+        tree = saved(tree.join(saved(alike), ["host", "node", "name"], "left").select(
+            "host", "shape", "n", F.col("onward").alias("rest"), F.concat("node", F.lit("/"), branch).alias("node")))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -86,8 +96,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_co
     judged = urls.select("*", rule.alias("rule"), said.alias("said"), shape.alias("shape"))
     shapes = saved(judged.groupBy("host", "shape").agg(F.count("*").alias("n"), F.count_if(F.col("said") == "block").alias("blocked"), F.count_if(F.col("said").isNull()).alias("open")))
     placed = saved(shapes.join(path_templates(shapes), ["host", "shape"]))
-    bad = (F.sum("blocked") + 0.5 * (F.sum("open") + NEUTRAL)) / (F.sum("n") + NEUTRAL) >= PURITY
-    verdicts = placed.groupBy("host", "template").agg(bad.alias("bad"))
+    verdicts = placed.groupBy("host", "template").agg(rejected(F.sum("n"), F.sum("blocked"), F.sum("open")).alias("bad"))
     known = placed.join(verdicts, ["host", "template"]).select("host", "shape", "template", "bad")
     return judged.join(known, ["host", "shape"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("said", F.when(F.col("bad"), "block").otherwise("allow")).alias("verdict"), "template")

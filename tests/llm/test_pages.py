@@ -93,6 +93,16 @@ def test_url_rules_and_templates(spark, pages):
     assert {r.template for r in judged if r.page_id % 20 == 0} and {r.verdict for r in judged} == {"block"}
 
 
+def test_url_branches_are_told_apart_at_any_depth(spark):
+    """Made-up paths that part at the fifth level. Rules block nine in ten pages of one branch; the others there follow."""
+    deep = "/a/b/c/d/"
+    urls = [f"http://s.org{deep}{'spam' if i % 2 else 'news'}/{chr(97 + i // 2 % 25)}x/{'buy' if i % 2 else 'read'}" for i in range(200)]
+    rules = [("block", f"s.org{deep}spam/{chr(97 + i)}x/") for i in range(23)]
+    rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert len(rows) == 200 and {(r.page_id % 2, r.verdict) for r in rows} == {(0, "allow"), (1, "block")}
+    assert {r.rule for r in rows if r.path.endswith(("yx/buy", "xx/buy"))} == {None}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     data = rng.normal(size=(600, 16))
