@@ -4,6 +4,7 @@ inside whole-stage code generation and never call Python per row."""
 
 from revcycle.functions.core import (
     aging_bucket,
+    at_most,
     bounded_broadcast,
     current_claims,
     date_to_key,
@@ -19,6 +20,7 @@ from revcycle.functions.core import (
 
 __all__ = [
     "aging_bucket",
+    "at_most",
     "bounded_broadcast",
     "current_claims",
     "date_to_key",

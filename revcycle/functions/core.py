@@ -95,16 +95,16 @@ def weighted_pick(u: str | Column, labels: Sequence, weights: Sequence[int]) ->
     return last if expr is None else expr.otherwise(last)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast only after checking that the side really is small.
+def at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether a frame has no more than ``max_rows`` rows. Takes at most one one-column row more: a job that scans
+    partitions only until it has seen enough, so it stops early on a large input."""
+    return len(df.select(F.lit(1).alias("_one")).take(max_rows + 1)) <= max_rows
 
-    The check takes at most ``max_rows + 1`` one-column rows: a single-stage job that scans partitions only
-    until it has seen enough, so it stops early on a large input. Above the bound the frame is returned
-    unhinted and Spark's own planner (and adaptive execution) choose a shuffle join.
-    """
-    if len(df.select(F.lit(1).alias("_one")).take(max_rows + 1)) <= max_rows:
-        return F.broadcast(df)
-    return df
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Hint a broadcast only after checking that the side really is small. Above the bound the frame is returned
+    unhinted and Spark's own planner (and adaptive execution) choose a shuffle join."""
+    return F.broadcast(df) if at_most(df, max_rows) else df
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -19,6 +19,7 @@ from revcycle.plans import (
     loading,
     measures,
     models,
+    patients,
     receivables,
     reports,
     research,
@@ -591,6 +592,18 @@ def expected_payment_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return receivables.expected_payment_forecast(t.payments, t.claims)
 
 
+def patient_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly bills to patients for the share that their payers left to them."""
+    t = Tables(spark, folder)
+    return patients.patient_statements(t.payments, t.claims, t.patients)
+
+
+def provider_referral_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Who sees a patient within 30 days after whom."""
+    t = Tables(spark, folder)
+    return patients.provider_referral_network(t.claims, t.providers)
+
+
 def denial_driver_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Combinations of claim attributes that are denied far more often than usual."""
     t = Tables(spark, folder)

@@ -4,8 +4,9 @@ dimension joins."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
-from revcycle.functions import bounded_broadcast, current_claims
+from revcycle.functions import at_most, current_claims
 
 
 def current(claims: DataFrame, *cols: str) -> DataFrame:
@@ -28,8 +29,10 @@ def by_claim(df: DataFrame, key: str, *cols: str) -> DataFrame:
 
 
 def dim(df: DataFrame, *cols: str, max_rows: int = 100_000) -> DataFrame:
-    """A dimension projected to ``cols``, broadcast when a row count confirms it is small."""
-    return bounded_broadcast(df.select(*cols), max_rows)
+    """A dimension projected to ``cols``, of which the first is its key, broadcast when a row count confirms it is small.
+    A row that was exported twice counts once, so it doubles nothing that is joined to it."""
+    once = df.select(*cols).dropDuplicates([cols[0]])
+    return F.broadcast(once) if at_most(df, max_rows) else once
 
 
 def bucket_count(rows: int, rows_per_bucket: int = 2_000_000) -> int:

@@ -6,6 +6,7 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 
 from revcycle.schema import TABLES
 from revcycle.session import build_session
@@ -43,6 +44,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v, places: int = 6):
+    if isinstance(v, Row):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return {k: norm(x, places) for k, x in v.items()}
+    if isinstance(v, list):
+        return [norm(x, places) for x in v]
     if isinstance(v, float):
         return round(v, places)
     if isinstance(v, decimal.Decimal):

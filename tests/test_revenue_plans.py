@@ -12,14 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from revcycle import jobs
-from revcycle.plans import denials, receivables, research
+from revcycle.plans import changes, denials, patients, receivables, reports, research
 from revcycle.sources.tables import Tables
 from revcycle.streaming import overdue
-from tests.conftest import assert_same, duck
+from tests.conftest import assert_same, duck, rowset
 
 PLANS = {"receivables_rollforward": receivables.RECEIVABLES_ROLLFORWARD_SQL, "expected_payment_forecast": receivables.EXPECTED_PAYMENT_FORECAST_SQL,
          "denial_driver_patterns": denials.DENIAL_DRIVER_PATTERNS_SQL, "denial_appeal_candidates": denials.DENIAL_APPEAL_CANDIDATES_SQL,
-         "rejected_claim_worklist": denials.REJECTED_CLAIM_WORKLIST_SQL}
+         "rejected_claim_worklist": denials.REJECTED_CLAIM_WORKLIST_SQL, "patient_statements": patients.PATIENT_STATEMENTS_SQL,
+         "provider_referral_network": patients.PROVIDER_REFERRAL_NETWORK_SQL}
 
 
 @pytest.mark.parametrize("name", PLANS)
@@ -108,3 +109,27 @@ def test_overdue_answers_in_any_order(spark):
             seen.append({tuple(r) for r in overdue.overdue_acknowledgments(spark.read.parquet(f"{root}/out")).collect()})
     assert seen[-1] == {(2, "999", due, dt.date(2025, 12, 9), 5), (4, "999", due, None, 27), (4, "277CA", dt.date(2025, 12, 11), None, 20)}
     assert any(r[3] is None and r[0] != 4 for rows in seen[:-1] for r in rows)  # rows that an answer corrected
+
+
+def test_a_following_visit_counts_once(spark):
+    """Made-up visits of one patient: provider 1 three times, then provider 2 on the last of these days and a day later."""
+    days = [(1, 20250101), (1, 20250110), (1, 20250120), (2, 20250120), (2, 20250121), (2, 20250220), (None, 20250122)]
+    claims = spark.createDataFrame([(i, 7, p, d) for i, (p, d) in enumerate(days)], "ClaimKey long, PatientKey long, ProviderKey long, ServiceDateKey int").withColumn("CreatedAt", F.lit(1))
+    providers = spark.createDataFrame([(1, "Cardiology", 3)], "ProviderKey long, Specialty string, LocationKey long")
+    got = [tuple(r) for r in patients.provider_referral_network(claims, providers).collect()]
+    assert got == [(1, 2, "Cardiology", None, None, 2, 1)]
+
+
+def test_changes_name_the_columns_that_differ(spark):
+    old, new = (spark.createDataFrame(rows, "k long, a string, b int") for rows in (
+        [(1, "x", None), (2, "x", 1), (3, "x", 1), (4, None, 1)], [(1, "x", None), (2, "X", None), (4, "", 1), (5, None, None)]))
+    got = {r.Key: (r.Change, r.Columns) for r in changes.changed_rows(old, new, "k").collect()}
+    assert got == {2: ("Changed", ["a", "b"]), 3: ("Removed", None), 4: ("Changed", ["a"]), 5: ("Added", None)}
+    back = {r.Key: r.Change for r in changes.changed_rows(new, old, "k").collect()}
+    assert back == {2: "Changed", 3: "Added", 4: "Changed", 5: "Removed"}
+
+
+def test_repeated_dimension_rows_double_nothing(spark, sf001):
+    t = Tables(spark, sf001)
+    twice = t.payers.unionByName(t.payers)
+    assert rowset(reports.claim_values_by_payer(t.claims, twice).collect()) == rowset(reports.claim_values_by_payer(t.claims, t.payers).collect())
