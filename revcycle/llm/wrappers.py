@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,10 @@ LOOSE = HEADINGS | frozenset("p li dt dd tr td th option".split())
 #: Streams of a host that are aligned in one group, on average, and partial wrappers at most.
 GROUP = 16
 
+#: Text on this share of a host's different pages is template, if the host has enough of them to tell.
+TEMPLATE_SHARE = 0.5
+TEMPLATE_PAGES = 10
+
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -179,10 +184,16 @@ def main_path(paths: set[tuple[str, ...]]) -> tuple[str, ...] | None:
     return None
 
 
-def article(page: str, main: tuple[str, ...] | None) -> str:
-    """Blocks of a page inside its host's main element, or inside its own if it has nothing there."""
+def text_key(text: str) -> int:
+    """A signed 64-bit hash that stands for a block's text."""
+    return int.from_bytes(xxhash.xxh3_64_digest(text.encode()), "big", signed=True)
+
+
+def article(page: str, main: tuple[str, ...] | None, template: frozenset[int] = frozenset()) -> str:
+    """Blocks of a page inside its host's main element, or inside its own if it has nothing there, without those whose
+    text belongs to the host's ``template``."""
     _, blocks = read_page(page)
-    fit = [b for b in blocks if not b.apart]
+    fit = [b for b in blocks if not b.apart and not (template and text_key(b.text) in template)]
     inside = [b for b in fit if main is not None and b.path[: len(main)] == main]
     if not inside:
         own = main_path({b.path for b in fit if b.words} or {b.path for b in fit})
@@ -190,19 +201,39 @@ def article(page: str, main: tuple[str, ...] | None) -> str:
     return "\n".join(b.text for b in inside)
 
 
+def template_texts(blocks: DataFrame) -> DataFrame:
+    """``host`` and ``template``: keys of the texts on at least ``TEMPLATE_SHARE`` of a host's different pages.
+
+    ``blocks`` has ``host``, ``page`` (a hash) and ``texts`` (keys of the page's different texts) for every page. Copies of a
+    page count once. Hosts with fewer than ``TEMPLATE_PAGES`` pages have no row, nor do pages without a host, which are no
+    site. A host has at most as many such texts as two of its pages on average."""
+    pages = blocks.filter("host != ''").dropDuplicates(["host", "page"])
+    hosts = saved(pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= TEMPLATE_PAGES))
+    texts = pages.select("host", F.explode("texts").alias("text")).groupBy("host", "text").agg(F.count(F.lit(1)).alias("on"))
+    common = texts.filter(F.col("on") >= TEMPLATE_SHARE * TEMPLATE_PAGES).join(bounded_broadcast(hosts), "host")
+    return common.filter(F.col("on") >= TEMPLATE_SHARE * F.col("pages")).groupBy("host").agg(F.collect_list("text").alias("template"))
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``wrapper`` (its tokens) and ``main`` (path of the main element) from ``pages`` (``host``, ``html``).
+    """``host``, ``wrapper`` (its tokens), ``main`` (path of the main element) and ``template`` (keys of texts that its pages
+    share, or null) from ``pages`` (``host``, ``html``).
 
     Each page becomes a stream of tags and text slots with repeated groups folded. Equal streams are dropped
     before they are shuffled; a host's distinct streams are then aligned in groups of about ``GROUP``, the groups' wrappers
     again in such groups, and so on until one is left, so no task takes more of a large host than that. The main element is the innermost one around all slots of
     the wrapper that hold article text.
     """
-    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = {(host, " ".join(folded(read_page(page.as_py().decode())[0]))) for host, page in zip(b.column(0).to_pylist(), utf8(b.column(1)))}
-            host, key = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(host, pa.string()), pa.array(key, pa.string())], ["host", "key"])
+            hosts, seen, rows = b.column(0).to_pylist(), set(), []
+            for host, page in zip(hosts, utf8(b.column(1))):
+                stream, blocks = read_page(page.as_py().decode())
+                key = host, " ".join(folded(stream))
+                rows.append((None if key in seen else key[1], xxhash.xxh3_64_intdigest(page.as_py()) >> 1, list({text_key(t.text) for t in blocks if not t.apart})))
+                seen.add(key)
+            keys, marks, texts = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(keys, pa.string()), pa.array(marks, pa.int64()), pa.array(texts, pa.list_(pa.int64()))],
+                                             ["host", "key", "page", "texts"])
 
     def align(group: pd.DataFrame) -> pd.DataFrame:
         wrapper: list[str] | None = None
@@ -216,7 +247,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             mains = [main_path(containers(key.split(" ") if key else [])) for key in b.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array([None if m is None else " ".join(m) for m in mains], pa.string())], ["host", "wrapper", "main"])
 
-    left = saved(pages.select("host", "html").mapInArrow(streams, "host string, key string").distinct())
+    found = saved(pages.select("host", "html").mapInArrow(read, "host string, key string, page long, texts array<long>"))
+    shared = template_texts(found.select("host", "page", "texts"))
+    left = saved(found.filter("key is not null").select("host", "key").distinct())
     most = left.groupBy("host").count().agg(F.max("count")).first()[0] or 0
     parts = 1
     while parts * GROUP < most:
@@ -225,7 +258,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     while True:
         left = left.groupBy("host", "part").applyInPandas(lambda g: align(g), "host string, part long, key string")
         if parts == 1:
-            return left.select("host", "key").mapInArrow(choose, "host string, wrapper string, main string")
+            return left.select("host", "key").mapInArrow(choose, "host string, wrapper string, main string").join(shared, "host", "left")
         parts //= GROUP
         left = saved(left).withColumn("part", F.pmod("part", F.lit(parts)))
 
@@ -234,20 +267,22 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of ``pages``.
 
     The text is that of the page's article: menus, headers, footers, side bars, notices, adverts, forms, scripts and
-    reader comments are left out, and text beside an ``article`` or ``main`` element; nothing else is. Lists of links without a
+    reader comments are left out, text beside an ``article`` or ``main`` element, and text that at least half of a host's pages
+    share; nothing else is. Lists of links without a
     telling name count as menus if they lie outside the element around all other text. Character references are decoded, white space inside a block becomes one space,
     and blocks are joined by line breaks. Null and empty pages, and pages without an article, give an empty text.
     Pages whose url is null or has no host share a wrapper.
     """
     host, _ = host_and_path("url")
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")).withColumn("host", host)
-    mains = saved(infer_wrappers(rows).select("host", "main"))
-    met = rows.join(bounded_broadcast(mains), "host", "left").select("page_id", "url", "html", "main")
+    mains = saved(infer_wrappers(rows).select("host", "main", "template"))
+    met = rows.join(bounded_broadcast(mains), "host", "left").select("page_id", "url", "html", "main", "template")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             mains = [None if m is None else tuple(m.split()) for m in b.column(3).to_pylist()]
-            texts = [article(t.as_py().decode(), m) for t, m in zip(utf8(b.column(2)), mains)]
+            templates = [frozenset(t or ()) for t in b.column(4).to_pylist()]
+            texts = [article(t.as_py().decode(), m, shared) for t, m, shared in zip(utf8(b.column(2)), mains, templates)]
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                              ["page_id", "url", "text", "n_chars"])
 

@@ -63,7 +63,8 @@ def test_varied_markup_is_aligned_in_small_groups(spark, monkeypatch):
     name = lambda i: "".join(chr(97 + int(c)) for c in str(i))
     rows = [("a.org", f"<body><div class='{name(i)}'><p>text</p></div></body>") for i in range(60)] + [("b.org", ""), (None, None)]
     got = {r.host: r for r in wrappers.infer_wrappers(spark.createDataFrame(rows, "host string, html string")).collect()}
-    assert [df.filter("host = 'a.org'").count() <= most for df, most in zip(steps, (60, 16, 4), strict=True)] == [True] * 3
+    streams = [df for df in steps if "key" in df.columns and "page" not in df.columns]  # the others hold pages and their number
+    assert [df.filter("host = 'a.org'").count() <= most for df, most in zip(streams, (60, 16, 4), strict=True)] == [True] * 3
     assert len(got) == 3 and got["a.org"].main == "body" and got["b.org"].main is None
     assert wrappers.containers(got["a.org"].wrapper.split(" ")) == {("body", f"div.{name(i)}") for i in range(60)}
 
@@ -134,3 +135,15 @@ def test_names_about_the_page_remove_nothing(page):
     """Made-up pages whose outer element says what the page has or lacks."""
     text = "Words of the article."
     assert wrappers.article(f"<body>{page.format(text)}<div class='side-bar'>no</div></body>", None) == text
+
+
+def test_text_that_a_host_repeats_is_template(spark):
+    """Made-up pages of two hosts with a notice in an unnamed element; the small host has too few pages to tell."""
+    page = "<article><p>Story {0} tells of day {0}.</p><div>Subscribe to our letter today</div><p>Shared by {1}.</p></article>"
+    rows = [(i, f"http://{'big' if i < 20 else 'small'}.org/{i}", page.format(i, i % 4)) for i in range(23)]
+    rows += [(100 + i, "http://big.org/copy", page.format(0, 0)) for i in range(60)]  # copies of a page make nothing template
+    got = {r.page_id: r.text for r in wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    notice = "Subscribe to our letter today\n"
+    assert got == {i: f"Story {n} tells of day {n}.\n{notice if 20 <= i < 100 else ''}Shared by {n % 4}." for i in (r[0] for r in rows) for n in [i if i < 100 else 0]}
+    empty = spark.createDataFrame([], "page_id long, url string, html string")
+    assert wrappers.extract_text(empty).count() == 0
