@@ -123,6 +123,22 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_queries_and_vectors_meet_in_bounded_tasks(spark, monkeypatch):
+    """With tiny bounds there are several parts of queries and shares of the index, and crowded cells fill many shares."""
+    for name, value in (("SHARE", 40), ("QUERY_BYTES", 16 * 8 * 30), ("BLOCK", 7)):
+        monkeypatch.setattr(vector_search, name, value)
+    data = np.random.default_rng(4).normal(size=(500, 16)).astype(np.float32)
+    data[50:350] = data[0] + data[50:350] / 100
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<float>")
+    rows = vector_search.nearest(vectors, vectors.filter("vec_id % 5 = 0"), visited=1.0)
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in rows.collect()}
+    unit = data.astype(float) / np.linalg.norm(data.astype(float), axis=1)[:, None]
+    score = unit @ unit.T - 9 * np.eye(500)
+    best = np.argsort(-score, axis=1)[:, :5]
+    assert {key: i for key, (i, _) in found.items()} == {(q, n + 1): int(best[q, n]) for q in range(0, 500, 5) for n in range(5)}
+    assert all(abs(s - score[q, i]) < 1e-12 for (q, _), (i, s) in found.items())
+
+
 def test_archives_are_read_by_a_task_for_each_range(spark, pages):
     archives = warc.write_archives(pages, tempfile.mkdtemp(prefix="revcycle-warc-"))
     ranges = sum(-(-r.size // 500) for r in archives.collect())
