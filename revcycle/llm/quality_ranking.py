@@ -15,14 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle.llm.common import saved, utf8
+from revcycle.operators.keys import dense_keys
 from revcycle.sources.tables import read_table
 
-#: Labelled rows that a ranking is fitted on at most (about; rows are chosen by a hash of their id).
-MOST_ROWS = 20_000
 #: Pairs that each text of the more frequent class takes part in.
 PAIRS = 4
 #: Score of a text at the threshold.
@@ -91,26 +90,25 @@ def scaled(found: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray
     return np.clip((found - mean) / scale, -8, 8)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS, good_share: float | None = None, id_col: str = "doc_id",
+def fit_quality(docs: DataFrame, labels: DataFrame, good_share: float | None = None, id_col: str = "doc_id",
                 text_col: str = "text", label_col: str = "quality") -> QualityRanking:
-    """Fit on the labelled rows of ``docs``, 1 for good and 0 for bad.
+    """Fit on all labelled rows of ``docs``, 1 for good and 0 for bad.
 
-    At most about ``most_rows`` labels take part, chosen by a hash of their id, so the work of fitting does not grow with
-    the corpus. The threshold lets ``good_share`` of the labelled texts pass, by default the share labelled good. Other
+    Texts are described where they are read; only their traits are brought together with the labels, put in order and
+    paired, each over many tasks. The threshold lets ``good_share`` of the labelled texts pass, by default the share labelled good. Other
     labels and labels without a document are ignored; an id labelled both ways counts as bad. If only one class is left,
     all texts get the same score, above ``THRESHOLD`` for good and below for bad; without any labels it is the threshold."""
     known = labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(
         F.min(label_col).cast("int").alias("label"))
-    share = min(1.0, most_rows / max(1, known.count()))
-    chosen = known.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id IS NOT NULL")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = pa.array([[float(x) for x in traits(t.as_py())] for t in utf8(b.column(0))], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([b.column(1), found], ["label", "traits"])
+            found = pa.array([[float(x) for x in traits(t.as_py())] for t in utf8(b.column(1))], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([b.column(0), found], ["id", "traits"])
 
-    held = saved(rows.select("text", "label").mapInArrow(describe, "label int, traits array<double>"))
+    described = named.mapInArrow(describe, f"id {named.schema['id'].dataType.simpleString()}, traits array<double>")
+    held = saved(described.join(known, "id").select("label", "traits", F.xxhash64("id").alias("spread")))
     size = len(TRAITS)
     each = [F.element_at("traits", i + 1) for i in range(size)]
     n, good, *moments = held.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0)), *map(F.mean, each), *map(F.stddev_pop, each)).first()
@@ -119,13 +117,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS,
     mean, scale = np.array(moments[:size]), np.array(moments[size:]) + 1e-9
 
     unit = F.array(*[F.greatest(F.lit(-8.0), F.least(F.lit(8.0), (x - m) / s)) for x, m, s in zip(each, mean.tolist(), scale.tolist())])
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("traits"), "traits")) - 1  # over the bounded sample
-    numbered = held.select("label", unit.alias("unit"), place.alias("place"))
+
+    def numbered(label: int) -> DataFrame:
+        """Texts of a label numbered from 0 in a random but fixed order; copies of a text are spread by their ids."""
+        rows = held.filter(F.col("label") == label).select("traits", "spread", unit.alias("unit"))
+        return dense_keys(rows, [F.xxhash64("traits"), "traits", "spread"], "place").select("unit", (F.col("place") - 1).alias("place"))
+
     many, few = (1, 0) if 2 * good >= n else (0, 1)
     fewer = min(good, n - good)
-    one = numbered.filter(F.col("label") == many).select(F.col("unit").alias("one"), F.explode(F.transform(
+    one = numbered(many).select(F.col("unit").alias("one"), F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(PAIRS - 1)), lambda i: (F.col("place") * PAIRS + i) % fewer)).alias("place"))
-    pairs = one.join(numbered.filter(F.col("label") == few).select("place", F.col("unit").alias("other")), "place")
+    pairs = one.join(numbered(few).withColumnRenamed("unit", "other"), "place")
     ahead = F.zip_with("one", "other", lambda a, b: a - b)
     both = pairs.select(F.explode(F.array(F.struct(F.lit(float(many)).alias("label"), ahead.alias("by")),
                                           F.struct(F.lit(float(few)).alias("label"), F.transform(ahead, lambda x: -x).alias("by")))).alias("pair"))
@@ -135,8 +137,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS,
 
     strength = sum((F.element_at(unit, i + 1) * w for i, w in enumerate(weights.tolist())), F.lit(0.0))
     below = n - good if good_share is None else round((1 - good_share) * n)
-    quantile = min(max((below - 0.5) / max(n - 1, 1), 0.0), 1.0)  # halfway between the last text below and the first above
-    return QualityRanking(mean, scale, weights, float(held.agg(F.percentile(strength, quantile)).first()[0]))
+    between = min(max(below - 0.5, 0.0), n - 1.0)  # halfway between the last text below and the first above, counted from 0
+    ranked = dense_keys(held.select(strength.alias("strength"), "spread"), ["strength", "spread"], "place")
+    ends = ranked.filter(F.col("place").isin(int(np.floor(between)) + 1, int(np.ceil(between)) + 1))
+    return QualityRanking(mean, scale, weights, float(ends.agg(F.avg("strength")).first()[0]))
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -30,6 +30,15 @@ def test_quality_ranks_held_out_rows(spark):
     assert len(kept) > 200 and np.mean([r.predicted == int(r.doc_id % 5 > 0) for r in kept]) > 0.97
 
 
+def test_quality_learns_from_every_label(spark):
+    """Invented texts of 25,000 labelled documents: with all of them in the fit, as many pass as are labelled good."""
+    rng = random.Random(5)
+    rows = [(i, " ".join(str(rng.randrange(10**rng.randint(1, 9))) for _ in range(rng.randint(3, 12))) + "!" * (i % 3 == 0), int(i % 3 > 0)) for i in range(25_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = quality_ranking.score_documents(docs, quality_ranking.fit_quality(docs.drop("quality"), docs.drop("text")))
+    assert scored.agg(F.sum("predicted")).first()[0] == sum(r[2] for r in rows)
+
+
 def test_quality_without_two_classes(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = lambda rows: spark.createDataFrame(rows, "doc_id long, quality int")
