@@ -108,6 +108,16 @@ def test_repeats_equal_brute_force(docs):
         assert sorted(map(tuple, repeats.repeat_report(docs, length).collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_only_texts_with_repeats_are_moved(spark):
+    """Made-up texts, of which three are wanted: one without an id, and one of two under the same id."""
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(2000)] + [(None, "no id"), (7, "other text")], "doc_id long, text string")
+    keyed = repeats._keyed(texts, "doc_id", "text")
+    wanted = keyed.filter("text in ('text 5', 'no id', 'other text')").select(keyed._id.alias("id"), keyed._key.alias("key"))
+    some, others = (df.collect() for df in repeats._split(keyed, wanted))
+    assert {"text 5", "no id", "other text"} <= {r.text for r in some} and len(some) < 10
+    assert len(some) + len(others) == 2002
+
+
 def test_token_counts_equal_the_library(docs, monkeypatch):
     sp = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     got = docs.select("text", token_counts.token_count("text", MODEL).alias("n")).collect()
